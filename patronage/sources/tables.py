@@ -28,3 +28,17 @@ def with_row_identity(df: DataFrame, name: str = "row_uid") -> DataFrame:
         name,
         F.concat_ws(":", meta.getField("file_name"), meta.getField("row_index").cast("string")),
     )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet data at ``path`` with ``schema``; no rows when nothing was ever written there."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
