@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from patronage.plans.common import customers, table
 from patronage.plans.landing_checks import _PARSED_LINES_SQL, _RECORD_SELECT_SQL
-from patronage.schema import TABLE_COLUMNS
+from patronage.schema import TABLE_COLUMNS, TABLE_SCHEMA
 from patronage.session import scratch_path
 from patronage.sinks import landing_files
 from patronage.sources import batches
+from patronage.sources.tables import read_parquet_or_empty
 
 DEFAULT_COMPACT_DAY = "2025-03-27"
 
@@ -59,7 +60,7 @@ def compact_landing_day(spark: SparkSession, root: str, ds: str = DEFAULT_COMPAC
     batches.bad_lines(parsed).withColumn("ds", F.lit(ds).cast("date")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("ds").parquet(f"{home}/quarantine")
-    return spark.read.parquet(f"{home}/records").select(*TABLE_COLUMNS)
+    return read_parquet_or_empty(spark, f"{home}/records", TABLE_SCHEMA).select(*TABLE_COLUMNS)
 
 
 COMPACT_LANDING_DAY_SQL = (

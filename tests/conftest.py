@@ -11,13 +11,21 @@ from pyspark.sql import SparkSession
 from patronage.session import configure
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers start from the environment, so they must find the package too.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in [REPO_ROOT, os.environ.get("PYTHONPATH", "")] if p
+    )
     checkpoint = tempfile.mkdtemp(prefix="patronage-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("patronage-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "8")
         .config("spark.driver.memory", "4g")
@@ -38,3 +46,11 @@ def data_dir() -> str:
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root.rstrip("/")
+
+
+@pytest.fixture()
+def scratch(spark) -> str:
+    """A fresh folder for one test's tables and checkpoints."""
+    from patronage.session import scratch_path
+
+    return scratch_path(spark, "test")
