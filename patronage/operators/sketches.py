@@ -30,7 +30,9 @@ def approx_quantiles(
     NULLs are ignored; with no values every quantile is NULL.
     """
     probs = [float(p) for p in probabilities]
-    agg = df.agg(F.percentile_approx(col, probs, accuracy).alias("_q"))
+    value_type = df.schema[col].dataType.simpleString()
+    no_values = F.array(*[F.lit(None).cast(value_type) for _ in probs])
+    agg = df.agg(F.coalesce(F.percentile_approx(col, probs, accuracy), no_values).alias("_q"))
     return agg.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("probability"), F.col("_q").alias("value")))
         .alias("_z")

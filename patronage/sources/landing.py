@@ -122,31 +122,44 @@ def repeated_uploads(objects: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_landing_zone(spark: SparkSession, root: str, glob: str = "*") -> tuple[DataFrame, DataFrame]:
-    """Objects and lines of the files stored under ``<root>/<yyyy-MM-dd>/<name>``.
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Objects stored under ``<root>/<yyyy-MM-dd>/``, from file-system metadata only.
 
-    Objects are listed without reading their bytes. Lines come from reading each
-    object whole (batch files are small) and splitting it at line endings, so
-    every line keeps its 1-based position in its file. ``landed_at`` is the
-    object's modification time and ``file_id`` a hash of its full path.
+    The listing goes through the Hadoop file system API (the way Spark's own
+    file index lists a table), so zero-byte objects are included and no
+    object is opened.
     """
-    root = root.rstrip("/")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    rel = F.regexp_extract("path", r"([0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+)$", 1)
-    objects = listing.select(
-        F.xxhash64("path").alias("file_id"),
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    if fs.exists(base):
+        it = fs.listFiles(base, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    listing = spark.createDataFrame(entries, "full_path string, length bigint, mtime bigint")
+    rel = F.regexp_extract("full_path", r"([0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+)$", 1)
+    return listing.select(
+        F.xxhash64("full_path").alias("file_id"),
         rel.alias("path"),
         F.to_date(F.regexp_extract(rel, r"^([0-9-]{10})/", 1)).alias("ds"),
         F.regexp_extract(rel, r"/([^/]+)$", 1).alias("file_name"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"),
+        F.timestamp_millis("mtime").alias("landed_at"),
     ).where(F.col("ds").isNotNull())
+
+
+def scan_landing_zone(spark: SparkSession, root: str, glob: str = "*") -> tuple[DataFrame, DataFrame]:
+    """Objects and lines of the files stored under ``<root>/<yyyy-MM-dd>/<name>``.
+
+    Lines come from reading each object whole (batch files are small) and
+    splitting it at line endings, so every line keeps its 1-based position in
+    its file. ``landed_at`` is the object's modification time and ``file_id``
+    a hash of its full path.
+    """
+    root = root.rstrip("/")
+    objects = list_objects(spark, root)
     texts = (
         spark.read.format("text")
         .option("wholetext", "true")
