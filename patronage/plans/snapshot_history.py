@@ -84,12 +84,12 @@ def _backfill_home(spark: SparkSession) -> tuple[str, str]:
 def backfill_snapshots(
     spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
-    """Rebuild the daily summary history from the rows landed by each day, one slice per date."""
+    """Rebuild the daily summary history from the rows landed by each day, replacing those dates' slices."""
     rebuilt = history.backfill_summaries(customers(spark, root), start, end)
     db, home = _backfill_home(spark)
     summary, top = f"{db}.customer_aggregates", f"{db}.top_professions"
     tables.ensure_snapshot_tables(spark, home, summary, top)
-    tables.replace_snapshot_slices(rebuilt, summary)
+    tables.replace_snapshot_range(rebuilt, summary, start, end)
     return tables.read_snapshot(spark, summary, SUMMARY_SCHEMA)
 
 
@@ -111,7 +111,7 @@ def backfill_top_professions(
     db, home = _backfill_home(spark)
     summary, top = f"{db}.customer_aggregates", f"{db}.top_professions"
     tables.ensure_snapshot_tables(spark, home, summary, top)
-    tables.replace_snapshot_slices(rebuilt, top)
+    tables.replace_snapshot_range(rebuilt, top, start, end)
     return tables.read_snapshot(spark, top, TOP_PROFESSIONS_SCHEMA)
 
 

@@ -4,7 +4,8 @@ A table is a catalog entry pointing at a folder. Replacing a table writes the
 new version to a fresh folder and only then repoints the entry, so readers see
 the old version or the new one, never a half-written mix, and a failed write
 leaves the table as it was. Earlier version folders are left in place for
-readers that still use them.
+readers that still use them. Published snapshot tables are replaced the same
+way, one day's slice at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.schema import SUMMARY_SCHEMA, TOP_PROFESSIONS_SCHEMA
@@ -97,35 +99,43 @@ def ensure_snapshot_tables(
     summary_table: str = "customer_aggregates",
     professions_table: str = "top_professions",
 ) -> None:
-    """Create both published snapshot tables, partitioned by date, if absent."""
-    create_table(spark, summary_table, SUMMARY_SCHEMA, f"{home}/{summary_table}", ("snapshot_date",))
-    create_table(spark, professions_table, TOP_PROFESSIONS_SCHEMA, f"{home}/{professions_table}", ("snapshot_date",))
+    """Create both published snapshot tables if absent; existing rows are kept."""
+    create_table(spark, summary_table, SUMMARY_SCHEMA, f"{home}/{summary_table}")
+    create_table(spark, professions_table, TOP_PROFESSIONS_SCHEMA, f"{home}/{professions_table}")
 
 
-def replace_snapshot(df: DataFrame, table: str, as_of: dt.date | str) -> None:
-    """Replace the ``as_of`` slice of a date-partitioned table with ``df``; other dates stay.
+def replace_snapshot_slices(df: DataFrame, table: str, dates: list | None = None) -> str:
+    """Replace the rows of the given dates (default: every date in ``df``) with ``df``; other dates stay.
 
-    A static partition overwrite clears the slice even when ``df`` is empty,
-    so a day whose report has no rows ends with no rows.
+    Snapshot tables are small by construction (one summary row and at most
+    ten profession rows per day), so a replacement rewrites the table as a new
+    version and repoints it: readers never see a day half replaced, a failed
+    run leaves the previous version, and a date whose new slice is empty ends
+    with no rows. The result is written as one file.
     """
     spark = df.sparkSession
-    value_cols = [c for c in spark.table(table).columns if c != "snapshot_date"]
-    view = f"_patronage_slice_{uuid.uuid4().hex[:12]}"
-    df.select(*value_cols).createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (snapshot_date = DATE {_quote(str(as_of))}) "
-            f"SELECT {', '.join(f'`{c}`' for c in value_cols)} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
-
-
-def replace_snapshot_slices(df: DataFrame, table: str) -> None:
-    """Replace the slices of every date present in ``df`` (dynamic partition overwrite)."""
+    cols = spark.table(table).columns
+    current = spark.table(table)
+    if dates is None:
+        replaced = df.select("snapshot_date").distinct()
+        kept = current.join(replaced, "snapshot_date", "left_anti")
+    else:
+        kept = current.where(~F.col("snapshot_date").isin([dt.date.fromisoformat(str(d)) for d in dates]))
+    return replace_table(kept.select(*cols).unionByName(df.select(*cols)).repartition(1), table)
+
+
+def replace_snapshot_range(df: DataFrame, table: str, start: dt.date | str, end: dt.date | str) -> str:
+    """Replace every slice from ``start`` to ``end`` inclusive with ``df``; dates outside stay."""
     spark = df.sparkSession
     cols = spark.table(table).columns
-    df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    lo, hi = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+    kept = spark.table(table).where(~F.col("snapshot_date").between(lo, hi))
+    return replace_table(kept.select(*cols).unionByName(df.select(*cols)).repartition(1), table)
+
+
+def replace_snapshot(df: DataFrame, table: str, as_of: dt.date | str) -> str:
+    """Replace the ``as_of`` slice of a snapshot table with ``df``; an empty ``df`` clears the day."""
+    return replace_snapshot_slices(df, table, [as_of])
 
 
 def read_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
