@@ -289,29 +289,43 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def summary_after_dedup(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Customer count and mean age when each email counts only with its newest row."""
-    return reports.customer_summary(dedupe.dedupe_latest(customers(spark, root)), as_of)
+    """Customer count and mean age when each email counts only with its newest row.
 
+    Only the columns the summary needs go through the deduplication, so the
+    shuffle carries three narrow columns instead of whole rows; ties at the
+    newest time are broken on age.
+    """
+    narrow = customers(spark, root).select("email", "created_at", "age")
+    return reports.customer_summary(dedupe.dedupe_latest(narrow), as_of)
 
-_LATEST_PER_EMAIL_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY email ORDER BY {_RECENCY_ORDER}) AS rn
-  FROM customer_rows) WHERE rn = 1"""
 
 SUMMARY_AFTER_DEDUP_SQL = f"""
 SELECT DATE '{DEFAULT_AS_OF}' AS snapshot_date, COUNT(*) AS total_customers, AVG(age) AS avg_age
-FROM ({_LATEST_PER_EMAIL_SQL}) WHERE created_at IS NOT NULL
+FROM (SELECT * FROM (
+        SELECT email, created_at, age, ROW_NUMBER() OVER (
+          PARTITION BY email ORDER BY created_at DESC NULLS LAST, age ASC NULLS LAST) AS rn
+        FROM customer_rows) WHERE rn = 1)
+WHERE created_at IS NOT NULL
 """
 
 
 def top_professions_after_dedup(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The ten most common jobs when each email counts only with its newest row."""
-    return reports.top_professions(dedupe.dedupe_latest(customers(spark, root)), as_of, 10)
+    """The ten most common jobs when each email counts only with its newest row.
+
+    Only email, time and job go through the deduplication; ties at the newest
+    time are broken on the job.
+    """
+    narrow = customers(spark, root).select("email", "created_at", "job")
+    return reports.top_professions(dedupe.dedupe_latest(narrow), as_of, 10)
 
 
 TOP_PROFESSIONS_AFTER_DEDUP_SQL = f"""
 SELECT DATE '{DEFAULT_AS_OF}' AS snapshot_date, job AS profession, COUNT(*) AS profession_count
-FROM ({_LATEST_PER_EMAIL_SQL}) WHERE job IS NOT NULL GROUP BY job
+FROM (SELECT * FROM (
+        SELECT email, created_at, job, ROW_NUMBER() OVER (
+          PARTITION BY email ORDER BY created_at DESC NULLS LAST, job ASC NULLS LAST) AS rn
+        FROM customer_rows) WHERE rn = 1)
+WHERE job IS NOT NULL GROUP BY job
 ORDER BY profession_count DESC, profession LIMIT 10
 """
 
