@@ -20,16 +20,17 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str] = ("email",), count_col: s
     )
 
 
+def duplicate_count(df: DataFrame, keys: Sequence[str] = ("email",)) -> DataFrame:
+    """One row: the number of key values held by more than one row (not the surplus rows)."""
+    return duplicate_keys(df, keys).agg(F.count(F.lit(1)).alias("duplicate_count"))
+
+
 def duplicate_gate(df: DataFrame, keys: Sequence[str] = ("email",)) -> DataFrame:
     """One row: how many key values repeat, and whether the deduplication rewrite must run.
 
     Three rows with one email add 1, not 2. An empty table gives (0, false).
     """
-    return (
-        duplicate_keys(df, keys)
-        .agg(F.count(F.lit(1)).alias("duplicate_count"))
-        .select("duplicate_count", (F.col("duplicate_count") > 0).alias("needs_dedup"))
-    )
+    return duplicate_count(df, keys).select("duplicate_count", (F.col("duplicate_count") > 0).alias("needs_dedup"))
 
 
 def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions import iso_timestamp
-from patronage.functions.parsing import parse_age, parse_iso_timestamp
+from patronage.operators.transforms import conform_schema
 from patronage.schema import RECORD_COLUMNS, TABLE_SCHEMA
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -66,21 +66,17 @@ def read_quoted_csv(spark: SparkSession, root: str) -> DataFrame:
     """
     text_schema = ", ".join(f"`{c}` string" for c in RECORD_COLUMNS)
     raw = spark.read.options(**CSV_READ_OPTIONS).schema(text_schema).csv(root)
-    age_text = F.nullif(F.col("age"), F.lit(""))
-    time_text = F.nullif(F.col("created_at"), F.lit(""))
-    age = parse_age(age_text)
-    created = parse_iso_timestamp(time_text)
-    bad = (age_text.isNotNull() & age.isNull()) | (time_text.isNotNull() & created.isNull())
+    typed = conform_schema(raw.withColumnsRenamed({c: f"_text_{c}" for c in ("age", "created_at")}).select(
+        *[F.col(f"_text_{c}").alias(c) if c in ("age", "created_at") else F.col(c) for c in RECORD_COLUMNS],
+        F.col("_text_age"),
+        F.col("_text_created_at"),
+        "ds",
+    ))
+    bad = (F.nullif("_text_age", F.lit("")).isNotNull() & F.col("age").isNull()) | (
+        F.nullif("_text_created_at", F.lit("")).isNotNull() & F.col("created_at").isNull()
+    )
     guard = F.when(bad, F.raise_error(F.lit("malformed CSV batch value")).cast("boolean")).otherwise(F.lit(True))
-    cols = []
-    for c in RECORD_COLUMNS:
-        if c == "age":
-            cols.append(age.alias(c))
-        elif c == "created_at":
-            cols.append(created.alias(c))
-        else:
-            cols.append(F.nullif(F.col(c), F.lit("")).alias(c))
-    return raw.where(guard).select(*cols, F.col("ds").cast("date").alias("ds"))
+    return typed.where(guard).select(*RECORD_COLUMNS, F.col("ds").cast("date").alias("ds"))
 
 
 def write_json_batches(df: DataFrame, root: str, partition_col: str = "ds") -> None:

@@ -34,9 +34,9 @@ def _field(i: int) -> Column:
     return F.get(F.col("_fields"), i)
 
 
-def _text(i: int) -> Column:
-    """Field ``i`` as text, with the empty field read as NULL."""
-    return F.nullif(_field(i), F.lit(""))
+def _text(i: int, empty_as_null: bool = True) -> Column:
+    """Field ``i`` as text; the empty field is read as NULL unless ``empty_as_null`` is off."""
+    return F.nullif(_field(i), F.lit("")) if empty_as_null else _field(i)
 
 
 def batch_record_lines(objects: DataFrame, lines: DataFrame) -> DataFrame:
@@ -45,10 +45,12 @@ def batch_record_lines(objects: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line") != "")).join(files, "file_id")
 
 
-def parse_record_lines(record_lines: DataFrame) -> DataFrame:
+def parse_record_lines(record_lines: DataFrame, empty_as_null: bool = True) -> DataFrame:
     """Parse record lines: the typed record columns, ``ds``, ``source_file``, provenance and ``reason``.
 
-    ``reason`` is NULL for a good line.
+    ``reason`` is NULL for a good line. An empty field is NULL; with
+    ``empty_as_null=False`` an empty text field stays an empty string (an
+    empty age or time is NULL either way).
     """
     fielded = record_lines.withColumn(
         "_fields", F.when(line_is_well_formed(F.col("line")), csv_fields(F.col("line")))
@@ -70,7 +72,7 @@ def parse_record_lines(record_lines: DataFrame) -> DataFrame:
         elif name == "created_at":
             values.append(created.alias(name))
         else:
-            values.append(_text(i).alias(name))
+            values.append(_text(i, empty_as_null).alias(name))
     return fielded.select(
         *values, "ds", "source_file", "file_id", "line_no", "line", reason.alias("reason")
     )
