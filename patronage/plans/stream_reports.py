@@ -61,8 +61,9 @@ def stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 STREAM_HOURLY_COUNTS_SQL = """
-SELECT date_trunc('hour', created_at) AS window_start,
-       date_trunc('hour', created_at) + INTERVAL 1 HOUR AS window_end, COUNT(*) AS rows
+SELECT timezone('UTC', date_trunc('hour', created_at AT TIME ZONE 'UTC')) AS window_start,
+       timezone('UTC', date_trunc('hour', created_at AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AS window_end,
+       COUNT(*) AS rows
 FROM customer_rows WHERE created_at IS NOT NULL GROUP BY 1, 2
 """
 
