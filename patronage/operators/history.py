@@ -220,15 +220,3 @@ def customer_versions(df: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
-
-
-__all__ = [
-    "backfill_summaries",
-    "backfill_top_values",
-    "calendar",
-    "customer_versions",
-    "next_time_per_key",
-    "profession_rank_changes",
-    "snapshot_day_over_day",
-    "snapshot_history_check",
-]

@@ -76,6 +76,10 @@ def test_scan_landing_zone_reads_real_files(spark, scratch):
     listed = {(r["ds"].isoformat(), r["file_name"], r["size_bytes"]) for r in landing.list_landing_files(objects, ["2025-03-25", "2025-03-26"]).select("ds", F.regexp_extract("path", "([^/]+)$", 1).alias("file_name"), "size_bytes").collect()}
     assert listed == {("2025-03-25", "data_20250325100000.csv", len(GEN_HEADER) + len(LINE_A.encode()) + 2), ("2025-03-26", "data_20250326100000.csv", 0)}
     assert lines.count() == 3
+    from patronage.sources import batches
+
+    verdicts = {r["path"]: (r["records"], r["status"]) for r in batches.validate_batch_files(objects, lines).collect()}
+    assert verdicts == {"2025-03-25/data_20250325100000.csv": (1, "ok"), "2025-03-26/data_20250326100000.csv": (0, "empty")}
 
 
 def test_ingest_takes_each_file_once_across_restarts(spark, scratch):
