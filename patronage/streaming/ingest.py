@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.plans.jobs import merge_into_latest
 from patronage.sources import batches
-from patronage.streaming.runner import drain
+from patronage.streaming.runner import run
 from patronage.streaming.sources import landing_line_stream, landing_object_stream
 
 CSV_BATCH_GLOB = "data_*.csv"
@@ -40,26 +40,31 @@ def ingest_new_files(
     quarantine_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> list:
     """Append the records of every newly landed CSV batch to ``table_path``; bad lines to ``quarantine_path``.
 
-    Runs until all landed files are taken; call it again (same checkpoint) to
-    take files landed since. The two outputs are separate queries with their
-    own checkpoints, each exactly once.
+    By default runs until all landed files are taken; call it again (same
+    checkpoint) to take files landed since. With ``every`` (e.g. ``"1 minute"``)
+    both queries keep running and are returned. The two outputs are separate
+    queries with their own checkpoints, each exactly once.
     """
     parsed = csv_record_stream(spark, landing_root, max_files_per_trigger)
-    drain(
+    records = run(
         batches.good_records(parsed)
         .writeStream.format("parquet")
         .option("path", table_path)
-        .option("checkpointLocation", f"{checkpoint}/records")
+        .option("checkpointLocation", f"{checkpoint}/records"),
+        every,
     )
-    drain(
+    rejects = run(
         batches.bad_lines(parsed)
         .writeStream.format("parquet")
         .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .option("checkpointLocation", f"{checkpoint}/quarantine"),
+        every,
     )
+    return [records, rejects]
 
 
 def ingest_json_files(
@@ -68,13 +73,15 @@ def ingest_json_files(
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+):
     """Append the records of every newly landed JSON Lines batch to ``table_path``, exactly once."""
-    drain(
+    return run(
         json_record_stream(spark, landing_root, max_files_per_trigger)
         .writeStream.format("parquet")
         .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", checkpoint),
+        every,
     )
 
 
@@ -84,7 +91,8 @@ def maintain_latest(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+):
     """Keep catalog table ``table`` at the newest row per email while CSV batches land.
 
     Each micro-batch is merged into the table (only the emails it touches are
@@ -98,4 +106,4 @@ def maintain_latest(
         merge_into_latest(batch.sparkSession, table, batch)
         spark.catalog.refreshTable(table)
 
-    drain(batches.good_records(parsed).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
+    return run(batches.good_records(parsed).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), every)

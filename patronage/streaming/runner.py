@@ -17,3 +17,14 @@ def drain(writer: DataStreamWriter) -> StreamingQuery:
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
     return query
+
+
+def run(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+    """Run until caught up (``every=None``), or start a continuous query triggered every interval.
+
+    With an interval such as ``"1 minute"`` the query is returned running; the
+    caller stops it or waits on it.
+    """
+    if every is None:
+        return drain(writer)
+    return writer.trigger(processingTime=every).start()

@@ -149,3 +149,19 @@ def test_monitors_equal_batch_results_across_restarts(spark, data_dir, scratch):
 def test_dedupe_of_streamed_rows_matches(spark, data_dir):
     df = spark.read.parquet(f"{data_dir}/sf0.001/customer_rows.parquet")
     assert dedupe.dedupe_latest(df).count() == df.select("email").distinct().count()
+
+
+def test_json_ingest_once_and_continuous_trigger(spark, scratch):
+    root = _local(scratch) + "/landing"
+    line = '{"first_name": "J", "age": 5, "phone": "01", "profession": "Chef", "created_at": "2025-03-25T10:00:00"}'
+    _write_landing(root, {"2025-03-25/data_1.json": line + "\n\n", "2025-03-25/data_1.csv": f"{GEN_HEADER}\n"})
+    out, ck = f"{scratch}/json_customers", f"{scratch}/json_ck"
+    ingest.ingest_json_files(spark, root, out, ck)
+    _write_landing(root, {"2025-03-26/data_1.json": line + "\n"})
+    query = ingest.ingest_json_files(spark, root, out, ck, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r["first_name"], r["job"], r["phone_number"], r["ds"].isoformat()) for r in spark.read.parquet(out).collect())
+    assert got == [("J", "Chef", "01", "2025-03-25"), ("J", "Chef", "01", "2025-03-26")]
