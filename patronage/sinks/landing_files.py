@@ -58,6 +58,11 @@ def write_quoted_csv(df: DataFrame, root: str, partition_col: str = "ds") -> Non
     )
 
 
+def land_by_date(df: DataFrame, root: str, run_date) -> None:
+    """File a batch of records under the landing folder of ``run_date``, whatever their own times say."""
+    write_quoted_csv(df.withColumn("ds", F.lit(str(run_date)).cast("date")), root)
+
+
 def read_quoted_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read CSV batches back by the load's rules: fields by position, '' as NULL, age and time typed.
 

@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """The whole current version of a catalog table."""
+    return spark.table(table)
+
+
 def with_row_identity(df: DataFrame, name: str = "row_uid") -> DataFrame:
     """Add a stable identity for each stored row: its file name and row position in that file.
 

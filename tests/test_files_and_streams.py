@@ -165,3 +165,12 @@ def test_json_ingest_once_and_continuous_trigger(spark, scratch):
         query.stop()
     got = sorted((r["first_name"], r["job"], r["phone_number"], r["ds"].isoformat()) for r in spark.read.parquet(out).collect())
     assert got == [("J", "Chef", "01", "2025-03-25"), ("J", "Chef", "01", "2025-03-26")]
+
+
+def test_land_by_date_files_under_run_date(spark, scratch):
+    df = spark.createDataFrame(ODD, TABLE_SCHEMA)
+    out = f"{scratch}/landed"
+    landing_files.land_by_date(df, out, "2025-04-02")
+    back = landing_files.read_quoted_csv(spark, out)
+    assert {r["ds"].isoformat() for r in back.select("ds").collect()} == {"2025-04-02"}
+    assert back.count() == 3
