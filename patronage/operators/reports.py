@@ -58,6 +58,41 @@ def top_professions(df: DataFrame, as_of: dt.date | str | None = None, k: int =
     return top.select(snapshot_date(as_of).alias("snapshot_date"), "profession", "profession_count")
 
 
+def job_profile(df: DataFrame) -> DataFrame:
+    """One pass over the table, one row per job value (NULL included): what both daily reports need.
+
+    Per job: all its rows (the profession count) and, over rows with a
+    creation time, their number and the sum and count of their ages (the
+    summary). The result has one row per distinct job, so it is small.
+    """
+    timed = F.col("created_at").isNotNull()
+    return df.groupBy("job").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(timed).alias("timed_rows"),
+        F.sum(F.when(timed, F.col("age"))).alias("age_sum"),
+        F.count(F.when(timed, F.col("age"))).alias("age_count"),
+    )
+
+
+def summary_from_profile(profile: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """The daily summary row from :func:`job_profile`; 0 and NULL when nothing was counted."""
+    return profile.agg(
+        snapshot_date(as_of).alias("snapshot_date"),
+        F.coalesce(F.sum("timed_rows"), F.lit(0)).cast("long").alias("total_customers"),
+        F.when(F.sum("age_count") > 0, F.sum("age_sum").cast("double") / F.sum("age_count")).alias("avg_age"),
+    )
+
+
+def top_professions_from_profile(profile: DataFrame, as_of: dt.date | str | None = None, k: int = 10) -> DataFrame:
+    """The top-``k`` profession rows from :func:`job_profile`."""
+    counts = profile.where(F.col("job").isNotNull()).select(
+        F.col("job").alias("profession"), F.col("rows").alias("profession_count")
+    )
+    return top_values(counts, "profession", "profession_count", k).select(
+        snapshot_date(as_of).alias("snapshot_date"), "profession", "profession_count"
+    )
+
+
 def peak_hours(df: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` busiest UTC hours of the day by records created."""
     counts = (

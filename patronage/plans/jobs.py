@@ -92,13 +92,18 @@ def publish_snapshot(
 ) -> None:
     """Compute the day's summary and top professions from one table state and replace that day's slices.
 
-    Both reports read the same resolved DataFrame, so they describe the same
-    files even if a load appends in between. Rerunning a date replaces it.
+    Both reports come from one pass over the customers table that keeps one
+    row per job value; that small result is cached, so the table is scanned
+    once and both reports describe the same table state. Rerunning a date
+    replaces it.
     """
     tables.ensure_snapshot_tables(spark, home, summary_table, professions_table)
-    customers = spark.table(source_table)
-    tables.replace_snapshot(reports.customer_summary(customers, as_of), summary_table, as_of)
-    tables.replace_snapshot(reports.top_professions(customers, as_of, k), professions_table, as_of)
+    profile = reports.job_profile(spark.table(source_table)).cache()
+    try:
+        tables.replace_snapshot(reports.summary_from_profile(profile, as_of), summary_table, as_of)
+        tables.replace_snapshot(reports.top_professions_from_profile(profile, as_of, k), professions_table, as_of)
+    finally:
+        profile.unpersist()
 
 
 def expire_landing_partitions(

@@ -122,18 +122,26 @@ def repeated_uploads(objects: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
+def _folders(root: str, dates: Iterable | None) -> list[str]:
+    return [root] if dates is None else [f"{root}/{d}" for d in dates]
+
+
+def list_objects(spark: SparkSession, root: str, dates: Iterable | None = None) -> DataFrame:
     """Objects stored under ``<root>/<yyyy-MM-dd>/``, from file-system metadata only.
 
     The listing goes through the Hadoop file system API (the way Spark's own
     file index lists a table), so zero-byte objects are included and no
-    object is opened.
+    object is opened. With ``dates`` only those landing folders are listed,
+    so the listing grows with the days asked for, not with the whole zone.
     """
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
-    if fs.exists(base):
+    for folder in _folders(root, dates):
+        base = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = base.getFileSystem(conf)
+        if not fs.exists(base):
+            continue
         it = fs.listFiles(base, True)
         while it.hasNext():
             st = it.next()
@@ -150,8 +158,10 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("ds").isNotNull())
 
 
-def scan_landing_zone(spark: SparkSession, root: str, glob: str = "*") -> tuple[DataFrame, DataFrame]:
-    """Objects and lines of the files stored under ``<root>/<yyyy-MM-dd>/<name>``.
+def scan_landing_zone(
+    spark: SparkSession, root: str, glob: str = "*", dates: Iterable | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Objects and lines of the files stored under ``<root>/<yyyy-MM-dd>/<name>`` (only ``dates`` if given).
 
     Lines come from reading each object whole (batch files are small) and
     splitting it at line endings, so every line keeps its 1-based position in
@@ -159,19 +169,27 @@ def scan_landing_zone(spark: SparkSession, root: str, glob: str = "*") -> tuple[
     a hash of its full path.
     """
     root = root.rstrip("/")
-    objects = list_objects(spark, root)
-    texts = (
+    objects = list_objects(spark, root, dates)
+    folders = [f for f in _folders(root, dates) if _exists(spark, f)]
+    reader = (
         spark.read.format("text")
         .option("wholetext", "true")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("_metadata.file_path").alias("_path"), "value")
     )
+    if not folders:
+        return objects, spark.createDataFrame([], "file_id bigint, line_no int, line string")
+    texts = reader.load(folders).select(F.col("_metadata.file_path").alias("_path"), "value")
     lines = split_object_text(texts, "_path", "value")
     return objects, lines
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def split_object_text(texts: DataFrame, path_col: str, text_col: str) -> DataFrame:
     """One row per line of each object's text, numbered from 1; a final line ending adds no line."""
     body = F.regexp_replace(F.col(text_col), r"\r?\n$", "")

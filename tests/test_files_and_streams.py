@@ -174,3 +174,16 @@ def test_land_by_date_files_under_run_date(spark, scratch):
     back = landing_files.read_quoted_csv(spark, out)
     assert {r["ds"].isoformat() for r in back.select("ds").collect()} == {"2025-04-02"}
     assert back.count() == 3
+
+
+def test_scan_only_requested_dates(spark, scratch):
+    root = _local(scratch) + "/landing"
+    _write_landing(root, {
+        "2025-03-25/data_20250325100000.csv": f"{GEN_HEADER}\n{LINE_A}\n",
+        "2025-03-26/data_20250326100000.csv": f"{GEN_HEADER}\n{LINE_B}\n",
+    })
+    objects, lines = landing.scan_landing_zone(spark, root, dates=["2025-03-26", "2025-03-30"])
+    assert [r["ds"].isoformat() for r in objects.collect()] == ["2025-03-26"]
+    assert lines.count() == 2
+    none_objects, none_lines = landing.scan_landing_zone(spark, root, dates=["2025-04-01"])
+    assert none_objects.count() == 0 and none_lines.count() == 0
