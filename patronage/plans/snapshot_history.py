@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import history
-from patronage.plans.common import customers, table
+from patronage.plans.common import customers, scratch_database, table
 from patronage.schema import SUMMARY_SCHEMA, TOP_PROFESSIONS_SCHEMA
-from patronage.session import scratch_path
 from patronage.sinks import tables
 
 DEFAULT_START = "2024-03-28"
@@ -74,19 +71,12 @@ SELECT * FROM j WHERE summary_rows <> 1 OR profession_rows <> distinct_professio
 """
 
 
-def _backfill_home(spark: SparkSession) -> tuple[str, str]:
-    home = scratch_path(spark, "backfill")
-    db = f"backfill_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE {db} LOCATION '{home}/db'")
-    return db, home
-
-
 def backfill_snapshots(
     spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
     """Rebuild the daily summary history from the rows landed by each day, replacing those dates' slices."""
     rebuilt = history.backfill_summaries(customers(spark, root), start, end)
-    db, home = _backfill_home(spark)
+    db, home = scratch_database(spark, "backfill")
     summary, top = f"{db}.customer_aggregates", f"{db}.top_professions"
     tables.ensure_snapshot_tables(spark, home, summary, top)
     tables.replace_snapshot_range(rebuilt, summary, start, end)
@@ -108,7 +98,7 @@ def backfill_top_professions(
 ) -> DataFrame:
     """Rebuild the daily top-ten profession history from the rows landed by each day."""
     rebuilt = history.backfill_top_values(customers(spark, root), start, end, 10)
-    db, home = _backfill_home(spark)
+    db, home = scratch_database(spark, "backfill")
     summary, top = f"{db}.customer_aggregates", f"{db}.top_professions"
     tables.ensure_snapshot_tables(spark, home, summary, top)
     tables.replace_snapshot_range(rebuilt, top, start, end)

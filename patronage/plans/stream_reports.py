@@ -1,25 +1,26 @@
 """Running reports over the customers table read as a stream, run until caught up.
 
 Each plan streams ``customer_rows`` under ``root``, keeps its state in a fresh
-checkpoint under the session's checkpoint folder, and returns the latest
-complete result the stream has published.
+checkpoint under the session's checkpoint folder, publishes each complete
+result into a catalog table, and returns that table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.session import configure, scratch_path
+from patronage.plans.common import scratch_database
 from patronage.streaming import monitors
 from patronage.streaming.sources import table_stream
 
 
 def _run(spark: SparkSession, root: str, build, purpose: str, finish=None) -> DataFrame:
-    configure(spark)
-    home = scratch_path(spark, purpose)
+    db, home = scratch_database(spark, purpose)
     report = build(table_stream(spark, root, "customer_rows"))
-    monitors.publish_complete(report, f"{home}/result", f"{home}/checkpoint", finish)
-    return spark.read.parquet(f"{home}/result")
+    result = f"{db}.result"
+    monitors.publish_complete(report, result, f"{home}/result", f"{home}/checkpoint", finish)
+    spark.catalog.refreshTable(result)
+    return spark.table(result)
 
 
 def stream_running_summary(spark: SparkSession, root: str) -> DataFrame:

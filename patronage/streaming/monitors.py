@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from patronage.functions import utc_date
-from patronage.streaming.runner import drain
+from patronage.sinks import tables
+from patronage.streaming.runner import run
 
 
 def running_summary(records: DataFrame) -> DataFrame:
@@ -107,19 +108,22 @@ def duplicate_monitor(records: DataFrame) -> DataFrame:
 
 
 def publish_complete(
-    report: DataFrame, sink_path: str, checkpoint: str, finish=None, until_caught_up: bool = True
+    report: DataFrame, table: str, home: str, checkpoint: str, finish=None, every: str | None = None
 ):
-    """Run a running report and keep ``sink_path`` holding its latest complete result.
+    """Run a running report and keep catalog table ``table`` holding its latest complete result.
 
-    ``finish`` may reshape each complete result (for example keep the top
-    ten) before it is written.
+    Each micro-batch's complete result (reshaped by ``finish``, for example
+    to keep the top ten) replaces the table as a new version, so a reader sees
+    one whole result, never a half-written one. The table is created under
+    ``home`` on the first batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(sink_path)
+        session = out.sparkSession
+        if not session.catalog.tableExists(table):
+            tables.create_table(session, table, out.schema, home)
+        tables.replace_table(out.repartition(1), table)
 
     writer = report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    if until_caught_up:
-        return drain(writer)
-    return writer.start()
+    return run(writer, every)

@@ -126,22 +126,27 @@ def test_monitors_equal_batch_results_across_restarts(spark, data_dir, scratch):
     src = f"{scratch}/src"
     source.repartition(6).write.parquet(src)
     records = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", 2).parquet(src)
+    import uuid
+
+    db = f"m_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
     for build, name in [
         (monitors.running_summary, "summary"),
         (monitors.duplicate_monitor, "dups"),
         (monitors.hourly_counts, "hourly"),
         (monitors.daily_distinct_emails, "daily"),
     ]:
-        monitors.publish_complete(build(records), f"{scratch}/{name}", f"{scratch}/ck_{name}")
+        monitors.publish_complete(build(records), f"{db}.{name}", f"{scratch}/{name}", f"{scratch}/ck_{name}")
         # A second run on the same checkpoint finds nothing new and keeps the result.
-        monitors.publish_complete(build(records), f"{scratch}/{name}", f"{scratch}/ck_{name}")
-    s = spark.read.parquet(f"{scratch}/summary").first()
+        monitors.publish_complete(build(records), f"{db}.{name}", f"{scratch}/{name}", f"{scratch}/ck_{name}")
+        spark.catalog.refreshTable(f"{db}.{name}")
+    s = spark.table(f"{db}.summary").first()
     b = reports.customer_summary(source).first()
     assert s["total_customers"] == b["total_customers"] and abs(s["avg_age"] - b["avg_age"]) < 1e-9
-    assert spark.read.parquet(f"{scratch}/dups").first()["duplicate_count"] == quality.duplicate_gate(source).first()["duplicate_count"]
-    hourly = spark.read.parquet(f"{scratch}/hourly")
+    assert spark.table(f"{db}.dups").first()["duplicate_count"] == quality.duplicate_gate(source).first()["duplicate_count"]
+    hourly = spark.table(f"{db}.hourly")
     assert hourly.agg(F.sum("rows")).first()[0] == source.where("created_at is not null").count()
-    daily = {r["created_date"]: r["emails"] for r in spark.read.parquet(f"{scratch}/daily").collect()}
+    daily = {r["created_date"]: r["emails"] for r in spark.table(f"{db}.daily").collect()}
     batch = {r["created_date"]: r["distinct_emails"] for r in reports.daily_record_counts(source).collect()}
     assert daily == batch
 
