@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import day_part, profession_fits_band
+from patronage.session import checkpoint_root
 from patronage.sources import batches
 
 FEATURES = ["records", "bytes_per_record", "null_rate", "mismatch_rate", "bad_rate"]
@@ -28,63 +29,63 @@ MIN_SPREAD = {
     "records": 5.0,
     "bytes_per_record": 10.0,
     "null_rate": 0.05,
-    "mismatch_rate": 0.1,
+    "mismatch_rate": 0.05,
     "bad_rate": 0.05,
 }
 
 
 def batch_features(objects: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per CSV batch file: validation verdict plus the numeric features."""
-    verdicts = batches.validate_batch_files(objects, lines)
-    parsed = batches.parse_record_lines(batches.batch_record_lines(objects, lines))
-    good = parsed.where(F.col("reason").isNull())
+    """Per CSV batch file: validation verdict plus the numeric features, from one pass over its lines."""
+    good = batches.good_record()
     empty_cells = sum(F.col(c).isNull().cast("int") for c in _NULLABLE)
+    labelled = good & F.col("job").isNotNull() & F.col("created_at").isNotNull()
     fits = profession_fits_band(F.col("job"), day_part("created_at"))
-    per_file = good.groupBy("file_id").agg(
-        (F.sum(empty_cells) / (F.count(F.lit(1)) * len(_NULLABLE))).alias("null_rate"),
-        (
-            F.count_if(F.col("job").isNotNull() & F.col("created_at").isNotNull() & ~fits)
-            / F.greatest(F.count_if(F.col("job").isNotNull() & F.col("created_at").isNotNull()), F.lit(1))
-        ).alias("mismatch_rate"),
+    verdicts = batches.validate_batch_files(
+        objects,
+        lines,
+        {
+            "_good": F.count_if(good),
+            "_empty_cells": F.sum(F.when(good, empty_cells)),
+            "_labelled": F.count_if(labelled),
+            "_misfits": F.count_if(labelled & ~fits),
+        },
     )
     sizes = objects.select("file_id", "size_bytes")
-    return (
-        verdicts.join(per_file, "file_id", "left")
-        .join(sizes, "file_id")
-        .select(
-            "file_id",
-            "path",
-            "ds",
-            "status",
-            F.col("records").cast("double").alias("records"),
-            (F.col("size_bytes") / F.greatest(F.col("records"), F.lit(1))).alias("bytes_per_record"),
-            F.coalesce("null_rate", F.lit(0.0)).alias("null_rate"),
-            F.coalesce("mismatch_rate", F.lit(0.0)).alias("mismatch_rate"),
-            (F.col("bad_lines") / F.greatest(F.col("records"), F.lit(1))).alias("bad_rate"),
-        )
+    return verdicts.join(sizes, "file_id").select(
+        "file_id",
+        "path",
+        "ds",
+        "status",
+        F.col("records").cast("double").alias("records"),
+        (F.col("size_bytes") / F.greatest(F.col("records"), F.lit(1))).alias("bytes_per_record"),
+        F.coalesce(F.col("_empty_cells") / F.greatest(F.col("_good") * len(_NULLABLE), F.lit(1)), F.lit(0.0)).alias(
+            "null_rate"
+        ),
+        F.coalesce(F.col("_misfits") / F.greatest(F.col("_labelled"), F.lit(1)), F.lit(0.0)).alias("mismatch_rate"),
+        (F.col("bad_lines") / F.greatest(F.col("records"), F.lit(1))).alias("bad_rate"),
     )
 
 
 def flag_anomalous_batches(features: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Robust z-scores of every feature, the largest as ``anomaly_score``, reasons and a flag."""
-    usable = features.where(F.col("status").isin("ok", "bad"))
-    centre = usable.agg(
-        *[F.percentile_approx(f, 0.5, 10_000).alias(f"_med_{f}") for f in FEATURES]
-    ).withColumn("_k", F.lit(0))
-    with_centre = usable.withColumn("_k", F.lit(0)).join(F.broadcast(centre), "_k")
-    spread = with_centre.agg(
-        *[F.percentile_approx(F.abs(F.col(f) - F.col(f"_med_{f}")), 0.5, 10_000).alias(f"_mad_{f}") for f in FEATURES]
-    ).withColumn("_k", F.lit(0))
-    scored = (
-        features.withColumn("_k", F.lit(0))
-        .join(F.broadcast(centre), "_k", "left")
-        .join(F.broadcast(spread), "_k", "left")
-    )
+    """Robust z-scores of every feature, the largest as ``anomaly_score``, reasons and a flag.
+
+    The features (one row per file) are checkpointed once to the shared
+    checkpoint folder; the centre and spread are two one-row aggregates over
+    them whose ten numbers come back to the driver and enter the scoring as
+    literals, so neither the lines nor the files are read again.
+    """
+    checkpoint_root(features.sparkSession)
+    feats = features.checkpoint()
+    usable = feats.where(F.col("status").isin("ok", "bad"))
+    centre = usable.agg(*[F.percentile_approx(f, 0.5, 10_000).alias(f) for f in FEATURES]).first()
+    spread = usable.agg(
+        *[F.percentile_approx(F.abs(F.col(f) - F.lit(centre[f])), 0.5, 10_000).alias(f) for f in FEATURES]
+    ).first()
     zs = []
     for f in FEATURES:
-        scale = F.greatest(F.col(f"_mad_{f}") * _MAD_SCALE, F.lit(MIN_SPREAD[f]))
-        zs.append((F.abs(F.col(f) - F.col(f"_med_{f}")) / scale).alias(f"z_{f}"))
-    scored = scored.select(*features.columns, *zs)
+        scale = F.greatest(F.lit(spread[f]) * _MAD_SCALE, F.lit(MIN_SPREAD[f]))
+        zs.append((F.abs(F.col(f) - F.lit(centre[f])) / scale).alias(f"z_{f}"))
+    scored = feats.select(*feats.columns, *zs)
     reasons = F.array_compact(
         F.array(
             F.when(F.col("status") != "ok", F.concat(F.lit("status:"), F.col("status"))),
@@ -93,7 +94,7 @@ def flag_anomalous_batches(features: DataFrame, threshold: float = 3.5) -> DataF
     )
     score = F.greatest(*[F.coalesce(F.col(f"z_{f}"), F.lit(0.0)) for f in FEATURES])
     return scored.select(
-        *features.columns,
+        *feats.columns,
         score.alias("anomaly_score"),
         reasons.alias("reasons"),
         (F.size(reasons) > 0).alias("flagged"),

@@ -26,40 +26,44 @@ def canonical_profession(job: Column) -> Column:
     return out
 
 
-def _argmax(counts: DataFrame, by: str | None, out: str) -> DataFrame:
-    order = [F.col("_n").desc(), F.col("_label")]
-    w = Window.partitionBy(by).orderBy(*order) if by else Window.orderBy(*order)
-    best = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return best.select(*([by] if by else []), F.col("_label").alias(out))
+def _argmax(counts: DataFrame, by: str, out: str) -> DataFrame:
+    best = counts.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(by).orderBy(F.col("_n").desc(), F.col("_label")))
+    ).where(F.col("_r") == 1)
+    return best.select(by, F.col("_label").alias(out))
 
 
-def fit_profession_model(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Most frequent usual profession per hour, per hour band, and overall."""
+def fit_profession_model(train: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """Most frequent usual profession per hour, per hour band, and overall.
+
+    The labelled rows are counted once per (hour, profession); the band and
+    overall counts are sums of those at most 24 x 11 counts.
+    """
     labelled = train.where(F.col("created_at").isNotNull() & F.col("job").isNotNull()).select(
         utc_hour("created_at").alias("_hour"),
-        day_part("created_at").alias("_band"),
         canonical_profession(F.col("job")).alias("_label"),
     ).where(F.col("_label").isNotNull())
     per_hour = labelled.groupBy("_hour", "_label").agg(F.count(F.lit(1)).alias("_n"))
-    per_band = labelled.groupBy("_band", "_label").agg(F.count(F.lit(1)).alias("_n"))
-    overall = labelled.groupBy("_label").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        _argmax(per_hour, "_hour", "_by_hour"),
-        _argmax(per_band, "_band", "_by_band"),
-        _argmax(overall, None, "_overall").withColumn("_k", F.lit(0)),
+    band = F.when(F.col("_hour").between(8, 12), F.lit("morning")).when(
+        F.col("_hour").between(18, 20), F.lit("evening")
+    ).otherwise(F.lit("other"))
+    per_band = per_hour.groupBy(band.alias("_band"), "_label").agg(F.sum("_n").alias("_n"))
+    overall = (
+        per_hour.groupBy("_label")
+        .agg(F.sum("_n").alias("_n"))
+        .orderBy(F.col("_n").desc(), F.col("_label"))
+        .limit(1)
+        .select("_label")
+        .scalar()
     )
+    return _argmax(per_hour, "_hour", "_by_hour"), _argmax(per_band, "_band", "_by_band"), overall
 
 
-def impute_profession(targets: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+def impute_profession(targets: DataFrame, model: tuple[DataFrame, DataFrame, Column]) -> DataFrame:
     """Add ``predicted_job`` to rows with a creation time, from the fitted model."""
     by_hour, by_band, overall = model
     keyed = targets.withColumn("_hour", utc_hour("created_at")).withColumn("_band", day_part("created_at"))
-    joined = (
-        keyed.join(F.broadcast(by_hour), "_hour", "left")
-        .join(F.broadcast(by_band), "_band", "left")
-        .withColumn("_k", F.lit(0))
-        .join(F.broadcast(overall), "_k", "left")
-    )
-    return joined.withColumn("predicted_job", F.coalesce("_by_hour", "_by_band", "_overall")).drop(
-        "_hour", "_band", "_k", "_by_hour", "_by_band", "_overall"
+    joined = keyed.join(F.broadcast(by_hour), "_hour", "left").join(F.broadcast(by_band), "_band", "left")
+    return joined.withColumn("predicted_job", F.coalesce("_by_hour", "_by_band", overall)).drop(
+        "_hour", "_band", "_by_hour", "_by_band"
     )

@@ -121,30 +121,42 @@ def header_kind(header_line: Column) -> Column:
     )
 
 
-def validate_batch_files(objects: DataFrame, lines: DataFrame) -> DataFrame:
-    """One verdict per CSV batch file: header form, record count, malformed lines and status."""
-    files = objects.where(is_csv_batch()).select("file_id", "path", "ds")
-    parsed = parse_record_lines(batch_record_lines(objects, lines))
+def good_record() -> Column:
+    """True for lines of a parsed batch file that became records: after the header, not empty, no reject."""
+    return (F.col("line_no") > 1) & (F.col("line") != "") & F.col("reason").isNull()
+
+
+def validate_batch_files(
+    objects: DataFrame, lines: DataFrame, extra_aggs: dict[str, Column] | None = None
+) -> DataFrame:
+    """One verdict per CSV batch file: header form, record count, malformed lines and status.
+
+    Every line of the batch files is read once: one aggregation per file
+    yields the header line, the record and malformed-line counts and any
+    ``extra_aggs`` (named aggregates over the parsed lines, for callers that
+    profile files further; :func:`good_record` selects the lines that became
+    records).
+    """
+    files = objects.where(is_csv_batch()).select("file_id", "path", "ds", F.col("file_name").alias("source_file"))
+    parsed = parse_record_lines(lines.join(files.select("file_id", "ds", "source_file"), "file_id"))
+    is_record = (F.col("line_no") > 1) & (F.col("line") != "")
+    extra_aggs = extra_aggs or {}
     per_file = parsed.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("_records"), F.count_if(F.col("reason").isNotNull()).alias("_bad")
-    )
-    headers = lines.where(F.col("line_no") == 1).select("file_id", F.col("line").alias("_header"))
-    any_line = lines.groupBy("file_id").agg(F.lit(True).alias("_has_lines"))
-    joined = (
-        files.join(per_file, "file_id", "left")
-        .join(headers, "file_id", "left")
-        .join(any_line, "file_id", "left")
+        F.count_if(is_record).alias("_records"),
+        F.count_if(is_record & F.col("reason").isNotNull()).alias("_bad"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
+        *[agg.alias(name) for name, agg in extra_aggs.items()],
     )
     records = F.coalesce(F.col("_records"), F.lit(0)).cast("long")
     bad = F.coalesce(F.col("_bad"), F.lit(0)).cast("long")
-    has_lines = F.coalesce(F.col("_has_lines"), F.lit(False))
+    has_lines = F.col("_records").isNotNull()
     status = (
         F.when(~has_lines, F.lit("empty"))
         .when(records == 0, F.lit("header_only"))
         .when(bad > 0, F.lit("bad"))
         .otherwise(F.lit("ok"))
     )
-    return joined.select(
+    return files.join(per_file, "file_id", "left").select(
         "file_id",
         "path",
         "ds",
@@ -152,6 +164,7 @@ def validate_batch_files(objects: DataFrame, lines: DataFrame) -> DataFrame:
         records.alias("records"),
         bad.alias("bad_lines"),
         status.alias("status"),
+        *extra_aggs.keys(),
     )
 
 

@@ -77,43 +77,34 @@ def landing_day_summary(objects: DataFrame) -> DataFrame:
 def repeated_uploads(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Batch file names stored in more than one object, and whether all copies hold the same lines.
 
-    Each copy is compared line by line with the copy of smallest ``file_id``
-    (never all pairs of copies), through a full outer join on the line number,
-    so a copy with extra or missing lines differs.
+    Copies are compared in one pass over their lines, grouped by (name, line
+    number): the copies agree when every line number is present in all of
+    them with one single text. No copy is paired with another, so a name
+    uploaded many times costs one row per stored line.
     """
     named = objects.where(F.col("file_name").startswith(BATCH_PREFIX)).select("file_id", "file_name", "ds")
     repeated = (
         named.groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("ds").alias("first_ds"),
-            F.max("ds").alias("last_ds"),
-            F.min("file_id").alias("_ref_id"),
-        )
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
         .where(F.col("copies") > 1)
     )
-    copies = named.join(repeated.select("file_name", "_ref_id"), "file_name").where(
-        F.col("file_id") != F.col("_ref_id")
-    )
-    copy_lines = lines.join(copies.select("file_id"), "file_id").select(
-        "file_id", "line_no", F.col("line").alias("_copy_line")
-    )
-    ref_lines = (
-        lines.select(F.col("file_id").alias("_ref_id"), "line_no", F.col("line").alias("_ref_line"))
-        .join(copies.select("file_id", "_ref_id"), "_ref_id")
-        .select("file_id", "line_no", "_ref_line")
+    copy_ids = named.join(repeated.select("file_name", "copies"), "file_name").select("file_id", "file_name", "copies")
+    per_line = (
+        lines.join(copy_ids, "file_id")
+        .groupBy("file_name", "line_no")
+        .agg(
+            F.count(F.lit(1)).alias("_holders"),
+            F.count_distinct("line").alias("_texts"),
+            F.first("copies").alias("copies"),
+        )
     )
-    mismatched = (
-        copy_lines.join(ref_lines, ["file_id", "line_no"], "full_outer")
-        .where(~F.col("_copy_line").eqNullSafe(F.col("_ref_line")))
-        .select("file_id")
-        .distinct()
-        .join(copies.select("file_id", "file_name"), "file_id")
+    differing = (
+        per_line.where((F.col("_holders") != F.col("copies")) | (F.col("_texts") != 1))
         .select("file_name")
         .distinct()
         .withColumn("_differs", F.lit(True))
     )
-    return repeated.join(mismatched, "file_name", "left").select(
+    return repeated.join(differing, "file_name", "left").select(
         "file_name",
         "copies",
         "first_ds",

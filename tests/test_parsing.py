@@ -124,3 +124,62 @@ def test_json_lines_bind_by_name(spark):
     assert len(rows) == 2
     assert (rows[0]["first_name"], rows[0]["email"]) == ("", None)
     assert (rows[1]["age"], rows[1]["phone_number"], rows[1]["job"]) == (40, "01", "Chef")
+
+
+def test_repeated_uploads_compare_copies_line_by_line(spark):
+    day = dt.datetime(2025, 3, 26)
+    objects = spark.createDataFrame(
+        [
+            (1, "raw/2025-03-25/data_a.csv", dt.date(2025, 3, 25), "data_a.csv", 5, day),
+            (2, "raw/2025-03-26/data_a.csv", dt.date(2025, 3, 26), "data_a.csv", 5, day),
+            (3, "raw/2025-03-25/data_b.csv", dt.date(2025, 3, 25), "data_b.csv", 5, day),
+            (4, "raw/2025-03-27/data_b.csv", dt.date(2025, 3, 27), "data_b.csv", 5, day),
+            (5, "raw/2025-03-28/data_b.csv", dt.date(2025, 3, 28), "data_b.csv", 5, day),
+            (6, "raw/2025-03-25/data_c.json", dt.date(2025, 3, 25), "data_c.json", 0, day),
+            (7, "raw/2025-03-26/data_c.json", dt.date(2025, 3, 26), "data_c.json", 0, day),
+            (8, "raw/2025-03-25/data_d.csv", dt.date(2025, 3, 25), "data_d.csv", 5, day),
+            (9, "raw/2025-03-26/data_d.csv", dt.date(2025, 3, 26), "data_d.csv", 0, day),
+            (10, "raw/2025-03-26/export_e.csv", dt.date(2025, 3, 26), "export_e.csv", 5, day),
+            (11, "raw/2025-03-27/export_e.csv", dt.date(2025, 3, 27), "export_e.csv", 5, day),
+        ],
+        "file_id bigint, path string, ds date, file_name string, size_bytes bigint, landed_at timestamp",
+    )
+    lines = spark.createDataFrame(
+        [(1, 1, "h"), (1, 2, "x"), (2, 1, "h"), (2, 2, "x"),
+         (3, 1, "h"), (3, 2, "x"), (4, 1, "h"), (4, 2, "x"), (5, 1, "h"), (5, 2, "y"),
+         (8, 1, "h"), (10, 1, "h"), (11, 1, "h")],
+        "file_id bigint, line_no int, line string",
+    )
+    got = {r["file_name"]: (r["copies"], r["first_ds"].isoformat(), r["last_ds"].isoformat(), r["same_content"])
+           for r in landing.repeated_uploads(objects, lines).collect()}
+    assert got == {
+        "data_a.csv": (2, "2025-03-25", "2025-03-26", True),
+        "data_b.csv": (3, "2025-03-25", "2025-03-28", False),
+        "data_c.json": (2, "2025-03-25", "2025-03-26", True),
+        "data_d.csv": (2, "2025-03-25", "2025-03-26", False),
+    }
+
+
+def test_anomalous_batches_are_flagged(spark):
+    from patronage.operators import anomalies
+
+    # Made-up batch files for the test: twelve ordinary ones, one mostly empty, one with evening jobs at 3 am.
+    objects, lines = [], []
+    jobs_at = {"03": "Engineer", "09": "Barista", "19": "Chef"}
+    for f in range(14):
+        objects.append((f, f"raw/2025-03-25/data_{f:02d}.csv", dt.date(2025, 3, 25), f"data_{f:02d}.csv", 4000, dt.datetime(2025, 3, 26)))
+        lines.append((f, 1, GEN_HEADER))
+        for i in range(30):
+            hour = ["03", "09", "19"][i % 3]
+            job = jobs_at[hour]
+            fields = ["Ann", "Lee", "30", "F", "1 Main St", f"u{f}_{i}@example.com", "0555", job, "Bo", f"2025-03-25T{hour}:00:00"]
+            if f == 12:
+                fields = ["", "", "", "F", "", "", "", "", "", f"2025-03-25T{hour}:00:00"]
+            if f == 13 and hour == "03":
+                fields[7] = "Chef"
+            lines.append((f, i + 2, rec(*fields)))
+    o = spark.createDataFrame(objects, "file_id bigint, path string, ds date, file_name string, size_bytes bigint, landed_at timestamp")
+    ln = spark.createDataFrame(lines, "file_id bigint, line_no int, line string")
+    flagged = {r["file_id"]: r["reasons"] for r in anomalies.flag_anomalous_batches(anomalies.batch_features(o, ln)).where("flagged").collect()}
+    assert set(flagged) == {12, 13}
+    assert "null_rate" in flagged[12] and "mismatch_rate" in flagged[13]
