@@ -110,6 +110,7 @@ def match_people(df: DataFrame, shared_email_names: int = 3) -> DataFrame:
     profile of every group whose profiles carry more than one email or a
     missing or shared one, with ``person_id`` and the profile's row count.
     """
+    checkpoint_root(df.sparkSession)
     cols = ["email", "first_name", "last_name", "phone_number", "address"]
     profiles = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
     profiles = profiles.withColumn(
@@ -122,8 +123,12 @@ def match_people(df: DataFrame, shared_email_names: int = 3) -> DataFrame:
         .where(F.col("_names") > shared_email_names)
         .select("email", F.lit(True).alias("_shared"))
     )
-    profiles = profiles.join(shared, "email", "left").withColumn(
-        "_shared", F.coalesce(F.col("_shared"), F.lit(False))
+    # Profiles feed the edges and the output; checkpointing them once to the shared
+    # folder keeps the aggregation over the whole table from running again.
+    profiles = (
+        profiles.join(shared, "email", "left")
+        .withColumn("_shared", F.coalesce(F.col("_shared"), F.lit(False)))
+        .checkpoint()
     )
     phone = phone_key(F.col("phone_number"))
     addr = address_key(F.col("address"))
