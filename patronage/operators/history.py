@@ -206,12 +206,10 @@ def customer_versions(df: DataFrame) -> DataFrame:
     A version is a distinct combination of the record columns; repeated loads
     collapse. ``valid_to`` is the email's next later creation time.
     """
-    versions = (
-        df.where(F.col("email").isNotNull() & F.col("created_at").isNotNull())
-        .select("email", *VERSION_COLUMNS, "created_at")
-        .distinct()
-    )
-    times = versions.select("email", "created_at").distinct()
+    timed = df.where(F.col("email").isNotNull() & F.col("created_at").isNotNull())
+    versions = timed.select("email", *VERSION_COLUMNS, "created_at").distinct()
+    # The distinct times come from a two-column scan, not from the wide distinct above.
+    times = timed.select("email", "created_at").distinct()
     nexts = next_time_per_key(times, "email", "created_at", "valid_to")
     return versions.join(nexts, ["email", "created_at"]).select(
         "email",
