@@ -89,19 +89,30 @@ def publish_snapshot(
     summary_table: str = "customer_aggregates",
     professions_table: str = "top_professions",
     k: int = 10,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict[str, str] | None = None,
 ) -> None:
     """Compute the day's summary and top professions from one table state and replace that day's slices.
 
     Both reports come from one pass over the customers table that keeps one
     row per job value; that small result is cached, so the table is scanned
     once and both reports describe the same table state. Rerunning a date
-    replaces it.
+    replaces it. With ``jdbc_url`` the same rows also replace the day's rows
+    of the relational serving tables of the same names, one transaction per
+    table.
     """
+    from patronage.sinks.jdbc import export_snapshot_jdbc
+
     tables.ensure_snapshot_tables(spark, home, summary_table, professions_table)
     profile = reports.job_profile(spark.table(source_table)).cache()
     try:
-        tables.replace_snapshot(reports.summary_from_profile(profile, as_of), summary_table, as_of)
-        tables.replace_snapshot(reports.top_professions_from_profile(profile, as_of, k), professions_table, as_of)
+        summary = reports.summary_from_profile(profile, as_of)
+        top = reports.top_professions_from_profile(profile, as_of, k)
+        tables.replace_snapshot(summary, summary_table, as_of)
+        tables.replace_snapshot(top, professions_table, as_of)
+        if jdbc_url:
+            for report, name in ((summary, summary_table), (top, professions_table)):
+                export_snapshot_jdbc(report, jdbc_url, name.split(".")[-1], as_of, jdbc_properties)
     finally:
         profile.unpersist()
 
