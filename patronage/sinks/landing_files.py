@@ -71,14 +71,11 @@ def read_quoted_csv(spark: SparkSession, root: str) -> DataFrame:
     """
     text_schema = ", ".join(f"`{c}` string" for c in RECORD_COLUMNS)
     raw = spark.read.options(**CSV_READ_OPTIONS).schema(text_schema).csv(root)
-    typed = conform_schema(raw.withColumnsRenamed({c: f"_text_{c}" for c in ("age", "created_at")}).select(
-        *[F.col(f"_text_{c}").alias(c) if c in ("age", "created_at") else F.col(c) for c in RECORD_COLUMNS],
-        F.col("_text_age"),
-        F.col("_text_created_at"),
-        "ds",
-    ))
-    bad = (F.nullif("_text_age", F.lit("")).isNotNull() & F.col("age").isNull()) | (
-        F.nullif("_text_created_at", F.lit("")).isNotNull() & F.col("created_at").isNull()
+    # Keep the age and time text next to the typed values to tell a bad value from an empty one.
+    texts = raw.select("*", F.col("age").alias("_age_text"), F.col("created_at").alias("_time_text"))
+    typed = conform_schema(texts)
+    bad = (F.nullif("_age_text", F.lit("")).isNotNull() & F.col("age").isNull()) | (
+        F.nullif("_time_text", F.lit("")).isNotNull() & F.col("created_at").isNull()
     )
     guard = F.when(bad, F.raise_error(F.lit("malformed CSV batch value")).cast("boolean")).otherwise(F.lit(True))
     return typed.where(guard).select(*RECORD_COLUMNS, F.col("ds").cast("date").alias("ds"))
