@@ -192,3 +192,21 @@ def test_scan_only_requested_dates(spark, scratch):
     assert lines.count() == 2
     none_objects, none_lines = landing.scan_landing_zone(spark, root, dates=["2025-04-01"])
     assert none_objects.count() == 0 and none_lines.count() == 0
+
+
+def test_read_back_fails_on_untyped_value_and_json_text_is_iso(spark, scratch):
+    import pytest
+
+    root = _local(scratch) + "/bad_csv"
+    _write_landing(root, {"ds=2025-03-25/part-0.csv": f"{GEN_HEADER}\n" + rec("a", "b", "abc", "M", "x", "e", "p", "j", "m", "2025-03-25T10:00:00") + "\n"})
+    with pytest.raises(Exception, match="malformed CSV batch value"):
+        landing_files.read_quoted_csv(spark, root).count()
+    out = f"{scratch}/json_text"
+    landing_files.write_json_batches(spark.createDataFrame(ODD[:1], TABLE_SCHEMA), out)
+    texts = [
+        open(os.path.join(dp, f), encoding="utf-8").read()
+        for dp, _, fs in os.walk(_local(out))
+        for f in fs
+        if f.endswith(".json")
+    ]
+    assert any('"created_at":"2025-03-25T10:00:00.123456"' in t for t in texts)
