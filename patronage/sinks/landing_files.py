@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions import iso_timestamp
-from patronage.operators.transforms import conform_schema
+from patronage.sources.csv_files import read_csv_batch_files
 from patronage.schema import RECORD_COLUMNS, TABLE_SCHEMA
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -30,18 +30,6 @@ CSV_WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "enforceSchema": "true",
-    "mode": "FAILFAST",
-}
-
-
 def write_quoted_csv(df: DataFrame, root: str, partition_col: str = "ds") -> None:
     """Write records as fully quoted CSV batches, one folder per landing date."""
     out = df.select(
@@ -64,21 +52,12 @@ def land_by_date(df: DataFrame, root: str, run_date) -> None:
 
 
 def read_quoted_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Read CSV batches back by the load's rules: fields by position, '' as NULL, age and time typed.
+    """Read CSV batches written by :func:`write_quoted_csv` back by the load's rules.
 
-    Each file is parsed whole (records may hold quoted line breaks). A value
-    that cannot be typed fails the read.
+    Fields bind by position, '' is NULL, age and time are typed, ``ds`` comes
+    from the folder; a value that cannot be typed fails the read.
     """
-    text_schema = ", ".join(f"`{c}` string" for c in RECORD_COLUMNS)
-    raw = spark.read.options(**CSV_READ_OPTIONS).schema(text_schema).csv(root)
-    # Keep the age and time text next to the typed values to tell a bad value from an empty one.
-    texts = raw.select("*", F.col("age").alias("_age_text"), F.col("created_at").alias("_time_text"))
-    typed = conform_schema(texts)
-    bad = (F.nullif("_age_text", F.lit("")).isNotNull() & F.col("age").isNull()) | (
-        F.nullif("_time_text", F.lit("")).isNotNull() & F.col("created_at").isNull()
-    )
-    guard = F.when(bad, F.raise_error(F.lit("malformed CSV batch value")).cast("boolean")).otherwise(F.lit(True))
-    return typed.where(guard).select(*RECORD_COLUMNS, F.col("ds").cast("date").alias("ds"))
+    return read_csv_batch_files(spark, root, glob="*.csv").select(*RECORD_COLUMNS, "ds")
 
 
 def write_json_batches(df: DataFrame, root: str, partition_col: str = "ds") -> None:

@@ -149,6 +149,11 @@ def list_objects(spark: SparkSession, root: str, dates: Iterable | None = None)
     ).where(F.col("ds").isNotNull())
 
 
+def list_landing_files_at(spark: SparkSession, root: str, dates: Iterable) -> DataFrame:
+    """The CSV batch files stored in the landing folders of ``dates`` under ``root`` (metadata only)."""
+    return list_landing_files(list_objects(spark, root, dates), dates)
+
+
 def scan_landing_zone(
     spark: SparkSession, root: str, glob: str = "*", dates: Iterable | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -199,7 +199,7 @@ def test_read_back_fails_on_untyped_value_and_json_text_is_iso(spark, scratch):
 
     root = _local(scratch) + "/bad_csv"
     _write_landing(root, {"ds=2025-03-25/part-0.csv": f"{GEN_HEADER}\n" + rec("a", "b", "abc", "M", "x", "e", "p", "j", "m", "2025-03-25T10:00:00") + "\n"})
-    with pytest.raises(Exception, match="malformed CSV batch value"):
+    with pytest.raises(Exception, match="malformed CSV batch record"):
         landing_files.read_quoted_csv(spark, root).count()
     out = f"{scratch}/json_text"
     landing_files.write_json_batches(spark.createDataFrame(ODD[:1], TABLE_SCHEMA), out)
@@ -210,3 +210,33 @@ def test_read_back_fails_on_untyped_value_and_json_text_is_iso(spark, scratch):
         if f.endswith(".json")
     ]
     assert any('"created_at":"2025-03-25T10:00:00.123456"' in t for t in texts)
+
+
+def test_read_csv_batch_files_from_dated_folders(spark, scratch):
+    from patronage.sources.csv_files import read_csv_batch_files
+
+    root = _local(scratch) + "/landing"
+    multi = rec("M", "Lee", "33", "F", "line one\nline two", "m@example.com", "1", "Chef", "m", "2025-03-25T12:00:00")
+    nine = ",".join(['"a"'] * 9)
+    _write_landing(root, {
+        "2025-03-25/data_20250325100000.csv": f"{GEN_HEADER}\n{LINE_A}\n{multi}\n",
+        "2025-03-25/data_20250325110000.CSV": f"{GEN_HEADER}\n{LINE_B}\n",
+        "2025-03-26/data_20250326100000.csv": f"{GEN_HEADER}\n{LINE_B}\n{nine}\n",
+    })
+    good = read_csv_batch_files(spark, root, ["2025-03-25"])
+    rows = sorted((r["first_name"], r["address"], r["ds"].isoformat(), r["source_file"]) for r in good.collect())
+    assert rows == [("A", "x", "2025-03-25", "data_20250325100000.csv"), ("M", "line one\nline two", "2025-03-25", "data_20250325100000.csv")]
+    import pytest
+
+    with pytest.raises(Exception, match="malformed CSV batch record"):
+        read_csv_batch_files(spark, root).count()
+    lenient = read_csv_batch_files(spark, root, strict=False)
+    assert sorted(r["first_name"] for r in lenient.collect()) == ["A", "B", "M"]
+    assert read_csv_batch_files(spark, root, ["2025-04-01"]).count() == 0
+
+
+def test_list_landing_files_at(spark, scratch):
+    root = _local(scratch) + "/landing"
+    _write_landing(root, {"2025-03-25/data_1.csv": "", "2025-03-25/data_1.csv.tmp": "x", "2025-03-26/data_2.csv": "y"})
+    got = sorted(r["path"] for r in landing.list_landing_files_at(spark, root, ["2025-03-25"]).collect())
+    assert got == ["2025-03-25/data_1.csv"]
