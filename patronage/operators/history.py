@@ -218,3 +218,20 @@ def customer_versions(df: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def visit_gap_profile(df: DataFrame) -> DataFrame:
+    """How long customers take to come back: pairs of consecutive record times per email, by whole days apart.
+
+    Per email, its distinct creation times are ordered and each is paired with
+    the next later one (skew-safe, see :func:`next_time_per_key`); the output
+    counts those pairs per ``gap_days`` (whole days between them, rounded down).
+    """
+    times = (
+        df.where(F.col("email").isNotNull() & F.col("created_at").isNotNull())
+        .select("email", "created_at")
+        .distinct()
+    )
+    nexts = next_time_per_key(times, "email", "created_at", "next_at").where(F.col("next_at").isNotNull())
+    gap = F.floor((F.unix_micros("next_at") - F.unix_micros("created_at")) / F.lit(86_400_000_000)).cast("int")
+    return nexts.groupBy(gap.alias("gap_days")).agg(F.count(F.lit(1)).alias("pairs"))

@@ -134,3 +134,17 @@ SELECT v.email, first_name, last_name, age, gender, address, phone_number, job,
        v.created_at AS valid_from, n.valid_to, n.valid_to IS NULL AS is_current
 FROM v JOIN n ON v.email = n.email AND v.created_at = n.created_at
 """
+
+
+def visit_gap_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Return intervals of customers: consecutive record pairs per email, counted by days apart."""
+    return history.visit_gap_profile(customers(spark, root))
+
+
+VISIT_GAP_PROFILE_SQL = """
+WITH t AS (SELECT DISTINCT email, created_at FROM customer_rows WHERE email IS NOT NULL AND created_at IS NOT NULL),
+n AS (SELECT created_at, LEAD(created_at) OVER (PARTITION BY email ORDER BY created_at) AS next_at FROM t)
+SELECT CAST(floor((epoch_us(next_at) - epoch_us(created_at)) / 86400000000) AS INTEGER) AS gap_days,
+       COUNT(*) AS pairs
+FROM n WHERE next_at IS NOT NULL GROUP BY 1
+"""
