@@ -46,7 +46,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, app_name: str = "patronage", **conf: str) -> SparkSession:
     """Create (or fetch) a session with the package's settings applied."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for key, value in {**SESSION_SETTINGS, **conf}.items():

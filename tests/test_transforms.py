@@ -48,3 +48,14 @@ def test_scalar_functions(spark):
     assert rows[0]["name"] == "data_20250325125959.csv"
     assert rows[0]["norm"] == "mixed@example.com" and rows[1]["norm"] is None
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_command_line_lists_and_runs_plans(spark, data_dir, capsys):
+    from patronage.__main__ import available_plans, main
+
+    plans = available_plans()
+    assert "top_professions_after_dedup" in plans and "backfill_snapshots" in plans
+    assert all(not name.startswith("_") for name in plans)
+    assert main(["list"]) == 0
+    assert "peak_hours" in capsys.readouterr().out
+    assert main(["run", "no_such_plan", f"{data_dir}/sf0.001"]) == 2
