@@ -145,3 +145,41 @@ def test_merge_equals_one_step_dedupe_and_is_idempotent(spark, db):
     assert sorted(r["first_name"] for r in spark.table(table).collect()) == expected == ["A", "B-new", "C", "Z2"]
     jobs.merge_into_latest(spark, table, source)
     assert sorted(r["first_name"] for r in spark.table(table).collect()) == expected
+
+
+def test_end_to_end_from_landing_files(spark, db):
+    import os
+
+    from patronage.sources import landing as landing_source
+
+    dbname, home = db
+    root = (home[5:] if home.startswith("file:") else home) + "/raw"
+    # Made-up batch files for the test: a returning customer, a walk-in without email, a header-only file.
+    files = {
+        "2025-03-25/data_20250325100000.csv": [
+            rec("Ann", "Lee", "30.0", "F", "1 Main St, Springfield", "ann@example.com", "0555 1", "Chef", "Bo", "2025-03-25T10:00:00.5"),
+            rec("Cy", "Ng", "", "M", "", "", "", "Doctor", "", "2025-03-25T11:00:00"),
+        ],
+        "2025-03-26/data_20250326100000.csv": [
+            rec("Ann", "Lee", "31", "F", "2 Side St", "ann@example.com", "0555 2", "Artist", "Bo", "2025-03-26T19:00:00"),
+        ],
+        "2025-03-26/data_20250326110000.csv": [],
+    }
+    for rel, records in files.items():
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join([GEN_HEADER] + records) + "\n")
+    table = f"{dbname}.customers"
+    summary, top = f"{dbname}.summary", f"{dbname}.top"
+    dates = ["2025-03-25", "2025-03-26"]
+    for _ in range(2):  # the second run appends the same files again and deduplicates back
+        objects, lines = landing_source.scan_landing_zone(spark, root, dates=dates)
+        report = jobs.load_and_validate(spark, objects, lines, dates, table, f"{home}/customers")
+        assert report.status == "deduplicated"
+        jobs.publish_snapshot(spark, table, "2025-03-27", f"{home}/snap", summary, top)
+    rows = sorted((r["first_name"], r["age"], r["job"], r["ds"].isoformat()) for r in spark.table(table).collect())
+    assert rows == [("Ann", 31, "Artist", "2025-03-26"), ("Cy", None, "Doctor", "2025-03-25")]
+    s = spark.table(summary).collect()
+    assert [(r["total_customers"], r["avg_age"]) for r in s] == [(2, 31.0)]
+    assert sorted((r["profession"], r["profession_count"]) for r in spark.table(top).collect()) == [("Artist", 1), ("Doctor", 1)]

@@ -59,3 +59,9 @@ def test_command_line_lists_and_runs_plans(spark, data_dir, capsys):
     assert main(["list"]) == 0
     assert "peak_hours" in capsys.readouterr().out
     assert main(["run", "no_such_plan", f"{data_dir}/sf0.001"]) == 2
+
+
+def test_day_part_band_edges(spark):
+    times = [(dt.datetime(2025, 3, 25, h, m, s),) for h, m, s in [(7, 59, 59), (8, 0, 0), (12, 59, 59), (13, 0, 0), (17, 59, 59), (18, 0, 0), (20, 59, 59), (21, 0, 0)]]
+    got = [r[0] for r in spark.createDataFrame(times, "ts timestamp").select(day_part("ts")).collect()]
+    assert got == ["other", "morning", "morning", "other", "other", "evening", "evening", "other"]
