@@ -30,12 +30,6 @@ def line_is_well_formed(line: Column) -> Column:
     return line.rlike(LINE_PATTERN)
 
 
-def quotes_balance(line: Column) -> Column:
-    """True when the line holds an even number of double quotes."""
-    n_quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    return (n_quotes % 2) == 0
-
-
 def unquote_field(raw: Column) -> Column:
     """Strip the enclosing quotes of a quoted field and undouble inner quotes."""
     inner = F.substring(raw, F.lit(2), F.length(raw) - F.lit(2))
@@ -54,11 +48,6 @@ def parse_age(text: Column) -> Column:
     return F.when(text.rlike(AGE_PATTERN), integral.try_cast("long"))
 
 
-def age_is_valid(text: Column) -> Column:
-    """True when non-empty age text is an integer with an optional zero fraction that fits a bigint."""
-    return text.rlike(AGE_PATTERN) & parse_age(text).isNotNull()
-
-
 def parse_iso_timestamp(text: Column) -> Column:
     """ISO-8601 text without a zone, read as UTC whatever the session zone; NULL if unparsable."""
     return F.when(

@@ -183,3 +183,11 @@ def test_end_to_end_from_landing_files(spark, db):
     s = spark.table(summary).collect()
     assert [(r["total_customers"], r["avg_age"]) for r in s] == [(2, 31.0)]
     assert sorted((r["profession"], r["profession_count"]) for r in spark.table(top).collect()) == [("Artist", 1), ("Doctor", 1)]
+
+
+def test_scan_table_reads_the_current_version(spark, db):
+    from patronage.sources.tables import scan_table
+
+    table = make_table(spark, db, [customer_row("A", "a@example.com"), customer_row("B", "a@example.com", minutes=1)])
+    jobs.remove_duplicates(spark, table)
+    assert [r["first_name"] for r in scan_table(spark, table).collect()] == ["B"]
