@@ -4,10 +4,11 @@ Nodes (emails, or record profiles) are linked when they share a key (a phone
 number, or a normalized name with a phone or an address). Components are
 found by iterated minimum-label propagation over the node-key edge list:
 each round takes, per key, the smallest label of its nodes and, per node,
-the smallest label of its keys, until no label changes. Every round is two
-partial-aggregated shuffles, and its labels are checkpointed to the
-session's shared checkpoint folder, which keeps the plan short and lets a
-lost executor's work be recovered from the last round. No pairs of nodes are
+the smallest label of its keys, then lets each node jump to its label's own
+label, until no label changes. Every round is two partial-aggregated
+shuffles and one join over the node labels, and its labels are checkpointed
+to the session's shared checkpoint folder, which keeps the plan short and
+lets a lost executor's work be recovered from the last round. No pairs of nodes are
 ever produced: a key shared by many nodes costs one row per node.
 """
 
@@ -22,8 +23,11 @@ from patronage.session import checkpoint_root
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Component of every node of a node-key edge list: ``node, component`` (its smallest node label).
 
-    Runs until a round changes no label; the number of rounds grows with the
-    longest chain of links, not with the data size.
+    Each round propagates the smallest label across shared keys, then lets
+    every node jump to its label's own label (labels are node ids of the
+    same component). The jump shortens long chains of links exponentially,
+    so the number of rounds grows with the logarithm of the longest chain
+    rather than with its length. Runs until a round changes no label.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
@@ -31,16 +35,23 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     while True:
         key_min = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = e.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("proposed"))
+        spread = labels.join(proposed, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("spread"),
+            F.col("label").alias("old"),
+        )
+        parents = spread.select(F.col("node").alias("_parent"), F.col("spread").alias("_parent_label"))
         updated = (
-            labels.join(proposed, "node", "left")
+            spread.join(parents, spread["spread"] == parents["_parent"], "left")
             .select(
                 "node",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new_label"),
-                (F.col("proposed") < F.col("label")).alias("changed"),
+                F.least(F.col("spread"), F.coalesce(F.col("_parent_label"), F.col("spread"))).alias("label"),
+                "old",
             )
+            .withColumn("changed", F.col("label") < F.col("old"))
             .checkpoint()
         )
-        labels = updated.select("node", F.col("new_label").alias("label"))
+        labels = updated.select("node", "label")
         if updated.where(F.col("changed")).isEmpty():
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
 

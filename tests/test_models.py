@@ -171,3 +171,14 @@ def test_synthetic_table_is_reproducible_and_follows_source_rules(spark):
     for c in ("first_name", "email", "job"):
         blanks = a.where(F.col(c).isNull()).count()
         assert abs(blanks - 0.1 * n) <= 4 * math.sqrt(n * 0.09)
+
+
+def test_components_of_a_long_chain_and_separate_pieces(spark):
+    # A chain of 200 emails where each shares a phone with the next, plus an isolated pair.
+    rows = [(f"e{i:03d}", f"p{i}") for i in range(200)] + [(f"e{i + 1:03d}", f"p{i}") for i in range(199)]
+    rows += [("x1", "q"), ("x2", "q"), ("y", None)]
+    df = spark.createDataFrame(rows, "email string, phone_number string")
+    got = {r["email"]: (r["cluster"], r["cluster_size"]) for r in linkage.link_emails_by_phone(df).collect()}
+    assert all(got[f"e{i:03d}"] == ("e000", 200) for i in range(200))
+    assert got["x1"] == got["x2"] == ("x1", 2)
+    assert got["y"] == ("y", 1)
