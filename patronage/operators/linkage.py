@@ -40,7 +40,9 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("spread"),
             F.col("label").alias("old"),
         )
-        parents = spread.select(F.col("node").alias("_parent"), F.col("spread").alias("_parent_label"))
+        # Parents' labels come from the previous round's checkpointed labels, so the
+        # jump costs one join against stored data and recomputes nothing.
+        parents = labels.select(F.col("node").alias("_parent"), F.col("label").alias("_parent_label"))
         updated = (
             spread.join(parents, spread["spread"] == parents["_parent"], "left")
             .select(
