@@ -47,7 +47,9 @@ def ingest_new_files(
     By default runs until all landed files are taken; call it again (same
     checkpoint) to take files landed since. With ``every`` (e.g. ``"1 minute"``)
     both queries keep running and are returned. The two outputs are separate
-    queries with their own checkpoints, each exactly once.
+    queries with their own checkpoints, each exactly once through Spark's file
+    sink; the price is that new files are read and parsed once per output,
+    which is small next to keeping a hand-made commit protocol.
     """
     parsed = csv_record_stream(spark, landing_root, max_files_per_trigger)
     records = run(
@@ -98,7 +100,9 @@ def maintain_latest(
     Each micro-batch is merged into the table (only the emails it touches are
     re-ranked) and the table is replaced atomically. A late record is never
     rejected; it wins only if newer. Merging is idempotent, so a micro-batch
-    replayed after a crash changes nothing.
+    replayed after a crash changes nothing. Each micro-batch rewrites the
+    table, so triggers should be infrequent (the default run takes everything
+    landed so far as one micro-batch).
     """
     parsed = csv_record_stream(spark, landing_root, max_files_per_trigger)
 
