@@ -87,27 +87,39 @@ def ingest_json_files(
     )
 
 
-def maintain_latest(
-    spark: SparkSession,
-    landing_root: str,
+def maintain_latest_records(
+    records: DataFrame,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    keys: tuple[str, ...] = ("email",),
     every: str | None = None,
 ):
-    """Keep catalog table ``table`` at the newest row per email while CSV batches land.
+    """Keep catalog table ``table`` at the newest row per key while ``records`` (a stream) flows in.
 
-    Each micro-batch is merged into the table (only the emails it touches are
+    Each micro-batch is merged into the table (only the keys it touches are
     re-ranked) and the table is replaced atomically. A late record is never
     rejected; it wins only if newer. Merging is idempotent, so a micro-batch
     replayed after a crash changes nothing. Each micro-batch rewrites the
     table, so triggers should be infrequent (the default run takes everything
-    landed so far as one micro-batch).
+    available as one micro-batch).
     """
-    parsed = csv_record_stream(spark, landing_root, max_files_per_trigger)
+    spark = records.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_latest(batch.sparkSession, table, batch)
+        merge_into_latest(batch.sparkSession, table, batch, keys)
         spark.catalog.refreshTable(table)
 
-    return run(batches.good_records(parsed).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), every)
+    return run(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), every)
+
+
+def maintain_latest(
+    spark: SparkSession,
+    landing_root: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+):
+    """Keep catalog table ``table`` at the newest row per email while CSV batches land (good lines only)."""
+    parsed = csv_record_stream(spark, landing_root, max_files_per_trigger)
+    return maintain_latest_records(batches.good_records(parsed), table, checkpoint, ("email",), every)
