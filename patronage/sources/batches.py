@@ -186,21 +186,44 @@ JSON_RECORD_SCHEMA = T.StructType(
 
 
 def parse_json_lines(json_lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed record columns from JSON-object lines; keys bind by name, unknown keys are ignored."""
-    obj = F.from_json(F.col(line_col), JSON_RECORD_SCHEMA).alias("_obj")
+    """Typed record columns from JSON-object lines plus ``reason``; keys bind by name, unknown keys are ignored.
+
+    ``reason`` is NULL for a good line, else the first that applies of
+    ``bad_json`` (not a JSON object), ``bad_age`` (age present but not an
+    integer) and ``bad_time`` (created_at present but not ISO).
+    """
     rename = {"phone": "phone_number", "profession": "job"}
-    parsed = json_lines.withColumn("_obj", obj)
+    line = F.col(line_col)
+    parsed = json_lines.withColumn("_obj", F.from_json(line, JSON_RECORD_SCHEMA)).withColumn(
+        "_keys", F.json_object_keys(line)
+    )
     values = []
     for key in [f.name for f in JSON_RECORD_SCHEMA.fields]:
         v = F.col(f"_obj.{key}")
         if key == "created_at":
             v = parse_iso_timestamp(v)
         values.append(v.alias(rename.get(key, key)))
-    return parsed.select(*values, *[c for c in json_lines.columns if c != line_col])
+    raw_age = F.get_json_object(line, "$.age")
+    reason = (
+        F.when(F.col("_keys").isNull(), F.lit("bad_json"))
+        .when(raw_age.isNotNull() & F.col("_obj.age").isNull(), F.lit("bad_age"))
+        .when(F.col("_obj.created_at").isNotNull() & parse_iso_timestamp(F.col("_obj.created_at")).isNull(), F.lit("bad_time"))
+    )
+    return parsed.select(*values, *[c for c in json_lines.columns if c != line_col], line, reason.alias("reason"))
 
 
 def read_json_batches(objects: DataFrame, lines: DataFrame) -> DataFrame:
-    """Records of every JSON Lines batch object (``data_*.json``), one per non-empty line."""
+    """Records of every JSON Lines batch object (``data_*.json``), one per good non-empty line."""
+    return parse_json_batches(objects, lines).where(F.col("reason").isNull()).select(*TABLE_COLUMNS)
+
+
+def parse_json_batches(objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every non-empty line of the JSON Lines batch objects, parsed, with provenance and ``reason``."""
     files = objects.where(is_json_batch()).select("file_id", "ds", F.col("file_name").alias("source_file"))
-    json_lines = lines.where(F.col("line") != "").join(files, "file_id").select("line", "ds", "source_file")
-    return parse_json_lines(json_lines).select(*TABLE_COLUMNS)
+    json_lines = lines.where(F.col("line") != "").join(files, "file_id").select("file_id", "line_no", "line", "ds", "source_file")
+    return parse_json_lines(json_lines)
+
+
+def json_bad_lines(objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """JSON batch lines that cannot become records, with the reason."""
+    return bad_lines(parse_json_batches(objects, lines))

@@ -28,9 +28,9 @@ def csv_record_stream(spark: SparkSession, landing_root: str, max_files_per_trig
 
 
 def json_record_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records of arriving JSON Lines batches, one per non-empty line."""
+    """Parsed non-empty lines of arriving JSON Lines batches, with provenance and reject reason."""
     lines = landing_line_stream(landing_object_stream(spark, landing_root, JSON_BATCH_GLOB, max_files_per_trigger))
-    return batches.parse_json_lines(lines.where(lines["line"] != "").select("line", "ds", "source_file"))
+    return batches.parse_json_lines(lines.where(lines["line"] != ""))
 
 
 def ingest_new_files(
@@ -76,15 +76,32 @@ def ingest_json_files(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
+    quarantine_path: str | None = None,
 ):
-    """Append the records of every newly landed JSON Lines batch to ``table_path``, exactly once."""
-    return run(
-        json_record_stream(spark, landing_root, max_files_per_trigger)
+    """Append the records of every newly landed JSON Lines batch to ``table_path``, exactly once.
+
+    Lines that are not records (not JSON, or an age or time that cannot be
+    typed) stay out of the table; with ``quarantine_path`` a second query
+    (its own checkpoint) writes them there with the reason.
+    """
+    parsed = json_record_stream(spark, landing_root, max_files_per_trigger)
+    records = run(
+        batches.good_records(parsed)
         .writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint),
         every,
     )
+    if quarantine_path is None:
+        return records
+    rejects = run(
+        batches.bad_lines(parsed)
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", f"{checkpoint}-quarantine"),
+        every,
+    )
+    return [records, rejects]
 
 
 def maintain_latest_records(

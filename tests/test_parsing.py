@@ -183,3 +183,25 @@ def test_anomalous_batches_are_flagged(spark):
     flagged = {r["file_id"]: r["reasons"] for r in anomalies.flag_anomalous_batches(anomalies.batch_features(o, ln)).where("flagged").collect()}
     assert set(flagged) == {12, 13}
     assert "null_rate" in flagged[12] and "mismatch_rate" in flagged[13]
+
+
+def test_json_lines_with_reject_reasons(spark):
+    objects = spark.createDataFrame(
+        [(9, "raw/2025-03-25/data_1.json", dt.date(2025, 3, 25), "data_1.json", 10, dt.datetime(2025, 3, 26))],
+        "file_id bigint, path string, ds date, file_name string, size_bytes bigint, landed_at timestamp",
+    )
+    # Made-up JSON lines for the test, three of them broken on purpose.
+    lines = spark.createDataFrame(
+        [
+            (9, 1, '{"first_name": "A", "age": 40, "created_at": "2025-03-25T10:00:00"}'),
+            (9, 2, '{"first_name": "B", "age": "x", "created_at": "2025-03-25T10:00:00"}'),
+            (9, 3, '{"first_name": "C", "created_at": "25/03/2025"}'),
+            (9, 4, 'not json at all'),
+            (9, 5, '{"first_name": "D", "age": null}'),
+        ],
+        "file_id bigint, line_no int, line string",
+    )
+    good = sorted(r["first_name"] for r in batches.read_json_batches(objects, lines).collect())
+    assert good == ["A", "D"]
+    bad = {r["line_no"]: r["reason"] for r in batches.json_bad_lines(objects, lines).collect()}
+    assert bad == {2: "bad_age", 3: "bad_time", 4: "bad_json"}
