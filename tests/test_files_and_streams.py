@@ -240,3 +240,24 @@ def test_list_landing_files_at(spark, scratch):
     _write_landing(root, {"2025-03-25/data_1.csv": "", "2025-03-25/data_1.csv.tmp": "x", "2025-03-26/data_2.csv": "y"})
     got = sorted(r["path"] for r in landing.list_landing_files_at(spark, root, ["2025-03-25"]).collect())
     assert got == ["2025-03-25/data_1.csv"]
+
+
+def test_maintain_latest_records_from_a_table_stream(spark, data_dir, scratch):
+    import uuid
+
+    from patronage.sinks import tables
+
+    source = spark.read.parquet(f"{data_dir}/odd/customer_rows.parquet")
+    src = f"{scratch}/src"
+    source.repartition(5).write.parquet(src)
+    db = f"l_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    table = f"{db}.latest"
+    tables.append_table(source.limit(0), table, f"{scratch}/latest")
+    stream = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", 2).parquet(src)
+    ingest.maintain_latest_records(stream, table, f"{scratch}/ck")
+    spark.catalog.refreshTable(table)
+    got = spark.table(table)
+    assert got.count() == source.select("email").distinct().count()
+    latest = dedupe.dedupe_latest(source)
+    assert sorted(map(repr, got.select("email", "created_at").collect())) == sorted(map(repr, latest.select("email", "created_at").collect()))
