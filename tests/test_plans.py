@@ -49,3 +49,12 @@ def test_batch_plans_stay_in_the_jvm(spark, data_dir, fn):
     plan = plan_text(fn(spark, f"{data_dir}/sf0.001"))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+def test_hot_key_ranking_broadcasts_only_bounded_tables(spark, data_dir):
+    from patronage.operators import dedupe
+
+    df = spark.read.parquet(f"{data_dir}/odd/customer_rows.parquet")
+    plan = plan_text(dedupe.rank_by_recency(df, rows_per_task=500, max_splits=16))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
