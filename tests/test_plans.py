@@ -58,3 +58,12 @@ def test_hot_key_ranking_broadcasts_only_bounded_tables(spark, data_dir):
     plan = plan_text(dedupe.rank_by_recency(df, rows_per_task=500, max_splits=16))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_publish_profile_reads_only_three_columns(spark, data_dir):
+    from patronage.operators import reports
+
+    df = spark.read.parquet(f"{data_dir}/sf0.001/customer_rows.parquet")
+    plan = plan_text(reports.job_profile(df))
+    assert "ReadSchema: struct<age:bigint,job:string,created_at:timestamp>" in plan
+    assert "partial_count" in plan
