@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,10 +64,12 @@ def hot_keys(df: DataFrame, key: str = "email", min_share: float = 0.01) -> Data
     grouped row is shipped to one task to compute shares.
     """
     total = df.select(F.count(F.lit(1))).scalar()
+    share = Fraction(str(min_share)).limit_denominator(1_000_000)
+    # Whole-number comparison rows * q >= p * n, so a share exactly at the bound is kept.
     return (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") >= F.lit(min_share) * total)
+        .where(F.col("rows") * F.lit(share.denominator) >= F.lit(share.numerator) * total)
         .select(key, "rows", (F.col("rows") / total).alias("share"))
     )
 

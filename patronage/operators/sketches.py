@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,10 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.005, count_col:
     """
     present = df.where(F.col(col).isNotNull())
     total = present.select(F.count(F.lit(1))).scalar()
+    share = Fraction(str(min_share)).limit_denominator(1_000_000)
+    # Whole-number comparison rows * q >= p * n, so a share exactly at the bound is reported.
     return (
         present.groupBy(col)
         .agg(F.count(F.lit(1)).alias(count_col))
-        .where(F.col(count_col) >= F.lit(min_share) * total)
+        .where(F.col(count_col) * F.lit(share.denominator) >= F.lit(share.numerator) * total)
     )

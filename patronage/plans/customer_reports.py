@@ -59,7 +59,7 @@ def hot_emails(spark: SparkSession, root: str) -> DataFrame:
 HOT_EMAILS_SQL = """
 SELECT email, COUNT(*) AS rows, COUNT(*) / (SELECT COUNT(*) FROM customer_rows)::DOUBLE AS share
 FROM customer_rows GROUP BY email
-HAVING COUNT(*) >= 0.01::DOUBLE * (SELECT COUNT(*) FROM customer_rows)
+HAVING COUNT(*) * 100 >= (SELECT COUNT(*) FROM customer_rows)
 """
 
 
