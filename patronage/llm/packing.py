@@ -143,7 +143,7 @@ def split_documents(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(shared.value)
         for batch in batches:
-            for part in slices(batch["text"].str.len().tolist(), 2_000_000):
+            for part in slices(batch["text"].str.len().tolist(), 4_000_000):
                 ids, totals = encoder.encode(batch["text"].iloc[part].tolist())
                 count = -(-totals // capacity)
                 row = np.repeat(np.arange(len(totals)), count)

@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, stripe_mb:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, offset = word_encoder(shared.value), 0
         for batch in batches:
-            for part in slices(batch["text"].str.len().tolist(), 2_000_000):
+            for part in slices(batch["text"].str.len().tolist(), 4_000_000):
                 ids, lengths = encoder.encode(batch["text"].iloc[part].tolist())
                 ends = np.cumsum(lengths)
                 yield pd.DataFrame({

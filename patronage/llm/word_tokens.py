@@ -10,20 +10,16 @@ from __future__ import annotations
 
 import functools
 import itertools
-import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
-# Marks the end of a text among its words.
-_END = "\0"
-# Python splits at some control characters where the tokenizer does not.
-_UNUSUAL = re.compile("[\x1c-\x1f]")
-# A word and closing punctuation, which the vocabulary always keeps apart.
-_CLOSED = re.compile(r"(.*[A-Za-z0-9])([.,;:!?]+)", re.DOTALL)
+_CLOSING = ".,;:!?"
 
 
 class WordEncoder:
@@ -39,20 +35,23 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index = {_END: 0}
-        self.starts = np.array([0, 1])  # word i has the ids from starts[i] to starts[i + 1]
-        self.ids = np.array([END_OF_DOCUMENT], dtype=np.uint32)
+        self.index = {"": 0}
+        self.starts = np.zeros(2, dtype=np.int64)  # word i has the ids from starts[i] to starts[i + 1]
+        self.ids = np.zeros(0, dtype=np.uint32)
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _add(self, words: list[str], ids: list) -> None:
-        """Remember the ids of new words."""
+    def _append(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Remember new words, whose ids end at ``ends`` in ``ids``."""
         first = len(self.index)
         self.index.update(zip(words, range(first, first + len(words))))
-        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
-        self.ids = np.concatenate([self.ids, *(np.asarray(x, dtype=np.uint32) for x in ids)])
+        self.starts = np.append(self.starts, self.starts[-1] + ends)
+        self.ids = np.append(self.ids, ids)
+
+    def _add(self, words: list[str], ids: list[list[int]]) -> None:
+        ends = np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
+        self._append(words, np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32), ends)
 
     def _learn_plain(self, words: list[str]) -> None:
         """Encode words of ASCII or Latin letters alone, in one text: each ends with an end-of-word token."""
@@ -63,42 +62,50 @@ class WordEncoder:
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(words):  # some word is more than one unit
             self._add(words, self._library(words))
-            return
-        first = len(self.index)
-        self.index.update(zip(words, range(first, first + len(words))))
-        self.starts = np.append(self.starts, self.starts[-1] + ends)
-        self.ids = np.append(self.ids, ids)
-
-    def _learn(self, words: set[str]) -> None:
-        closed = {w: m.groups() for w in words if (m := _CLOSED.fullmatch(w))}
-        parts = {p for pair in closed.values() for p in pair} | (words - closed.keys())
+        else:
+            self._append(words, ids, ends)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Closing punctuation, always units of its own, is taken off first."""
+        closed, parts = [], {}
+        for word in words:
+            bare = word.rstrip(_CLOSING)
+            if bare != word and bare[-1:].isalnum() and bare[-1] != "İ":  # its lower case ends in a mark
+                mark = word[len(bare) :]
+                closed.append((word, bare, mark))
+                parts[bare] = parts[mark] = None
+            else:
+                parts[word] = None
         new = [p for p in parts if p not in self.index]
         self._learn_plain([p for p in new if p.isalpha()])
         other = [p for p in new if not p.isalpha()]
         if other:
             self._add(other, self._library(other))
         if closed:
-            get = lambda p: self.ids[self.starts[i := self.index[p]] : self.starts[i + 1]]
-            self._add(list(closed), [np.concatenate([get(a), get(b)]) for a, b in closed.values()])
+            ids, ends = self._ids_of(np.array([[self.index[bare], self.index[mark]] for _, bare, mark in closed]).ravel())
+            self._append([word for word, _, _ in closed], ids, ends[2::2])
+
+    def _ids_of(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words in a row, and where each word ends among them, after a leading 0."""
+        first = self.starts[found]
+        lengths = self.starts[found + 1] - first
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])], ends
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text closed by the end-of-document id, and the texts' lengths."""
-        joined = f" {_END} ".join([*texts, ""])
-        if joined.count(_END) > len(texts) or _UNUSUAL.search(joined):
-            each = [[*x, END_OF_DOCUMENT] for x in self._library(texts)]
-            return np.concatenate([np.asarray(x, np.uint32) for x in each]), np.fromiter(map(len, each), np.int64)
-        words = joined.split()
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.index) > self.max_words:
             self._forget()
-        found = np.fromiter(map(self.index.get, words, itertools.repeat(-1)), dtype=np.int64, count=len(words))
-        if (missing := np.flatnonzero(found < 0)).size:
-            self._learn({words[i] for i in missing})
-            found[missing] = [self.index[words[i]] for i in missing]
-        first = self.starts[found]
-        lengths = self.starts[found + 1] - first
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1])]
-        return ids, np.diff(ends[found == 0], prepend=0)
+        known = np.fromiter(map(self.index.get, words, itertools.repeat(-1)), dtype=np.int64, count=len(words))
+        if (new := np.flatnonzero(known < 0)).size:
+            self._learn([words[i] for i in new])
+            known[new] = [self.index[words[i]] for i in new]
+        ids, ends = self._ids_of(known[coded.indices.to_numpy()])
+        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.insert(ids, text_ends, END_OF_DOCUMENT), np.diff(text_ends, prepend=0) + 1
 
 
 @functools.lru_cache(maxsize=1)
