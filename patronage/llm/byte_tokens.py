@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.common import tokenizer_file
+from patronage.llm.common import texts_of, tokenizer_file
 from patronage.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -77,7 +77,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
                     "decoded": [encoding.decode_bytes(x) for x in ids],
                 })
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+    return texts_of(docs).mapInPandas(
         encode, "doc_id long, ids binary, decoded binary"
     )
 

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.session import scratch_path
 
@@ -21,6 +22,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Columns ``doc_id`` and ``text`` of ``docs``, with NULL text as empty, ready for work in Python.
+
+    Documents can be long, so Python gets them in batches of 1,000 rows unless
+    the session already names a size.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if docs.sparkSession.conf.get(setting, None) is None:
+        docs.sparkSession.conf.set(setting, "1000")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
 def slices(sizes: Sequence[int], limit: int) -> Iterator[slice]:
     """Consecutive slices of a batch whose sizes add up to about ``limit``, to bound memory."""
     start = total = 0

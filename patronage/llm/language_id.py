@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.common import slices
+from patronage.llm.common import slices, texts_of
 from patronage.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -213,7 +213,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
                 result.insert(0, "doc_id", batch["doc_id"].iloc[part].to_numpy())
                 yield result
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+    return texts_of(docs).mapInPandas(
         identify,
         "doc_id long, lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>",
     )

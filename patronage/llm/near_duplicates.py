@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.common import slices, stored
+from patronage.llm.common import slices, stored, texts_of
 from patronage.operators.linkage import connected_components
 from patronage.sources.tables import read_table
 
@@ -286,7 +286,7 @@ def join_near_duplicates(
                 found = pd.DataFrame(sketches(batch["text"].iloc[part].tolist()), columns=["node", "sketch"])
                 yield found.assign(doc_id=batch["doc_id"].iloc[part].to_numpy())
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts_of(docs)
     rows = stored(texts.mapInPandas(sketch, "node binary, sketch binary, doc_id long"), "sketches")
     nodes = stored(
         rows.where(F.col("node").isNotNull())

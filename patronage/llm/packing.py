@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.common import slices, stored, tokenizer_file
+from patronage.llm.common import slices, stored, texts_of, tokenizer_file
 from patronage.llm.word_tokens import WORD_VOCABULARY, word_encoder
 from patronage.sources.tables import read_table
 
@@ -143,7 +143,7 @@ def split_documents(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(shared.value)
         for batch in batches:
-            for part in slices(batch["text"].str.len().tolist(), 4_000_000):
+            for part in slices(batch["text"].str.len().tolist(), 2_000_000):
                 ids, totals = encoder.encode(batch["text"].iloc[part].tolist())
                 count = -(-totals // capacity)
                 row = np.repeat(np.arange(len(totals)), count)
@@ -158,7 +158,7 @@ def split_documents(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE
                     "ids_crc32": [zlib.crc32(data[e - n : e]) for e, n in zip(ends, length)],
                 })
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(pieces, PIECE_SCHEMA)
+    return texts_of(docs).mapInPandas(pieces, PIECE_SCHEMA)
 
 
 def number_within_length(pieces: DataFrame, rows_per_group: int = 100_000) -> DataFrame:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.llm.common import texts_of
 from patronage.sources.tables import read_table
 
 #: Kinds in the order that breaks ties between spans with one start.
@@ -139,7 +140,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 "spans": [[s._asdict() for s in find_spans(text)] for text in batch["text"]],
             })
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+    return texts_of(docs).mapInPandas(
         find, "doc_id long, spans array<struct<kind: string, start: int, end: int, score: double>>"
     )
 

@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.llm.common import texts_of
 from patronage.llm.language_id import held_out
 from patronage.sources.tables import read_table
 
@@ -79,7 +80,7 @@ def train_quality_model(
     if total > max_documents:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < max_documents)
     # At most max_documents rows of two numbers, so small enough to broadcast.
-    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id")
+    labelled = texts_of(docs).join(F.broadcast(known), "doc_id")
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
     # Whole texts in pieces, so that one very long text can't outweigh the others or overfill the driver.
     pieces = labelled.where(half == 0).select(
@@ -127,7 +128,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             model = shared.value
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(model.sizes(batch["text"]))})
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+    return texts_of(docs).mapInPandas(
         score, "doc_id long, score double"
     )
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.common import slices, tokenizer_file
+from patronage.llm.common import slices, texts_of, tokenizer_file
 from patronage.llm.word_tokens import WORD_VOCABULARY, word_encoder
 from patronage.session import scratch_path
 from patronage.sources.tables import read_table
@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, stripe_mb:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, offset = word_encoder(shared.value), 0
         for batch in batches:
-            for part in slices(batch["text"].str.len().tolist(), 4_000_000):
+            for part in slices(batch["text"].str.len().tolist(), 2_000_000):
                 ids, lengths = encoder.encode(batch["text"].iloc[part].tolist())
                 ends = np.cumsum(lengths)
                 yield pd.DataFrame({
@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, stripe_mb:
                 offset += int(ends[-1])
 
     (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        texts_of(docs)
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInPandas(encode, TOKEN_FILE_SCHEMA)
