@@ -298,7 +298,8 @@ def join_near_duplicates(
     groups = connected_components(possible).withColumnRenamed("component", "group")
     members = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
     grouped = stored(groups.join(members, "group").join(nodes.drop("sketch"), "node"), "groups")
-    with_text = grouped.join(texts, grouped["first_id"].eqNullSafe(texts["doc_id"]))
+    # Without the hint small inputs would be broadcast and large ones not.
+    with_text = grouped.hint("merge").join(texts, grouped["first_id"].eqNullSafe(texts["doc_id"]))
     links = stored(verified_links(with_text, threshold, block_rows), "links")
     classes = connected_components(links.select("node", "key"))
     counted = links.groupBy("node").agg(F.sum("links").alias("others")).join(classes, "node")
@@ -329,7 +330,7 @@ def keep_one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     classes = join_near_duplicates(docs, threshold).where(F.col("doc_id").isNotNull())
     stays = F.max((F.col("doc_id") == F.col("class_id")).cast("int")).alias("stays")
     gone = stored(classes.groupBy(F.col("doc_id").alias("_id")).agg(stays).where("stays = 0").select("_id"), "near-duplicates")
-    return docs.join(gone, F.col("doc_id") == F.col("_id"), "left_anti")
+    return docs.join(gone.hint("merge"), F.col("doc_id") == F.col("_id"), "left_anti")
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
