@@ -207,7 +207,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
 
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in slices(batch["text"].str.len().tolist(), 1_000_000):
+            for part in slices(batch["text"].str.len().tolist(), 500_000):
                 found = label_texts(batch["text"].iloc[part].tolist(), shared.value, penalty)
                 result = pd.DataFrame(found, columns=["lang_pred", "score", "spans"])
                 result.insert(0, "doc_id", batch["doc_id"].iloc[part].to_numpy())
@@ -229,7 +229,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, penalty: float = 30.0
 
     @F.pandas_udf("string")
     def language(texts: pd.Series) -> pd.Series:
-        parts = slices(texts.str.len().fillna(0).tolist(), 1_000_000)
+        parts = slices(texts.str.len().fillna(0).tolist(), 500_000)
         found = [x[0] for part in parts for x in label_texts(texts.iloc[part].fillna("").tolist(), model, penalty)]
         return pd.Series(found, dtype=object)
 

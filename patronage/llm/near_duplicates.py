@@ -117,13 +117,20 @@ def least_matches(threshold: float, tolerance: float) -> np.ndarray:
 
 def possible_pairs(a: np.ndarray, b: np.ndarray, inside: bool, least: np.ndarray, step: int = 15) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of sketches that survive the comparison; with ``inside``, ``a`` is ``b`` and each pair counts once."""
-    i, j = np.triu_indices(len(a), 1) if inside else (x.ravel() for x in np.indices((len(a), len(b))))
-    matches = np.zeros(len(i), dtype=np.int64)
-    for done in range(0, VALUES, step):
-        matches += (a[i, done : done + step] == b[j, done : done + step]).sum(axis=1)
-        alive = matches >= least[done + step]
-        i, j, matches = i[alive], j[alive], matches[alive]
-    return i, j
+    found = [(np.zeros(0, dtype=np.int64),) * 2]
+    rows = 1 + 50_000 // len(b)  # of a at a time, to bound memory
+    for start in range(0, len(a), rows):
+        i, j = (x.ravel() for x in np.indices((min(rows, len(a) - start), len(b))))
+        i += start
+        if inside:
+            i, j = i[i < j], j[i < j]
+        matches = np.zeros(len(i), dtype=np.int64)
+        for done in range(0, VALUES, step):
+            matches += (a[i, done : done + step] == b[j, done : done + step]).sum(axis=1)
+            alive = matches >= least[done + step]
+            i, j, matches = i[alive], j[alive], matches[alive]
+        found.append((i, j))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def linked_to(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -237,7 +244,7 @@ def verified_links(groups: DataFrame, threshold: float, block_rows: int) -> Data
 
     def to_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in slices(batch["text"].str.len().tolist(), 1_000_000):
+            for part in slices(batch["text"].str.len().tolist(), 500_000):
                 rows = batch.iloc[part]
                 words, starts = word_hashes(rows.pop("text").tolist())
                 shingles, first = shingle_hashes(words, starts)
@@ -282,7 +289,7 @@ def join_near_duplicates(
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in slices(batch["text"].str.len().tolist(), 1_000_000):
+            for part in slices(batch["text"].str.len().tolist(), 500_000):
                 found = pd.DataFrame(sketches(batch["text"].iloc[part].tolist()), columns=["node", "sketch"])
                 yield found.assign(doc_id=batch["doc_id"].iloc[part].to_numpy())
 

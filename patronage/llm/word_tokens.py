@@ -25,7 +25,7 @@ _CLOSING = ".,;:!?"
 class WordEncoder:
     """Encodes texts to the ids that the tokenizers library gives for them, without special tokens."""
 
-    def __init__(self, definition: str, max_words: int = 500_000):
+    def __init__(self, definition: str, max_words: int = 250_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
