@@ -153,6 +153,7 @@ def in_blocks(rows: DataFrame, key: str, members: str, node: str, size: int) ->
     A key with up to ``size`` rows (by the column ``members``) is one block.
     Others are cut into parts, and a block holds one part or two. Adds
     ``block`` and ``side``: 0 for a block of one part, else 1 or 2. The result is sorted by block.
+    Its partitions are not merged by size, since comparing takes longer than moving.
     """
     parts = F.ceil(F.col(members) / size)
     part = F.pmod(F.xxhash64(node), parts)
@@ -163,7 +164,7 @@ def in_blocks(rows: DataFrame, key: str, members: str, node: str, size: int) ->
         .withColumn("block", F.xxhash64(key, F.least("_part", "_other"), F.greatest("_part", "_other")))
         .withColumn("side", F.when(F.col("_part") == F.col("_other"), 0).when(F.col("_part") < F.col("_other"), 1).otherwise(2))
         .drop("_part", "_other")
-        .repartition("block")
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
         .sortWithinPartitions("block", "side")
     )
 
