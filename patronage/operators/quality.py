@@ -64,7 +64,7 @@ def hot_keys(df: DataFrame, key: str = "email", min_share: float = 0.01) -> Data
     grouped row is shipped to one task to compute shares.
     """
     total = df.select(F.count(F.lit(1))).scalar()
-    share = Fraction(str(min_share)).limit_denominator(1_000_000)
+    share = Fraction(str(min_share))
     # Whole-number comparison rows * q >= p * n, so a share exactly at the bound is kept.
     return (
         df.groupBy(key)

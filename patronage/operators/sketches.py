@@ -50,7 +50,7 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.005, count_col:
     """
     present = df.where(F.col(col).isNotNull())
     total = present.select(F.count(F.lit(1))).scalar()
-    share = Fraction(str(min_share)).limit_denominator(1_000_000)
+    share = Fraction(str(min_share))
     # Whole-number comparison rows * q >= p * n, so a share exactly at the bound is reported.
     return (
         present.groupBy(col)

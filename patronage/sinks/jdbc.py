@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-_SQL_TYPES = {"date": "DATE", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "string": "VARCHAR(4000)"}
+_SQL_TYPES = {"date": "DATE", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "string": "TEXT"}
 
 
 def _ident(name: str) -> str:
