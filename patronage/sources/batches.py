@@ -197,24 +197,30 @@ def parse_json_lines(json_lines: DataFrame, line_col: str = "line") -> DataFrame
     parsed = json_lines.withColumn("_obj", F.from_json(line, JSON_RECORD_SCHEMA)).withColumn(
         "_keys", F.json_object_keys(line)
     )
+    raw_age = F.get_json_object(line, "$.age")
+    age = parse_age(raw_age)  # also reads 34.0
     values = []
     for key in [f.name for f in JSON_RECORD_SCHEMA.fields]:
         v = F.col(f"_obj.{key}")
         if key == "created_at":
             v = parse_iso_timestamp(v)
+        if key == "age":
+            v = F.coalesce(v, age)
         values.append(v.alias(rename.get(key, key)))
-    raw_age = F.get_json_object(line, "$.age")
     reason = (
         F.when(F.col("_keys").isNull(), F.lit("bad_json"))
-        .when(raw_age.isNotNull() & F.col("_obj.age").isNull(), F.lit("bad_age"))
+        .when(raw_age.isNotNull() & F.col("_obj.age").isNull() & age.isNull(), F.lit("bad_age"))
         .when(F.col("_obj.created_at").isNotNull() & parse_iso_timestamp(F.col("_obj.created_at")).isNull(), F.lit("bad_time"))
     )
     return parsed.select(*values, *[c for c in json_lines.columns if c != line_col], line, reason.alias("reason"))
 
 
 def read_json_batches(objects: DataFrame, lines: DataFrame) -> DataFrame:
-    """Records of every JSON Lines batch object (``data_*.json``), one per good non-empty line."""
-    return parse_json_batches(objects, lines).where(F.col("reason").isNull()).select(*TABLE_COLUMNS)
+    """Records of every JSON Lines batch object (``data_*.json``), one per non-empty line.
+
+    A value that can't be read as its type is NULL; ``json_bad_lines`` lists such lines with the reason.
+    """
+    return parse_json_batches(objects, lines).select(*TABLE_COLUMNS)
 
 
 def parse_json_batches(objects: DataFrame, lines: DataFrame) -> DataFrame:

@@ -198,10 +198,11 @@ def test_json_lines_with_reject_reasons(spark):
             (9, 3, '{"first_name": "C", "created_at": "25/03/2025"}'),
             (9, 4, 'not json at all'),
             (9, 5, '{"first_name": "D", "age": null}'),
+            (9, 6, '{"first_name": "E", "age": 34.0}'),
         ],
         "file_id bigint, line_no int, line string",
     )
-    good = sorted(r["first_name"] for r in batches.read_json_batches(objects, lines).collect())
-    assert good == ["A", "D"]
+    read = {r["first_name"]: r["age"] for r in batches.read_json_batches(objects, lines).collect()}
+    assert read == {"A": 40, "B": None, "C": None, None: None, "D": None, "E": 34}
     bad = {r["line_no"]: r["reason"] for r in batches.json_bad_lines(objects, lines).collect()}
     assert bad == {2: "bad_age", 3: "bad_time", 4: "bad_json"}
