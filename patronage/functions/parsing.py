@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # A whole line made of such fields.
 LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
-# Extracts each field (group 1) in order.
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+# Extracts each field (group 1) in order from a line with a comma put in front.
+FIELD_PATTERN = rf",({_FIELD})"
 
 # Age text: an integer, optionally followed by a fraction of zeros ("34", "34.0", "34.00").
 AGE_PATTERN = r"^[+-]?[0-9]+(?:\.0+)?$"
@@ -38,7 +38,7 @@ def unquote_field(raw: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Array of the line's field values, unquoted, in order."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, unquote_field)
 
 
