@@ -21,17 +21,21 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def with_row_identity(df: DataFrame, name: str = "row_uid") -> DataFrame:
-    """Add a stable identity for each stored row: its file name and row position in that file.
+def with_row_identity(df: DataFrame, name: str = "row_uid", folder: str = "") -> DataFrame:
+    """Add a stable identity for each stored row: its file and row position in that file.
 
     The value does not depend on how the scan is split into partitions, so
     seeded draws keyed on it are the same on any cluster layout. ``df`` must be
     a direct scan of Parquet files (it uses the file-source ``_metadata`` column).
+    Files of one name may lie in several partition folders, so the path counts;
+    with ``folder``, the name of the table's folder, only its part below that
+    does, and a moved table keeps its identities.
     """
     meta = F.col("_metadata")
+    path = meta.getField("file_path")
     return df.withColumn(
         name,
-        F.concat_ws(":", meta.getField("file_name"), meta.getField("row_index").cast("string")),
+        F.concat_ws(":", F.substring_index(path, f"/{folder}/", -1) if folder else path, meta.getField("row_index").cast("string")),
     )
 
 

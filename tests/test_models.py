@@ -70,6 +70,12 @@ def test_sample_is_reproducible_across_layouts_and_respects_strata(spark, data_d
             assert abs(kept.get(job, 0) - 100) <= 4 * math.sqrt(s * q * (1 - q))
 
 
+def test_rows_of_a_partitioned_table_have_identities_of_their_own(spark, odd, scratch):
+    odd.write.partitionBy("ds").parquet(scratch)
+    stored = with_row_identity(spark.read.parquet(scratch), "uid")
+    assert stored.select("uid").distinct().count() == odd.count()
+
+
 def test_inject_nulls_rate_and_reproducibility(spark, data_dir, odd):
     out = customer_models.inject_nulls(spark, f"{data_dir}/odd", 0.1, 3)
     again = customer_models.inject_nulls(spark, f"{data_dir}/odd", 0.1, 3)
