@@ -64,6 +64,6 @@ def impute_profession(targets: DataFrame, model: tuple[DataFrame, DataFrame, Col
     by_hour, by_band, overall = model
     keyed = targets.withColumn("_hour", utc_hour("created_at")).withColumn("_band", day_part("created_at"))
     joined = keyed.join(F.broadcast(by_hour), "_hour", "left").join(F.broadcast(by_band), "_band", "left")
-    return joined.withColumn("predicted_job", F.coalesce("_by_hour", "_by_band", overall)).drop(
+    return joined.withColumn("predicted_job", F.coalesce("_by_hour", "_by_band", overall, F.lit(USUAL_PROFESSIONS[0]))).drop(
         "_hour", "_band", "_by_hour", "_by_band"
     )

@@ -70,7 +70,7 @@ def load_and_validate(
     try:
         append_batches(objects, lines, dates, table, home)
     except Exception as exc:
-        if raise_on_failure:
+        if raise_on_failure or not batches.is_malformed_line_error(exc):
             raise
         return LoadReport("failed", error=str(exc).splitlines()[0] if str(exc) else repr(exc))
     gate = quality.duplicate_gate(spark.table(table)).first()

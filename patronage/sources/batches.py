@@ -233,3 +233,8 @@ def parse_json_batches(objects: DataFrame, lines: DataFrame) -> DataFrame:
 def json_bad_lines(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """JSON batch lines that cannot become records, with the reason."""
     return bad_lines(parse_json_batches(objects, lines))
+
+
+def is_malformed_line_error(error: Exception) -> bool:
+    """True for the failure that a malformed line causes while batches are read, and for no other."""
+    return "USER_RAISED_EXCEPTION" in str(error)

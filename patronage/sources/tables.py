@@ -35,7 +35,7 @@ def with_row_identity(df: DataFrame, name: str = "row_uid", folder: str = "") ->
     path = meta.getField("file_path")
     return df.withColumn(
         name,
-        F.concat_ws(":", F.substring_index(path, f"/{folder}/", -1) if folder else path, meta.getField("row_index").cast("string")),
+        F.concat_ws(":", F.substring_index(path, f"/{folder}", -1) if folder else path, meta.getField("row_index").cast("string")),
     )
 
 
