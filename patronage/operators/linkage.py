@@ -92,72 +92,69 @@ def fold_text(c: Column) -> Column:
     return out
 
 
-def name_key(first: Column, last: Column) -> Column:
-    """Folded letters of first and last name; NULL when either is missing."""
-    return F.when(
-        first.isNotNull() & last.isNotNull(),
-        F.nullif(F.regexp_replace(fold_text(F.concat(first, F.lit(" "), last)), r"[^a-z]", ""), F.lit("")),
-    )
+def _letters_and_digits(c: Column) -> Column:
+    """Folded letters and digits of any script, so punctuation, case and line breaks do not matter."""
+    return F.nullif(F.regexp_replace(fold_text(c), r"[^\p{L}\p{M}\p{N}]", ""), F.lit(""))
 
 
-def phone_key(c: Column, keep: int = 9) -> Column:
-    """The last ``keep`` digits of a phone number, ignoring format, prefixes and an extension."""
-    no_ext = F.regexp_replace(c, r"(?i)\s*(x|ext\.?)\s*[0-9]+$", "")
-    digits = F.regexp_replace(no_ext, r"[^0-9]", "")
-    return F.when(F.length(digits) >= 7, F.substring(digits, -keep, keep))
+def name_keys(first: Column, last: Column) -> Column:
+    """The folded full name, and it with any one letter left out; NULL when either name is missing.
 
+    Two names that differ by one letter (wrong, missing or extra) have a key in common.
+    """
+    name = _letters_and_digits(F.concat(first, F.lit(" "), last))
+    shorter = F.transform(
+        F.sequence(F.lit(1), F.length(name)),
+        lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))),
+    )
+    return F.when(name.isNotNull(), F.array_distinct(F.concat(F.array(name), shorter)))
 
-def address_key(c: Column) -> Column:
-    """Folded letters and digits of an address, so punctuation, case and line breaks do not matter."""
-    return F.nullif(F.regexp_replace(fold_text(c), r"[^a-z0-9]", ""), F.lit(""))
 
+def phone_keys(c: Column) -> Column:
+    """The national number, without extension, format and leading zeros; NULL without digits.
+
+    An international number may have a country code of one to three digits,
+    so it counts with none to three digits taken off.
+    """
+    number = F.regexp_replace(c, r"(?i)\s*(x|ext\.?)\s*[0-9]+$", "")
+    digits = F.nullif(F.regexp_replace(F.regexp_replace(number, "[^0-9]", ""), "^0+", ""), F.lit(""))
+    national = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.substring(digits, i, F.length(digits)))
+    return F.when(digits.isNotNull(), F.when(F.trim(number).rlike(r"^(\+|00)"), national).otherwise(F.array(digits)))
 
-def match_people(df: DataFrame, shared_email_names: int = 3) -> DataFrame:
+
+def match_people(df: DataFrame) -> DataFrame:
     """Group customer profiles that are likely one person, and list groups spanning several emails.
 
     A profile is a distinct (email, first_name, last_name, phone_number,
-    address). Profiles are linked when they share a folded full name together
-    with the last nine phone digits or with the folded address, or when they
-    share an email. An email used under more than ``shared_email_names``
-    different names (a shared placeholder) links nothing. Output: one row per
-    profile of every group whose profiles carry more than one email or a
-    missing or shared one, with ``person_id`` and the profile's row count.
+    address). Profiles are linked when their full names differ by one letter at
+    most and they share a phone number, an address or an email. An email alone
+    links nothing, since a placeholder may serve many people. Output: one row
+    per profile of every group whose profiles carry more than one email or a
+    missing one besides, with ``person_id`` and the profile's row count.
     """
     checkpoint_root(df.sparkSession)
     cols = ["email", "first_name", "last_name", "phone_number", "address"]
     profiles = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
-    profiles = profiles.withColumn(
-        "profile_id", F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))
-    ).withColumn("_name", name_key(F.col("first_name"), F.col("last_name")))
-    shared = (
-        profiles.where(F.col("email").isNotNull() & F.col("_name").isNotNull())
-        .groupBy("email")
-        .agg(F.count_distinct("_name").alias("_names"))
-        .where(F.col("_names") > shared_email_names)
-        .select("email", F.lit(True).alias("_shared"))
-    )
     # Profiles feed the edges and the output; checkpointing them once to the shared
     # folder keeps the aggregation over the whole table from running again.
-    profiles = (
-        profiles.join(shared, "email", "left")
-        .withColumn("_shared", F.coalesce(F.col("_shared"), F.lit(False)))
-        .checkpoint()
+    profiles = profiles.withColumn("profile_id", F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))).checkpoint()
+    tagged = lambda tag, c: F.concat(F.lit(tag), c)
+    contacts = F.concat(
+        F.coalesce(F.transform(phone_keys(F.col("phone_number")), lambda p: tagged("p:", p)), F.array().cast("array<string>")),
+        F.array_compact(F.array(tagged("a:", _letters_and_digits(F.col("address"))), tagged("e:", F.col("email")))),
     )
-    phone = phone_key(F.col("phone_number"))
-    addr = address_key(F.col("address"))
-    keys = F.array(
-        F.when(F.col("_name").isNotNull() & phone.isNotNull(), F.concat(F.lit("np:"), F.col("_name"), F.lit("|"), phone)),
-        F.when(F.col("_name").isNotNull() & addr.isNotNull(), F.concat(F.lit("na:"), F.col("_name"), F.lit("|"), addr)),
-        F.when(F.col("email").isNotNull() & ~F.col("_shared"), F.concat(F.lit("e:"), F.col("email"))),
+    edges = (
+        profiles.select("profile_id", F.explode(contacts).alias("contact"), name_keys(F.col("first_name"), F.col("last_name")).alias("names"))
+        .select(F.col("profile_id").alias("node"), "contact", F.explode("names").alias("name"))
+        .select("node", F.sha2(F.concat_ws("|", "contact", "name"), 256).alias("key"))
     )
-    edges = profiles.select(F.col("profile_id").alias("node"), F.explode(keys).alias("key")).where(
-        F.col("key").isNotNull()
-    )
-    comps = connected_components(edges)
+    # Most keys belong to one profile and link nothing.
+    shared = edges.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
+    comps = connected_components(edges.join(shared.select("key"), "key"))
     grouped = profiles.join(comps, profiles["profile_id"] == comps["node"], "left").select(
-        *cols, "rows", "_shared", F.coalesce(F.col("component"), F.col("profile_id")).alias("person_id")
+        *cols, "rows", F.coalesce(F.col("component"), F.col("profile_id")).alias("person_id")
     )
-    identity = F.when(F.col("email").isNull() | F.col("_shared"), F.lit("\u0000missing")).otherwise(F.col("email"))
+    identity = F.coalesce(F.col("email"), F.lit("\u0000missing"))
     spread = grouped.groupBy("person_id").agg(F.count_distinct(identity).alias("_identities"))
     return (
         grouped.join(spread.where(F.col("_identities") > 1), "person_id")

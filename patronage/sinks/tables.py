@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +88,17 @@ def replace_table(df: DataFrame, table: str) -> str:
     home = current.rstrip("/").rsplit("/", 1)[0]
     new_location = f"{home}/v-{uuid.uuid4().hex[:12]}"
     target_cols = spark.table(table).columns
-    df.select(*target_cols).write.mode("errorifexists").parquet(new_location)
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    df.select(*target_cols).write.mode("errorifexists").partitionBy(*parts).parquet(new_location)
+    if parts:
+        # Partition entries name folders of their own; new ones are found in the new version.
+        for row in spark.sql(f"SHOW PARTITIONS {table}").toLocalIterator():
+            values = [x.split("=", 1) for x in row["partition"].split("/")]
+            spec = ", ".join(f"`{name}` = {_quote(unquote(value))}" for name, value in values)
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
     spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(new_location)}")
+    if parts:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
     spark.catalog.refreshTable(table)
     return new_location
 

@@ -261,3 +261,15 @@ def test_maintain_latest_records_from_a_table_stream(spark, data_dir, scratch):
     assert got.count() == source.select("email").distinct().count()
     latest = dedupe.dedupe_latest(source)
     assert sorted(map(repr, got.select("email", "created_at").collect())) == sorted(map(repr, latest.select("email", "created_at").collect()))
+
+
+def test_replacing_a_partitioned_table_returns_only_new_rows(spark, scratch):
+    from patronage.sinks import tables
+
+    old = spark.createDataFrame([(1, "a"), (2, "b/c=d")], "n int, part string")
+    tables.create_table(spark, "partitioned_rows", old.schema, scratch, ("part",))
+    old.write.insertInto("partitioned_rows")
+    spark.sql("MSCK REPAIR TABLE partitioned_rows")
+    tables.replace_table(spark.createDataFrame([(3, "a"), (4, "e")], old.schema), "partitioned_rows")
+    assert sorted(map(tuple, spark.table("partitioned_rows").collect())) == [(3, "a"), (4, "e")]
+    spark.sql("DROP TABLE partitioned_rows")

@@ -159,6 +159,23 @@ def test_fuzzy_matching_links_spellings_of_one_person(spark):
     assert len({r["person_id"] for r in out}) == 1
 
 
+def test_matching_keeps_all_letters_and_has_no_limit_on_names(spark):
+    # Made-up profiles for the test: one wrong letter, another script, and an email that several people use.
+    rows = [
+        ("Karin", "Holm", None, "Elm St 2", "k@example.com"),
+        ("Karen", "Holm", None, "elm st. 2", "k2@example.com"),
+        ("Анна", "Орлова", None, "ул. Мира 12", "anna@example.com"),
+        ("Анна", "Орлова", None, "ул. Мира, 12", None),
+        ("Анна", "Орлова", None, "ул. Садовая 12", "other@example.com"),
+        *[(name, "Shared", str(i) * 8, None, "desk@example.com") for i, name in enumerate(["Ada", "Bert", "Cleo", "Dora"])],
+    ]
+    df = spark.createDataFrame(rows, "first_name string, last_name string, phone_number string, address string, email string")
+    found = {}
+    for r in linkage.match_people(df).collect():
+        found.setdefault(r["person_id"], set()).add(r["email"])
+    assert sorted(found.values(), key=str) == sorted([{"k@example.com", "k2@example.com"}, {"anna@example.com", None}], key=str)
+
+
 def test_synthetic_table_is_reproducible_and_follows_source_rules(spark):
     from patronage.operators.synthetic import synthesize_customers
 
