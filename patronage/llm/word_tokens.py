@@ -25,19 +25,28 @@ _CLOSING = ".,;:!?"
 class WordEncoder:
     """Encodes texts to the ids that the tokenizers library gives for them, without special tokens."""
 
-    def __init__(self, definition: str, max_words: int = 250_000):
+    def __init__(self, definition: str, max_words: int = 500_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.max_words = max_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.index = {"": 0}
         self.starts = np.zeros(2, dtype=np.int64)  # word i has the ids from starts[i] to starts[i + 1]
         self.ids = np.zeros(0, dtype=np.uint32)
+        self.uses = np.zeros(1, dtype=np.int64)  # batches that held word i
+
+    def _forget(self) -> None:
+        """Drop the words that the fewest batches held, until half the room is free."""
+        least = 2
+        while (self.uses[1:] >= least).sum() > self.max_words // 2:
+            least += 1
+        kept = np.flatnonzero(np.append(True, self.uses[1:] >= least))
+        words = list(self.index)  # in the order of their numbers
+        self.index = {words[i]: n for n, i in enumerate(kept.tolist())}
+        self.ids, self.starts = self._ids_of(kept)
+        self.uses = self.uses[kept] // 2
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -48,6 +57,7 @@ class WordEncoder:
         self.index.update(zip(words, range(first, first + len(words))))
         self.starts = np.append(self.starts, self.starts[-1] + ends)
         self.ids = np.append(self.ids, ids)
+        self.uses = np.append(self.uses, np.zeros(len(words), dtype=np.int64))
 
     def _add(self, words: list[str], ids: list[list[int]]) -> None:
         ends = np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
@@ -103,6 +113,7 @@ class WordEncoder:
         if (new := np.flatnonzero(known < 0)).size:
             self._learn([words[i] for i in new])
             known[new] = [self.index[words[i]] for i in new]
+        self.uses[known] += 1
         ids, ends = self._ids_of(known[coded.indices.to_numpy()])
         text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy())]
         return np.insert(ids, text_ends, END_OF_DOCUMENT), np.diff(text_ends, prepend=0) + 1
