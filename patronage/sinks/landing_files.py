@@ -37,7 +37,8 @@ def write_quoted_csv(df: DataFrame, root: str, partition_col: str = "ds") -> Non
         partition_col,
     )
     (
-        out.write.mode("overwrite")
+        # Each date to few tasks, or every task would write a file for every date; large dates are split.
+        out.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .options(**CSV_WRITE_OPTIONS)
@@ -68,7 +69,8 @@ def write_json_batches(df: DataFrame, root: str, partition_col: str = "ds") -> N
     """
     out = df.select(*RECORD_COLUMNS, partition_col)
     (
-        out.write.mode("overwrite")
+        # Each date to few tasks, or every task would write a file for every date; large dates are split.
+        out.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("timestampFormat", ISO_FORMAT)
