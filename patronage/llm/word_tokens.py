@@ -25,7 +25,7 @@ _CLOSING = ".,;:!?"
 class WordEncoder:
     """Encodes texts to the ids that the tokenizers library gives for them, without special tokens."""
 
-    def __init__(self, definition: str, max_words: int = 500_000):
+    def __init__(self, definition: str, max_words: int = 200_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
@@ -68,7 +68,8 @@ class WordEncoder:
         if not words:
             return
         joined = [" ".join(words[i : i + 2000]) for i in range(0, len(words), 2000)]
-        ids = np.concatenate([np.asarray(x, dtype=np.uint32) for x in self._library(joined)])
+        # One at a time, since the library's results take far more memory than the ids.
+        ids = np.concatenate([np.asarray(self._library([x])[0], dtype=np.uint32) for x in joined])
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(words):  # some word is more than one unit
             self._add(words, self._library(words))
