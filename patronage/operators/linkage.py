@@ -150,7 +150,8 @@ def match_people(df: DataFrame) -> DataFrame:
     )
     # Most keys belong to one profile and link nothing.
     shared = edges.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
-    comps = connected_components(edges.join(shared.select("key"), "key"))
+    # Similar profiles share many keys, but one link to the first profile of each is enough.
+    comps = connected_components(edges.join(shared, "key").select("node", F.col("_low").alias("key")))
     grouped = profiles.join(comps, profiles["profile_id"] == comps["node"], "left").select(
         *cols, "rows", F.coalesce(F.col("component"), F.col("profile_id")).alias("person_id")
     )
