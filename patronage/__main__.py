@@ -1,8 +1,14 @@
-"""Command line: run one plan over a folder of tables and show or store its result.
+"""Command line: run a report over a folder of tables, or a job over catalog tables.
 
     python -m patronage list
     python -m patronage run top_professions_after_dedup /data/tables --show 10
     python -m patronage run daily_record_counts /data/tables --out /data/reports/daily
+    python -m patronage load /data/landing customers --dates 2025-03-27 2025-03-28 --home /data/customers
+    python -m patronage deduplicate customers
+    python -m patronage publish customers 2025-03-31 --home /data/snapshots
+    python -m patronage expire 2026-03-31 landing_objects landing_lines --days 365
+
+Jobs need a session whose catalog lasts, such as one with a metastore.
 """
 
 from __future__ import annotations
@@ -14,11 +20,14 @@ import sys
 from patronage.plans import (
     customer_models,
     customer_reports,
+    jobs,
     landing_checks,
     landing_writes,
     snapshot_history,
     stream_reports,
 )
+from patronage.session import build_session
+from patronage.sources import landing
 
 PLAN_MODULES = [customer_reports, customer_models, landing_checks, landing_writes, snapshot_history, stream_reports]
 
@@ -36,6 +45,20 @@ def available_plans() -> dict:
     return plans
 
 
+def run_job(args: argparse.Namespace) -> None:
+    """Run one job over catalog tables and print what it did."""
+    spark = build_session(args.master)
+    if args.command == "load":
+        objects, lines = landing.scan_landing_zone(spark, args.landing, dates=args.dates)
+        print(jobs.load_and_validate(spark, objects, lines, args.dates, args.table, args.home))
+    elif args.command == "deduplicate":
+        jobs.remove_duplicates(spark, args.table)
+    elif args.command == "publish":
+        jobs.publish_snapshot(spark, args.table, args.date, args.home, jdbc_url=args.jdbc_url)
+    else:
+        print("dropped:", *jobs.expire_landing_partitions(spark, args.tables, args.date, args.days))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m patronage", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -45,8 +68,28 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("root", help="folder holding the tables as <name>.parquet")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from the environment")
+    load = sub.add_parser("load", help="append landed CSV batches to a table and deduplicate it if an email repeats")
+    load.add_argument("landing", help="folder holding one folder of batch files per date")
+    load.add_argument("table")
+    load.add_argument("--dates", nargs="+", required=True)
+    load.add_argument("--home", help="folder for the table if it does not exist")
+    deduplicate = sub.add_parser("deduplicate", help="keep the newest row per email")
+    deduplicate.add_argument("table")
+    publish = sub.add_parser("publish", help="store the day's summary and top professions")
+    publish.add_argument("table")
+    publish.add_argument("date")
+    publish.add_argument("--home", required=True, help="folder for the snapshot tables if they do not exist")
+    publish.add_argument("--jdbc-url", help="also publish to this relational database")
+    expire = sub.add_parser("expire", help="drop old landing dates from tables partitioned by ds")
+    expire.add_argument("date")
+    expire.add_argument("tables", nargs="+")
+    expire.add_argument("--days", type=int, default=365)
+    for command in (run, load, deduplicate, publish, expire):
+        command.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from the environment")
     args = parser.parse_args(argv)
+    if args.command not in ("list", "run"):
+        run_job(args)
+        return 0
 
     plans = available_plans()
     if args.command == "list":
@@ -57,8 +100,6 @@ def main(argv: list[str] | None = None) -> int:
     if args.plan not in plans:
         print(f"unknown plan {args.plan!r}; see `python -m patronage list`", file=sys.stderr)
         return 2
-    from patronage.session import build_session
-
     spark = build_session(args.master)
     result = plans[args.plan](spark, args.root)
     if args.out:

@@ -1,14 +1,11 @@
 """Column-level functions: built-in Spark expressions only, so they stay in whole-stage codegen."""
 
 from patronage.functions.columns import (
-    batch_name,
     day_part,
     flatten_lines,
     iso_timestamp,
     normalize_email,
     profession_fits_band,
-    seeded_choice,
-    seeded_int,
     seeded_uniform,
     utc_date,
     utc_hour,
@@ -21,7 +18,6 @@ from patronage.functions.parsing import (
 )
 
 __all__ = [
-    "batch_name",
     "csv_fields",
     "day_part",
     "flatten_lines",
@@ -30,8 +26,6 @@ __all__ = [
     "parse_age",
     "parse_iso_timestamp",
     "profession_fits_band",
-    "seeded_choice",
-    "seeded_int",
     "seeded_uniform",
     "unquote_field",
     "utc_date",

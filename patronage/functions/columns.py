@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,11 +59,6 @@ def iso_timestamp(ts: ColumnOrName) -> Column:
     return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def batch_name(ts: ColumnOrName) -> Column:
-    """Batch file label ``data_<yyyyMMddHHmmss>.csv`` for a creation time."""
-    return F.concat(F.lit("data_"), F.date_format(_col(ts), "yyyyMMddHHmmss"), F.lit(".csv"))
-
-
 def normalize_email(c: ColumnOrName) -> Column:
     """Email with white space removed at both ends, then lower-cased (Unicode aware)."""
     stripped = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
@@ -80,15 +73,3 @@ def seeded_uniform(seed: int, salt: str, *ids: ColumnOrName) -> Column:
     """
     h = F.xxhash64(F.lit(seed), F.lit(salt), *[_col(i) for i in ids])
     return F.pmod(h, F.lit(_UNIFORM_BITS)).cast("double") / F.lit(float(_UNIFORM_BITS))
-
-
-def seeded_int(lo: int, hi: int, seed: int, salt: str, *ids: ColumnOrName) -> Column:
-    """A uniform integer from ``lo`` to ``hi``, both included, reproducible per row."""
-    span = hi - lo + 1
-    return (F.lit(lo) + F.floor(seeded_uniform(seed, salt, *ids) * F.lit(span))).cast("long")
-
-
-def seeded_choice(values: Sequence[str], seed: int, salt: str, *ids: ColumnOrName) -> Column:
-    """A uniform pick from ``values``, reproducible per row."""
-    idx = seeded_int(1, len(values), seed, salt, *ids).cast("int")
-    return F.element_at(F.array(*[F.lit(v) for v in values]), idx)

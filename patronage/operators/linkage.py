@@ -68,7 +68,9 @@ def link_emails_by_phone(df: DataFrame) -> DataFrame:
     edges = df.where(F.col("email").isNotNull() & F.col("phone_number").isNotNull()).select(
         F.col("email").alias("node"), F.col("phone_number").alias("key")
     )
-    comps = connected_components(edges)
+    # Most phones belong to one email and link nothing.
+    shared = edges.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
+    comps = connected_components(edges.join(shared, "key"))
     clustered = emails.join(comps, emails["email"] == comps["node"], "left").select(
         "email", F.coalesce(F.col("component"), F.col("email")).alias("cluster")
     )

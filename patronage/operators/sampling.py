@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import seeded_uniform
+from patronage.session import scratch_path
 
 # Cells the record source may leave empty: all but gender and the creation time.
 NULLABLE_RECORD_COLUMNS = [
@@ -53,11 +54,13 @@ def stratified_sample(
     """Keep each row with probability ``min(1, per_stratum / stratum size)``.
 
     Strata with at most ``per_stratum`` rows are kept whole; NULL is one
-    stratum. Stratum sizes come from a partial-aggregated count joined back on
-    the stratum (adaptive execution broadcasts it when it is small), so a
-    large stratum is never gathered into one task.
+    stratum. Stratum sizes are counted first and stored, so that Spark knows
+    how small they are and joins them back without moving the rows.
     """
-    sizes = df.groupBy(F.col(stratum).alias("_stratum")).agg(F.count(F.lit(1)).alias("_size"))
+    counts = df.groupBy(F.col(stratum).alias("_stratum")).agg(F.count(F.lit(1)).alias("_size"))
+    path = scratch_path(df.sparkSession, "stratum-sizes")
+    counts.write.parquet(path)
+    sizes = df.sparkSession.read.schema(counts.schema).parquet(path)
     joined = df.join(sizes, df[stratum].eqNullSafe(sizes["_stratum"]))
     rate = F.least(F.lit(1.0), F.lit(float(per_stratum)) / F.col("_size"))
     kept = joined.where(seeded_uniform(seed, "sample", *id_cols) < rate)

@@ -30,8 +30,7 @@ class LoadReport:
 
 def batch_records(objects: DataFrame, lines: DataFrame, dates: Sequence[str], strict: bool = True) -> DataFrame:
     """Records of the CSV batches of ``dates``; ``strict`` fails on any malformed line."""
-    wanted = objects.join(landing.list_landing_files(objects, dates).select("path"), "path", "left_semi")
-    parsed = batches.parse_record_lines(batches.batch_record_lines(wanted, lines))
+    parsed = batches.parse_record_lines(batches.batch_record_lines(landing.landed_on(objects, dates), lines))
     return batches.strict_records(parsed) if strict else batches.good_records(parsed)
 
 
@@ -45,6 +44,35 @@ def append_batches(
     tables.append_table(batch_records(objects, lines, dates), table, home)
 
 
+def load_setting_aside(
+    objects: DataFrame, lines: DataFrame, table: str, quarantine_table: str, home: str, load: str
+) -> None:
+    """Load every CSV batch: good records to ``table``, malformed lines with reasons to ``quarantine_table``.
+
+    A bad line never fails the load. Both tables are created under ``home`` if
+    absent. Running the load named ``load`` again replaces its own rows.
+    """
+    store_parsed(batches.parse_record_lines(batches.batch_record_lines(objects, lines)), table, quarantine_table, home, load)
+
+
+def store_parsed(parsed: DataFrame, table: str, quarantine_table: str, home: str, load: str) -> None:
+    """Write the good records and the malformed lines of one load to their tables, from one parse."""
+    create_parsed_tables(parsed, table, quarantine_table, home)
+    parsed = parsed.persist()
+    try:
+        tables.replace_load(batches.good_records(parsed), table, load)
+        tables.replace_load(batches.bad_lines(parsed), quarantine_table, load)
+    finally:
+        parsed.unpersist()
+
+
+def create_parsed_tables(parsed: DataFrame, table: str, quarantine_table: str, home: str) -> None:
+    """Create the tables that ``store_parsed`` fills, if absent."""
+    spark = parsed.sparkSession
+    tables.create_load_table(spark, table, batches.good_records(parsed).schema, f"{home}/records")
+    tables.create_load_table(spark, quarantine_table, batches.bad_lines(parsed).schema, f"{home}/quarantine")
+
+
 def remove_duplicates(spark: SparkSession, table: str, keys: Sequence[str] = ("email",)) -> None:
     """Rewrite ``table`` to its newest whole row per key (NULL keys collapse to one row)."""
     tables.replace_table(dedupe.dedupe_latest(spark.table(table), keys), table)
@@ -150,7 +178,7 @@ def merge_into_latest(
     """
     keys = list(keys)
     target = spark.table(table)
-    source = source.select(*target.columns)
+    source = tables.in_columns_of(source, table)
     source_keys = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys]).distinct()
     cond = F.lit(True)
     for k in keys:

@@ -56,10 +56,8 @@ def compact_landing_day(spark: SparkSession, root: str, ds: str = DEFAULT_COMPAC
     day = objects.where(F.col("ds") == F.lit(ds).cast("date"))
     parsed = batches.parse_record_lines(batches.batch_record_lines(day, lines))
     home = scratch_path(spark, "compact")
-    landing_files.write_compacted_day(batches.good_records(parsed), f"{home}/records")
-    batches.bad_lines(parsed).withColumn("ds", F.lit(ds).cast("date")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("ds").parquet(f"{home}/quarantine")
+    landing_files.write_compacted_day(batches.good_records(parsed), f"{home}/records", ds)
+    landing_files.write_compacted_day(batches.bad_lines(parsed), f"{home}/quarantine", ds)
     return read_parquet_or_empty(spark, f"{home}/records", TABLE_SCHEMA).select(*TABLE_COLUMNS)
 
 

@@ -48,7 +48,7 @@ GROUP BY job ORDER BY profession_count DESC, profession LIMIT 10
 
 def stream_duplicate_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Number of repeated email values seen so far while the table streams in."""
-    return _run(spark, root, monitors.duplicate_monitor, "duplicate-monitor")
+    return _run(spark, root, monitors.rows_by_email, "duplicate-monitor", monitors.repeated_emails)
 
 
 STREAM_DUPLICATE_MONITOR_SQL = """

@@ -53,14 +53,6 @@ OBJECT_SCHEMA = T.StructType(
     ]
 )
 
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("snapshot_date", T.DateType()),
@@ -77,15 +69,6 @@ TOP_PROFESSIONS_SCHEMA = T.StructType(
     ]
 )
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
 # Header names written by the record generator, in file order.
 GENERATOR_HEADER = [
     "first_name",
@@ -100,9 +83,6 @@ GENERATOR_HEADER = [
     "created_at",
 ]
 
-# JSON batches use the generator's key names; these two differ from the table's.
-JSON_KEY_RENAMES = {"phone": "phone_number", "profession": "job"}
-
 # Professions the record source draws, by hour band of the creation time:
 # 8 to 12 inclusive is the morning band, 18 to 20 inclusive the evening band,
 # every other hour the "other" band.

@@ -24,19 +24,6 @@ SESSION_SETTINGS = {
 }
 
 
-# Starting points for very large inputs (tens of terabytes on hundreds of executors),
-# applied by the cluster's submit configuration rather than by each job: many
-# shuffle partitions that adaptive execution merges down to the advisory size,
-# scan splits that fit comfortably in task memory, and skew splitting.
-LARGE_SCALE_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8000",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
-}
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
     for key, value in SESSION_SETTINGS.items():

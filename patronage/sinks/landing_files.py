@@ -92,16 +92,11 @@ def read_json_batches_files(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(*RECORD_COLUMNS, "ds")
 
 
-def write_compacted_day(records: DataFrame, root: str, partition_col: str = "ds") -> None:
-    """Rewrite one landing day's records as a few Parquet files; reruns replace that day only.
+def write_compacted_day(records: DataFrame, root: str, ds: str) -> None:
+    """Rewrite the records of landing date ``ds`` as a few Parquet files; reruns replace that day only.
 
+    A day without records ends without rows, whatever an earlier run wrote.
     The ``rebalance`` hint lets adaptive execution merge the many tiny batch
     files into partitions of the advisory size before writing.
     """
-    (
-        records.hint("rebalance")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(root)
-    )
+    records.drop("ds").hint("rebalance").write.mode("overwrite").parquet(f"{root}/ds={ds}")

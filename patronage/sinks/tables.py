@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 from patronage.schema import SUMMARY_SCHEMA, TOP_PROFESSIONS_SCHEMA
 
+#: Partition column naming the load (a micro-batch, or one run of a batch job) that brought a row.
+LOAD_COLUMN = "load_id"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -61,6 +64,29 @@ def create_table(
     )
 
 
+def create_load_table(spark: SparkSession, table: str, schema: T.StructType, home: str) -> None:
+    """Create a table whose rows remember the load that brought them, if it does not exist."""
+    fields = [*schema.fields, T.StructField(LOAD_COLUMN, T.StringType())]
+    create_table(spark, table, T.StructType(fields), home, (LOAD_COLUMN,))
+
+
+def replace_load(df: DataFrame, table: str, load: str) -> None:
+    """Store ``df`` as the rows of one load; rows of an earlier try of the same load go, all others stay."""
+    spark = df.sparkSession
+    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != LOAD_COLUMN)
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD_COLUMN} = {_quote(load)}) SELECT {cols} FROM {{rows}}", rows=df
+    )
+
+
+def in_columns_of(df: DataFrame, table: str) -> DataFrame:
+    """``df`` in the column order of ``table``; rows that no load brought have no load."""
+    cols = df.sparkSession.table(table).columns
+    if LOAD_COLUMN in cols and LOAD_COLUMN not in df.columns:
+        df = df.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+    return df.select(*cols)
+
+
 def append_table(df: DataFrame, table: str, home: str | None = None) -> None:
     """Append rows by column name, creating the table under ``home`` when absent.
 
@@ -73,8 +99,7 @@ def append_table(df: DataFrame, table: str, home: str | None = None) -> None:
         if home is None:
             raise ValueError(f"table {table} does not exist and no home folder was given")
         create_table(spark, table, df.schema, home)
-    target_cols = spark.table(table).columns
-    df.select(*target_cols).write.insertInto(table)
+    in_columns_of(df, table).write.insertInto(table)
 
 
 def replace_table(df: DataFrame, table: str) -> str:

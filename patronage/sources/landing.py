@@ -37,15 +37,18 @@ def _date_list(dates: Iterable) -> list[Column]:
     return [F.lit(str(d)).cast("date") for d in dates]
 
 
+def landed_on(objects: DataFrame, dates: Iterable) -> DataFrame:
+    """The objects in the landing folders of ``dates``."""
+    return objects.where(F.col("ds").isin(*_date_list(dates)))
+
+
 def list_landing_files(objects: DataFrame, dates: Iterable) -> DataFrame:
     """CSV batch files in the landing folders of ``dates``: path, ds and size.
 
     Zero-byte and header-only files are listed; a date without files adds
     nothing. An empty result means the load has nothing to do.
     """
-    return objects.where(F.col("ds").isin(*_date_list(dates)) & is_csv_batch()).select(
-        "path", "ds", "size_bytes"
-    )
+    return landed_on(objects, dates).where(is_csv_batch()).select("path", "ds", "size_bytes")
 
 
 def landing_day_summary(objects: DataFrame) -> DataFrame:

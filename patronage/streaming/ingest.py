@@ -1,17 +1,19 @@
 """Exactly-once ingestion of landing files, and a table kept at the newest row per email.
 
-Ingestion uses the file sink, whose commit log makes each micro-batch's
-output visible exactly once, and the file source, whose checkpoint records
-every object taken; together a file is loaded once however often the job
-stops and restarts. Malformed lines go to a quarantine table and never stop
-the stream.
+The file source's checkpoint records every object taken, and a micro-batch that
+runs again replaces the rows it wrote before; together a file is loaded once
+however often the job stops and restarts. Malformed lines go to a quarantine
+table and never stop the stream.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.plans.jobs import merge_into_latest
+from patronage.plans import jobs
+from patronage.sinks import tables
 from patronage.sources import batches
 from patronage.streaming.runner import run
 from patronage.streaming.sources import landing_line_stream, landing_object_stream
@@ -33,75 +35,69 @@ def json_record_stream(spark: SparkSession, landing_root: str, max_files_per_tri
     return batches.parse_json_lines(lines.where(lines["line"] != ""))
 
 
+def load_name(checkpoint: str, batch_id: int) -> str:
+    """Name of a micro-batch's rows: the same whenever the batch runs again, and no other stream's."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+
+
+def store_stream(
+    parsed: DataFrame, table: str, quarantine_table: str, home: str, checkpoint: str, every: str | None = None
+):
+    """Append a stream of parsed lines to catalog tables: records to one, malformed lines to the other.
+
+    Each micro-batch is parsed once and written as a load of its own, named by
+    the checkpoint folder and the batch number. A micro-batch that runs again
+    after a crash, even one between the two writes, replaces its own rows, so
+    every line is stored once.
+    """
+    jobs.create_parsed_tables(parsed, table, quarantine_table, home)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        jobs.store_parsed(batch, table, quarantine_table, home, load_name(checkpoint, batch_id))
+
+    query = run(parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), every)
+    for name in (table, quarantine_table):
+        parsed.sparkSession.catalog.refreshTable(name)
+    return query
+
+
 def ingest_new_files(
     spark: SparkSession,
     landing_root: str,
-    table_path: str,
-    quarantine_path: str,
+    table: str,
+    quarantine_table: str,
+    home: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
-) -> list:
-    """Append the records of every newly landed CSV batch to ``table_path``; bad lines to ``quarantine_path``.
+):
+    """Append the records of every newly landed CSV batch to ``table``, exactly once; bad lines to ``quarantine_table``.
 
     By default runs until all landed files are taken; call it again (same
     checkpoint) to take files landed since. With ``every`` (e.g. ``"1 minute"``)
-    both queries keep running and are returned. The two outputs are separate
-    queries with their own checkpoints, each exactly once through Spark's file
-    sink; the price is that new files are read and parsed once per output,
-    which is small next to keeping a hand-made commit protocol.
+    the query keeps running and is returned. Tables that don't exist are created under ``home``.
     """
     parsed = csv_record_stream(spark, landing_root, max_files_per_trigger)
-    records = run(
-        batches.good_records(parsed)
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", f"{checkpoint}/records"),
-        every,
-    )
-    rejects = run(
-        batches.bad_lines(parsed)
-        .writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint}/quarantine"),
-        every,
-    )
-    return [records, rejects]
+    return store_stream(parsed, table, quarantine_table, home, checkpoint, every)
 
 
 def ingest_json_files(
     spark: SparkSession,
     landing_root: str,
-    table_path: str,
+    table: str,
+    quarantine_table: str,
+    home: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
-    quarantine_path: str | None = None,
 ):
-    """Append the records of every newly landed JSON Lines batch to ``table_path``, exactly once.
+    """Like :func:`ingest_new_files` for JSON Lines batches.
 
     Lines that are not records (not JSON, or an age or time that cannot be
-    typed) stay out of the table; with ``quarantine_path`` a second query
-    (its own checkpoint) writes them there with the reason.
+    typed) go to ``quarantine_table`` with the reason.
     """
     parsed = json_record_stream(spark, landing_root, max_files_per_trigger)
-    records = run(
-        batches.good_records(parsed)
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint),
-        every,
-    )
-    if quarantine_path is None:
-        return records
-    rejects = run(
-        batches.bad_lines(parsed)
-        .writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint}-quarantine"),
-        every,
-    )
-    return [records, rejects]
+    return store_stream(parsed, table, quarantine_table, home, checkpoint, every)
 
 
 def maintain_latest_records(
@@ -123,7 +119,7 @@ def maintain_latest_records(
     spark = records.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_latest(batch.sparkSession, table, batch, keys)
+        jobs.merge_into_latest(batch.sparkSession, table, batch, keys)
         spark.catalog.refreshTable(table)
 
     return run(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), every)
@@ -133,10 +129,28 @@ def maintain_latest(
     spark: SparkSession,
     landing_root: str,
     table: str,
+    quarantine_table: str,
+    home: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
 ):
-    """Keep catalog table ``table`` at the newest row per email while CSV batches land (good lines only)."""
+    """Keep catalog table ``table`` at the newest row per email while CSV batches land.
+
+    Malformed lines go to ``quarantine_table``, created under ``home`` if absent.
+    """
     parsed = csv_record_stream(spark, landing_root, max_files_per_trigger)
-    return maintain_latest_records(batches.good_records(parsed), table, checkpoint, ("email",), every)
+    tables.create_load_table(spark, quarantine_table, batches.bad_lines(parsed).schema, home)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            tables.replace_load(batches.bad_lines(batch), quarantine_table, load_name(checkpoint, batch_id))
+            jobs.merge_into_latest(batch.sparkSession, table, batches.good_records(batch))
+        finally:
+            batch.unpersist()
+
+    query = run(parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), every)
+    for name in (table, quarantine_table):
+        spark.catalog.refreshTable(name)
+    return query

@@ -8,10 +8,8 @@ hour, per date, per job, or per email for the duplicate monitor).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from patronage.functions import utc_date
 from patronage.sinks import tables
@@ -75,36 +73,14 @@ def daily_distinct_emails(records: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_monitor(records: DataFrame) -> DataFrame:
-    """Number of email values (NULL as one) seen in more than one row so far; it never decreases.
+def rows_by_email(records: DataFrame) -> DataFrame:
+    """Rows per email value (NULL as one) over all rows seen so far."""
+    return records.groupBy("email").agg(F.count(F.lit(1)).alias("rows"))
 
-    Each email's running row count is kept as per-key state; an email is
-    reported once when its count reaches two, and a running count of those
-    reports is the duplicate count. The per-email callback is defined here so
-    it travels to the Python workers by value.
-    """
 
-    def became_repeated(key, batches, state):
-        before = state.get[0] if state.exists else 0
-        seen = before
-        for pdf in batches:
-            seen += len(pdf)
-        state.update((seen,))
-        if before < 2 <= seen:
-            yield pd.DataFrame({"email": [key[0]], "repeated": [1]})
-
-    repeated = (
-        records.select("email")
-        .groupBy("email")
-        .applyInPandasWithState(
-            became_repeated,
-            "email string, repeated int",
-            "rows long",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return repeated.agg(F.count(F.lit(1)).alias("duplicate_count"))
+def repeated_emails(counts: DataFrame) -> DataFrame:
+    """Number of email values seen in more than one row, from a (complete) count table; it never decreases."""
+    return counts.where(F.col("rows") > 1).agg(F.count(F.lit(1)).alias("duplicate_count"))
 
 
 def publish_complete(

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import dedupe, quality, reports
 from patronage.schema import RECORD_COLUMNS, TABLE_SCHEMA
-from patronage.sinks import landing_files
+from patronage.plans import jobs
+from patronage.sinks import landing_files, tables
 from patronage.sources import landing
 from patronage.streaming import ingest, monitors
 
@@ -56,6 +59,12 @@ def _write_landing(root, files):
             fh.write(text)
 
 
+def _database(spark, scratch):
+    name = f"d_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch}/db'")
+    return name
+
+
 def _local(path):
     return path[5:] if path.startswith("file:") else path
 
@@ -86,36 +95,66 @@ def test_ingest_takes_each_file_once_across_restarts(spark, scratch):
     root = _local(scratch) + "/landing"
     bad = ",".join(['"a"'] * 9)
     _write_landing(root, {"2025-03-25/data_20250325100000.csv": f"{GEN_HEADER}\n{LINE_A}\n{bad}\n"})
-    table, quarantine, ck = f"{scratch}/customers", f"{scratch}/quarantine", f"{scratch}/ck"
-    ingest.ingest_new_files(spark, root, table, quarantine, ck)
-    ingest.ingest_new_files(spark, root, table, quarantine, ck)  # nothing new: no repeats
+    db, ck = _database(spark, scratch), f"{scratch}/ck"
+    table, quarantine = f"{db}.customers", f"{db}.quarantine"
+    ingest.ingest_new_files(spark, root, table, quarantine, scratch, ck)
+    ingest.ingest_new_files(spark, root, table, quarantine, scratch, ck)  # nothing new: no repeats
     _write_landing(root, {
         "2025-03-26/data_20250326100000.csv": f"{GEN_HEADER}\n{LINE_B}\n\n",
         "2025-03-27/data_20250325100000.csv": f"{GEN_HEADER}\n{LINE_A}\n",  # same name, another folder
         "2025-03-26/notes_1.txt": "not a batch\n",
     })
-    ingest.ingest_new_files(spark, root, table, quarantine, ck, max_files_per_trigger=1)
-    got = sorted((r["first_name"], r["ds"].isoformat()) for r in spark.read.parquet(table).collect())
+    ingest.ingest_new_files(spark, root, table, quarantine, scratch, ck, max_files_per_trigger=1)
+    got = sorted((r["first_name"], r["ds"].isoformat()) for r in spark.table(table).collect())
     assert got == [("A", "2025-03-25"), ("A", "2025-03-27"), ("B", "2025-03-26")]
-    assert [r["reason"] for r in spark.read.parquet(quarantine).collect()] == ["field_count"]
+    assert [r["reason"] for r in spark.table(quarantine).collect()] == ["field_count"]
+    jobs.remove_duplicates(spark, table)
+    assert [r["first_name"] for r in spark.table(table).collect()] == ["B"]
 
 
-def test_maintain_latest_equals_batch_dedupe(spark, scratch):
-    import uuid
+def test_ingest_stopped_between_its_writes_stores_each_record_once(spark, scratch, monkeypatch):
+    root = _local(scratch) + "/landing"
+    bad = ",".join(['"a"'] * 9)
+    _write_landing(root, {"2025-03-25/data_20250325100000.csv": f"{GEN_HEADER}\n{LINE_A}\n{bad}\n"})
+    db, ck = _database(spark, scratch), f"{scratch}/ck"
+    table, quarantine = f"{db}.customers", f"{db}.quarantine"
+    write = tables.replace_load
+
+    def stop_before_quarantine(df, name, load):
+        if name == quarantine:
+            raise RuntimeError("stopped")
+        write(df, name, load)
+
+    monkeypatch.setattr(tables, "replace_load", stop_before_quarantine)
+    with pytest.raises(Exception, match="stopped"):
+        ingest.ingest_new_files(spark, root, table, quarantine, scratch, ck)
+    monkeypatch.undo()
+    assert spark.table(table).count() == 1 and spark.table(quarantine).count() == 0
+    ingest.ingest_new_files(spark, root, table, quarantine, scratch, ck)
+    assert spark.table(table).count() == 1 and spark.table(quarantine).count() == 1
+
+
+def test_compacted_day_without_records_ends_empty(spark, scratch):
+    df = spark.createDataFrame(ODD, TABLE_SCHEMA)
+    landing_files.write_compacted_day(df, f"{scratch}/days", "2025-03-25")
+    landing_files.write_compacted_day(df, f"{scratch}/days", "2025-03-26")
+    landing_files.write_compacted_day(df.limit(0), f"{scratch}/days", "2025-03-25")
+    days = spark.read.schema(TABLE_SCHEMA).parquet(f"{scratch}/days")
+    assert {(r["ds"].isoformat(), r["count"]) for r in days.groupBy("ds").count().collect()} == {("2025-03-26", 3)}
+
 
+def test_maintain_latest_equals_batch_dedupe(spark, scratch):
     root = _local(scratch) + "/landing"
     db = f"s_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
     table = f"{db}.latest"
     start = spark.createDataFrame([("Old", "Lee", 1, "F", "x", "a@example.com", "1", "Chef", "m", dt.datetime(2025, 3, 25, 10, 30), dt.date(2025, 3, 25), "s")], TABLE_SCHEMA)
-    from patronage.sinks import tables
-
     tables.append_table(start, table, f"{scratch}/latest")
     ck = f"{scratch}/ck"
     _write_landing(root, {"2025-03-25/data_20250325100000.csv": f"{GEN_HEADER}\n{LINE_A}\n{LINE_C}\n"})
-    ingest.maintain_latest(spark, root, table, ck)
+    ingest.maintain_latest(spark, root, table, f"{db}.quarantine", f"{scratch}/quarantine", ck)
     _write_landing(root, {"2025-03-26/data_20250326100000.csv": f"{GEN_HEADER}\n{LINE_B}\n"})
-    ingest.maintain_latest(spark, root, table, ck)
+    ingest.maintain_latest(spark, root, table, f"{db}.quarantine", f"{scratch}/quarantine", ck)
     spark.catalog.refreshTable(table)
     got = sorted((r["email"], r["first_name"]) for r in spark.table(table).collect())
     assert got == [("a@example.com", "B"), ("c@example.com", "C")]  # the late, older A never wins
@@ -126,13 +165,11 @@ def test_monitors_equal_batch_results_across_restarts(spark, data_dir, scratch):
     src = f"{scratch}/src"
     source.repartition(6).write.parquet(src)
     records = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", 2).parquet(src)
-    import uuid
-
     db = f"m_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
     for build, name in [
         (monitors.running_summary, "summary"),
-        (monitors.duplicate_monitor, "dups"),
+        (monitors.rows_by_email, "dups"),
         (monitors.hourly_counts, "hourly"),
         (monitors.daily_distinct_emails, "daily"),
     ]:
@@ -143,7 +180,7 @@ def test_monitors_equal_batch_results_across_restarts(spark, data_dir, scratch):
     s = spark.table(f"{db}.summary").first()
     b = reports.customer_summary(source).first()
     assert s["total_customers"] == b["total_customers"] and abs(s["avg_age"] - b["avg_age"]) < 1e-9
-    assert spark.table(f"{db}.dups").first()["duplicate_count"] == quality.duplicate_gate(source).first()["duplicate_count"]
+    assert monitors.repeated_emails(spark.table(f"{db}.dups")).first()["duplicate_count"] == quality.duplicate_gate(source).first()["duplicate_count"]
     hourly = spark.table(f"{db}.hourly")
     assert hourly.agg(F.sum("rows")).first()[0] == source.where("created_at is not null").count()
     daily = {r["created_date"]: r["emails"] for r in spark.table(f"{db}.daily").collect()}
@@ -160,15 +197,16 @@ def test_json_ingest_once_and_continuous_trigger(spark, scratch):
     root = _local(scratch) + "/landing"
     line = '{"first_name": "J", "age": 5, "phone": "01", "profession": "Chef", "created_at": "2025-03-25T10:00:00"}'
     _write_landing(root, {"2025-03-25/data_1.json": line + "\n\n", "2025-03-25/data_1.csv": f"{GEN_HEADER}\n"})
-    out, ck = f"{scratch}/json_customers", f"{scratch}/json_ck"
-    ingest.ingest_json_files(spark, root, out, ck)
+    db, ck = _database(spark, scratch), f"{scratch}/json_ck"
+    out = f"{db}.customers"
+    ingest.ingest_json_files(spark, root, out, f"{db}.quarantine", scratch, ck)
     _write_landing(root, {"2025-03-26/data_1.json": line + "\n"})
-    query = ingest.ingest_json_files(spark, root, out, ck, every="1 second")
+    query = ingest.ingest_json_files(spark, root, out, f"{db}.quarantine", scratch, ck, every="1 second")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    got = sorted((r["first_name"], r["job"], r["phone_number"], r["ds"].isoformat()) for r in spark.read.parquet(out).collect())
+    got = sorted((r["first_name"], r["job"], r["phone_number"], r["ds"].isoformat()) for r in spark.table(out).collect())
     assert got == [("J", "Chef", "01", "2025-03-25"), ("J", "Chef", "01", "2025-03-26")]
 
 
@@ -195,8 +233,6 @@ def test_scan_only_requested_dates(spark, scratch):
 
 
 def test_read_back_fails_on_untyped_value_and_json_text_is_iso(spark, scratch):
-    import pytest
-
     root = _local(scratch) + "/bad_csv"
     _write_landing(root, {"ds=2025-03-25/part-0.csv": f"{GEN_HEADER}\n" + rec("a", "b", "abc", "M", "x", "e", "p", "j", "m", "2025-03-25T10:00:00") + "\n"})
     with pytest.raises(Exception, match="malformed CSV batch record"):
@@ -226,8 +262,6 @@ def test_read_csv_batch_files_from_dated_folders(spark, scratch):
     good = read_csv_batch_files(spark, root, ["2025-03-25"])
     rows = sorted((r["first_name"], r["address"], r["ds"].isoformat(), r["source_file"]) for r in good.collect())
     assert rows == [("A", "x", "2025-03-25", "data_20250325100000.csv"), ("M", "line one\nline two", "2025-03-25", "data_20250325100000.csv")]
-    import pytest
-
     with pytest.raises(Exception, match="malformed CSV batch record"):
         read_csv_batch_files(spark, root).count()
     lenient = read_csv_batch_files(spark, root, strict=False)
@@ -243,10 +277,6 @@ def test_list_landing_files_at(spark, scratch):
 
 
 def test_maintain_latest_records_from_a_table_stream(spark, data_dir, scratch):
-    import uuid
-
-    from patronage.sinks import tables
-
     source = spark.read.parquet(f"{data_dir}/odd/customer_rows.parquet")
     src = f"{scratch}/src"
     source.repartition(5).write.parquet(src)
@@ -264,8 +294,6 @@ def test_maintain_latest_records_from_a_table_stream(spark, data_dir, scratch):
 
 
 def test_replacing_a_partitioned_table_returns_only_new_rows(spark, scratch):
-    from patronage.sinks import tables
-
     old = spark.createDataFrame([(1, "a"), (2, "b/c=d")], "n int, part string")
     tables.create_table(spark, "partitioned_rows", old.schema, scratch, ("part",))
     old.write.insertInto("partitioned_rows")

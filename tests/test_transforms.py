@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from patronage.functions import batch_name, day_part, flatten_lines, iso_timestamp, normalize_email
+from patronage.functions import day_part, flatten_lines, iso_timestamp, normalize_email
 from patronage.operators import quality, transforms
 
 
@@ -40,12 +40,11 @@ def test_scalar_functions(spark):
     )
     rows = df.select(
         day_part("ts").alias("part"), flatten_lines("address").alias("flat"), iso_timestamp("ts").alias("iso"),
-        batch_name("ts").alias("name"), normalize_email("email").alias("norm"),
+        normalize_email("email").alias("norm"),
     ).collect()
     assert [r["part"] for r in rows] == ["morning", "evening", None]
     assert rows[0]["flat"] == "a, b\r, c" and rows[1]["flat"] is None
     assert rows[0]["iso"] == "2025-03-25T12:59:59.000000"
-    assert rows[0]["name"] == "data_20250325125959.csv"
     assert rows[0]["norm"] == "mixed@example.com" and rows[1]["norm"] is None
     assert df.select(F.lit(1)).count() == 3
 
