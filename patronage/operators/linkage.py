@@ -58,6 +58,11 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
 
 
+def _shared(edges: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that more than one node has, each with its first and last node."""
+    return edges.groupBy(key).agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
+
+
 def link_emails_by_phone(df: DataFrame) -> DataFrame:
     """Group emails (exact values) that share a phone number, transitively.
 
@@ -69,8 +74,7 @@ def link_emails_by_phone(df: DataFrame) -> DataFrame:
         F.col("email").alias("node"), F.col("phone_number").alias("key")
     )
     # Most phones belong to one email and link nothing.
-    shared = edges.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
-    comps = connected_components(edges.join(shared, "key"))
+    comps = connected_components(edges.join(_shared(edges, "key"), "key"))
     clustered = emails.join(comps, emails["email"] == comps["node"], "left").select(
         "email", F.coalesce(F.col("component"), F.col("email")).alias("cluster")
     )
@@ -145,13 +149,15 @@ def match_people(df: DataFrame) -> DataFrame:
         F.coalesce(F.transform(phone_keys(F.col("phone_number")), lambda p: tagged("p:", p)), F.array().cast("array<string>")),
         F.array_compact(F.array(tagged("a:", _letters_and_digits(F.col("address"))), tagged("e:", F.col("email")))),
     )
+    reached = profiles.select(F.col("profile_id").alias("node"), "first_name", "last_name", F.explode(contacts).alias("contact"))
+    # Most contacts, and most keys below, belong to one profile and link nothing.
+    common = _shared(reached, "contact").select("contact")
     edges = (
-        profiles.select("profile_id", F.explode(contacts).alias("contact"), name_keys(F.col("first_name"), F.col("last_name")).alias("names"))
-        .select(F.col("profile_id").alias("node"), "contact", F.explode("names").alias("name"))
+        reached.join(common, "contact")
+        .select("node", "contact", F.explode(name_keys(F.col("first_name"), F.col("last_name"))).alias("name"))
         .select("node", F.sha2(F.concat_ws("|", "contact", "name"), 256).alias("key"))
-    )
-    # Most keys belong to one profile and link nothing.
-    shared = edges.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
+    ).checkpoint()
+    shared = _shared(edges, "key")
     # Similar profiles share many keys, but one link to the first profile of each is enough.
     comps = connected_components(edges.join(shared, "key").select("node", F.col("_low").alias("key")))
     grouped = profiles.join(comps, profiles["profile_id"] == comps["node"], "left").select(
