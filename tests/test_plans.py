@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from patronage.plans import customer_models, customer_reports, landing_checks, snapshot_history
@@ -51,13 +53,19 @@ def test_batch_plans_stay_in_the_jvm(spark, data_dir, fn):
         assert marker not in plan
 
 
-def test_hot_key_ranking_broadcasts_only_bounded_tables(spark, data_dir):
+def test_ranking_never_gathers_the_rows_of_one_key(spark, data_dir):
     from patronage.operators import dedupe
 
     df = spark.read.parquet(f"{data_dir}/odd/customer_rows.parquet")
-    plan = plan_text(dedupe.rank_by_recency(df, rows_per_task=500, max_splits=16))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(dedupe.rank_by_recency(df))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"row_number\(\) windowspecdefinition\(email#\d+, _hour#\d+L?, created_at", plan)
+    for operator in ("Broadcast", "CartesianProduct"):  # nothing is sent whole to every task, whatever its size
+        assert operator not in plan
 
 
 def test_publish_profile_reads_only_three_columns(spark, data_dir):
