@@ -103,17 +103,18 @@ def _letters_and_digits(c: Column) -> Column:
     return F.nullif(F.regexp_replace(fold_text(c), r"[^\p{L}\p{M}\p{N}]", ""), F.lit(""))
 
 
-def name_keys(first: Column, last: Column) -> Column:
-    """The folded full name, and it with any one letter left out; NULL when either name is missing.
+def name_keys(written: Column) -> Column:
+    """The folded name, and it with any one letter left out; NULL when the name is missing.
 
     Two names that differ by one letter (wrong, missing or extra) have a key in common.
     """
-    name = _letters_and_digits(F.concat(first, F.lit(" "), last))
+    name = _letters_and_digits(written)
     shorter = F.transform(
         F.sequence(F.lit(1), F.length(name)),
         lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))),
     )
-    return F.when(name.isNotNull(), F.array_distinct(F.concat(F.array(name), shorter)))
+    # Without its only letter a name would equal every other name of one letter.
+    return F.when(name.isNotNull(), F.array_remove(F.array_distinct(F.concat(F.array(name), shorter)), ""))
 
 
 def phone_keys(c: Column) -> Column:
@@ -128,13 +129,63 @@ def phone_keys(c: Column) -> Column:
     return F.when(digits.isNotNull(), F.when(F.trim(number).rlike(r"^(\+|00)"), national).otherwise(F.array(digits)))
 
 
+def _match_partial_names(profiles: DataFrame, people: DataFrame, phones: Column, address: Column, email: Column) -> DataFrame:
+    """Person of each profile that lacks one part of the name: ``node, partial_person``.
+
+    Such a profile is compared by the part it has, with profiles that share two
+    kinds of contact with it. ``people`` (``node, person``) tells who the
+    profiles with a full name are. Where several of them fit, the partial name
+    doesn't say which one is meant, so it never joins two people.
+    """
+    others = F.array_compact(F.array(address, email))
+    pairs = F.concat(
+        F.flatten(F.transform(phones, lambda p: F.transform(others, lambda o: F.concat_ws("|", p, o)))),
+        F.array_compact(F.array(F.concat(address, F.lit("|"), email))),
+    )
+    first, last = _letters_and_digits(F.col("first_name")), _letters_and_digits(F.col("last_name"))
+    reached = profiles.where(first.isNotNull() | last.isNotNull()).select(
+        F.col("profile_id").alias("node"),
+        "first_name",
+        "last_name",
+        (first.isNotNull() & last.isNotNull()).alias("full"),
+        F.explode(pairs).alias("contacts"),
+    )
+    # Only contacts that a partial name shares with another profile matter.
+    common = reached.groupBy("contacts").agg(F.min("node").alias("_low"), F.max("node").alias("_high"), F.bool_and("full").alias("_full"))
+    tagged = lambda part: F.transform(name_keys(F.col(part)), lambda k: F.concat(F.lit(f"{part}:"), k))
+    names = F.concat(*[F.coalesce(tagged(part), F.array().cast("array<string>")) for part in ("first_name", "last_name")])
+    keys = (
+        reached.join(common.where("_low < _high AND NOT _full").select("contacts"), "contacts")
+        .select("node", "full", "contacts", F.explode(names).alias("name"))
+        .select("node", "full", F.sha2(F.concat_ws("|", "contacts", "name"), 256).alias("key"))
+    ).checkpoint()
+    partial = keys.where(~F.col("full")).select("node", "key")
+    groups = connected_components(partial.join(_shared(partial, "key"), "key").select("node", F.col("_low").alias("key")))
+    range_of = lambda low, high: [F.min(low).alias("_first"), F.max(high).alias("_last")]
+    by_key = keys.where("full").join(people, "node").groupBy("key").agg(*range_of("person", "person"))
+    fitting = partial.join(by_key, "key").groupBy("node").agg(*range_of("_first", "_last"))
+    nodes = partial.select("node").distinct().join(groups, "node", "left").join(fitting, "node", "left")
+    nodes = nodes.withColumn("group", F.coalesce("component", "node"))
+    of_group = nodes.groupBy("group").agg(F.min("_first").alias("_group_first"), F.max("_last").alias("_group_last"))
+    # The one person who fits the group of equal partial names, else the one who fits the profile, else nobody known.
+    return nodes.join(of_group, "group").select(
+        "node",
+        F.when(F.col("_group_first") == F.col("_group_last"), F.col("_group_first"))
+        .when(F.col("_first") == F.col("_last"), F.col("_first"))
+        .otherwise(F.col("group"))
+        .alias("partial_person"),
+    )
+
+
 def match_people(df: DataFrame) -> DataFrame:
     """Group customer profiles that are likely one person, and list groups spanning several emails.
 
     A profile is a distinct (email, first_name, last_name, phone_number,
     address). Profiles are linked when their full names differ by one letter at
     most and they share a phone number, an address or an email. An email alone
-    links nothing, since a placeholder may serve many people. Output: one row
+    links nothing, since a placeholder may serve many people. A profile with
+    only a first or a last name is compared by that part, and must share two of
+    phone number, address and email; without any name it stays alone. Output: one row
     per profile of every group whose profiles carry more than one email or a
     missing one besides, with ``person_id`` and the profile's row count.
     """
@@ -145,23 +196,33 @@ def match_people(df: DataFrame) -> DataFrame:
     # folder keeps the aggregation over the whole table from running again.
     profiles = profiles.withColumn("profile_id", F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))).checkpoint()
     tagged = lambda tag, c: F.concat(F.lit(tag), c)
-    contacts = F.concat(
-        F.coalesce(F.transform(phone_keys(F.col("phone_number")), lambda p: tagged("p:", p)), F.array().cast("array<string>")),
-        F.array_compact(F.array(tagged("a:", _letters_and_digits(F.col("address"))), tagged("e:", F.col("email")))),
+    phones = F.coalesce(F.transform(phone_keys(F.col("phone_number")), lambda p: tagged("p:", p)), F.array().cast("array<string>"))
+    address, email = tagged("a:", _letters_and_digits(F.col("address"))), tagged("e:", F.col("email"))
+    contacts = F.concat(phones, F.array_compact(F.array(address, email)))
+    full_name = F.when(
+        _letters_and_digits(F.col("first_name")).isNotNull() & _letters_and_digits(F.col("last_name")).isNotNull(),
+        F.concat("first_name", F.lit(" "), "last_name"),
     )
-    reached = profiles.select(F.col("profile_id").alias("node"), "first_name", "last_name", F.explode(contacts).alias("contact"))
+    reached = profiles.select(F.col("profile_id").alias("node"), full_name.alias("full_name"), F.explode(contacts).alias("contact"))
     # Most contacts, and most keys below, belong to one profile and link nothing.
     common = _shared(reached, "contact").select("contact")
     edges = (
         reached.join(common, "contact")
-        .select("node", "contact", F.explode(name_keys(F.col("first_name"), F.col("last_name"))).alias("name"))
+        .select("node", "contact", F.explode(name_keys(F.col("full_name"))).alias("name"))
         .select("node", F.sha2(F.concat_ws("|", "contact", "name"), 256).alias("key"))
     ).checkpoint()
     shared = _shared(edges, "key")
     # Similar profiles share many keys, but one link to the first profile of each is enough.
     comps = connected_components(edges.join(shared, "key").select("node", F.col("_low").alias("key")))
-    grouped = profiles.join(comps, profiles["profile_id"] == comps["node"], "left").select(
-        *cols, "rows", F.coalesce(F.col("component"), F.col("profile_id")).alias("person_id")
+    people = profiles.select(F.col("profile_id").alias("node")).join(comps, "node", "left")
+    people = people.select("node", F.coalesce("component", "node").alias("person"))
+    partial = _match_partial_names(profiles, people, phones, address, email)
+    grouped = (
+        profiles.withColumnRenamed("profile_id", "node")
+        .join(people, "node")
+        .join(partial, "node", "left")
+        .select(*cols, "rows", F.coalesce("partial_person", "person").alias("person_id"))
+        .checkpoint()
     )
     identity = F.coalesce(F.col("email"), F.lit("\u0000missing"))
     spread = grouped.groupBy("person_id").agg(F.count_distinct(identity).alias("_identities"))

@@ -176,6 +176,28 @@ def test_matching_keeps_all_letters_and_has_no_limit_on_names(spark):
     assert sorted(found.values(), key=str) == sorted([{"k@example.com", "k2@example.com"}, {"anna@example.com", None}], key=str)
 
 
+def test_matching_compares_the_part_of_a_name_that_is_known(spark):
+    # Made-up profiles for the test: names without one part, at the contacts of one person or of two.
+    rows = [
+        ("Alora", "Eckley", "0555 1111", "Elm St 2", "alora@example.com"),
+        ("Alora", None, "0555 1111", "Elm St 2", None),
+        (None, "Eckly", "0555 1111", "elm st. 2", "e@example.com"),
+        ("Alora", None, "0555 1111", "Oak St 9", "one-contact@example.com"),
+        ("Bert", None, "0555 1111", "Elm St 2", "other-name@example.com"),
+        ("Anna", "Lee", "0555 2222", "Elm St 3", "anna@example.com"),
+        ("Bob", "Lee", "0555 2222", "Elm St 3", "bob@example.com"),
+        (None, "Lee", "0555 2222", "Elm St 3", None),
+        ("Cleo", None, "0555 3333", "Elm St 4", "cleo@example.com"),
+        ("Cleo", None, "0555 3333", "Elm St 4", None),
+    ]
+    df = spark.createDataFrame(rows, "first_name string, last_name string, phone_number string, address string, email string")
+    found = {}
+    for r in linkage.match_people(df).collect():
+        found.setdefault(r["person_id"], set()).add(r["email"])
+    expected = [{"alora@example.com", None, "e@example.com"}, {"cleo@example.com", None}]
+    assert sorted(found.values(), key=len) == sorted(expected, key=len)
+
+
 def test_components_of_a_long_chain_and_separate_pieces(spark):
     # A chain of 200 emails where each shares a phone with the next, plus an isolated pair.
     rows = [(f"e{i:03d}", f"p{i}") for i in range(200)] + [(f"e{i + 1:03d}", f"p{i}") for i in range(199)]
