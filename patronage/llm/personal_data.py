@@ -30,7 +30,19 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", re.DOTALL)
+# What follows the first four characters is only looked at, so that an account can start within it.
+_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?=((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))", re.DOTALL)
+# Characters of an account number by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _TEL = re.compile(r"0(?<![0-9A-Za-z+].)[0-9]{1,4}\)?[ /-][0-9][0-9 -]{4,10}[0-9](?![0-9A-Za-z])", re.DOTALL)
 
 # Words that make a kind likelier when they stand close before the span.
@@ -85,6 +97,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(end, at + 1))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Every bank account, without the words in capitals and the numbers that follow it.
+
+    An account ends where its country's length says; for other countries, at
+    the last end of a word that passes the check.
+    """
+    end = 0
+    for m in _IBAN.finditer(text):
+        words = text[m.start() : m.end(1)].split(" ") if m.start() >= end else []
+        while words:
+            account = "".join(words)
+            if 15 <= len(account) <= 34 and len(account) == _IBAN_LENGTHS.get(account[:2], len(account)) and passes_mod97(account):
+                end = m.start() + len(" ".join(words))
+                yield m.start(), end
+                break
+            words.pop()
+
+
 def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -98,9 +128,8 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and passes_mod97(account):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _TEL.finditer(text):
         if 7 <= len(_digits(m[0])) <= 13:
             yield "tel", *m.span()

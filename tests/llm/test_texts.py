@@ -146,6 +146,16 @@ def test_personal_data_is_confirmed_and_masked(spark):
     assert {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(docs).collect()} == {1: 4, 2: 0, 3: 0}
 
 
+def test_bank_accounts_end_before_the_words_that_follow():
+    # Published example accounts, none of a real person.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "DE89370400440532013000", "NO93 8601 1117 947"]
+    for account in accounts:
+        for after in ("", " BIC: X", " 2024 EUR", " PLEASE PAY", ", thanks"):
+            assert personal_data.mask_text(f"Account {account}{after}") == f"Account <iban>{after}"
+    assert personal_data.mask_text("IBAN " + " ".join(accounts)) == "IBAN " + " ".join(["<iban>"] * len(accounts))
+    assert personal_data.mask_text(f"Account REF AB12 {accounts[0]} BIC") == "Account REF AB12 <iban> BIC"
+
+
 # Common words of four languages, to make texts from.
 WORDS = {
     "en": "the of and to in that was with for this have from they which their would there about when people".split(),
