@@ -2,7 +2,8 @@
 
 Each CSV batch file is described by a few features computed from its parsed
 lines: record count, bytes per record, the share of empty cells, the share of
-professions that do not fit the hour band of their creation time, and the
+professions that do not fit the hour band of their creation time, the distance
+of its profession shares from the usual ones of the same hour bands, and the
 share of malformed lines. Each feature is compared with the robust centre and
 spread of all files (median and median absolute deviation, from merged
 quantile sketches), with a floor on the spread per feature. A file is flagged when any feature lies more than
@@ -12,14 +13,16 @@ validation status is not ``ok``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import day_part, profession_fits_band
 from patronage.session import checkpoint_root
 from patronage.sources import batches
 
-FEATURES = ["records", "bytes_per_record", "null_rate", "mismatch_rate", "bad_rate"]
+FEATURES = ["records", "bytes_per_record", "null_rate", "mismatch_rate", "mix_distance", "bad_rate"]
 _NULLABLE = ["first_name", "last_name", "age", "address", "email", "phone_number", "job", "manager"]
 # Scale making the median absolute deviation estimate a normal standard deviation.
 _MAD_SCALE = 1.4826
@@ -30,16 +33,44 @@ MIN_SPREAD = {
     "bytes_per_record": 10.0,
     "null_rate": 0.05,
     "mismatch_rate": 0.05,
+    "mix_distance": 0.1,
     "bad_rate": 0.05,
 }
 
 
+def mix_distances(counts: DataFrame) -> DataFrame:
+    """How far each file's professions are from the usual mix: ``file_id, mix_distance`` (0 to 1).
+
+    ``counts`` has the rows ``n`` of each ``file_id, band, job``. Per hour band
+    the distance is the share of rows that would need another profession to
+    give the shares of all files together, less what chance alone makes of it
+    in so few rows; the bands count by their rows.
+    """
+    usual = counts.groupBy("band", "job").agg(F.sum("n").alias("_rows"))
+    of_band = usual.groupBy("band").agg(F.sum("_rows").alias("_band_rows"))
+    usual = usual.join(of_band, "band").select("band", "job", (F.col("_rows") / F.col("_band_rows")).alias("_usual"))
+    # Mean deviation of a drawn share, summed over the professions and halved, times the root of the rows drawn.
+    chance = usual.groupBy("band").agg((F.sum(F.sqrt(F.col("_usual") * (1 - F.col("_usual")))) / math.sqrt(2 * math.pi)).alias("_chance"))
+    in_band = F.sum("n").over(Window.partitionBy("file_id", "band"))
+    surplus = F.greatest(F.col("n") - F.col("_usual") * F.col("_in_band"), F.lit(0.0))
+    per_band = (
+        counts.withColumn("_in_band", in_band)
+        .join(usual, ["band", "job"])
+        .groupBy("file_id", "band")
+        .agg(F.sum("n").alias("_in_band"), F.sum(surplus).alias("_surplus"))
+        .join(chance, "band")
+    )
+    beyond = F.sum(F.col("_surplus") - F.col("_chance") * F.sqrt("_in_band")) / F.sum("_in_band")
+    return per_band.groupBy("file_id").agg(F.greatest(beyond, F.lit(0.0)).alias("mix_distance"))
+
+
 def batch_features(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Per CSV batch file: validation verdict plus the numeric features, from one pass over its lines."""
     good = batches.good_record()
     empty_cells = sum(F.col(c).isNull().cast("int") for c in _NULLABLE)
     labelled = good & F.col("job").isNotNull() & F.col("created_at").isNotNull()
     fits = profession_fits_band(F.col("job"), day_part("created_at"))
+    checkpoint_root(lines.sparkSession)
     verdicts = batches.validate_batch_files(
         objects,
         lines,
@@ -49,9 +80,12 @@ def batch_features(objects: DataFrame, lines: DataFrame) -> DataFrame:
             "_labelled": F.count_if(labelled),
             "_misfits": F.count_if(labelled & ~fits),
         },
-    )
+        {"_band": F.when(labelled, day_part("created_at")), "_job": F.when(labelled, F.col("job"))},
+    ).checkpoint()
+    counts = verdicts.select("file_id", F.inline("parts")).where(F.col("_band").isNotNull())
+    mixes = mix_distances(counts.select("file_id", F.col("_band").alias("band"), F.col("_job").alias("job"), F.col("_labelled").alias("n")))
     sizes = objects.select("file_id", "size_bytes")
-    return verdicts.join(sizes, "file_id").select(
+    return verdicts.join(sizes, "file_id").join(mixes, "file_id", "left").select(
         "file_id",
         "path",
         "ds",
@@ -62,6 +96,7 @@ def batch_features(objects: DataFrame, lines: DataFrame) -> DataFrame:
             "null_rate"
         ),
         F.coalesce(F.col("_misfits") / F.greatest(F.col("_labelled"), F.lit(1)), F.lit(0.0)).alias("mismatch_rate"),
+        F.coalesce("mix_distance", F.lit(0.0)).alias("mix_distance"),
         (F.col("bad_lines") / F.greatest(F.col("records"), F.lit(1))).alias("bad_rate"),
     )
 
@@ -71,7 +106,7 @@ def flag_anomalous_batches(features: DataFrame, threshold: float = 3.5) -> DataF
 
     The features (one row per file) are checkpointed once to the shared
     checkpoint folder; the centre and spread are two one-row aggregates over
-    them whose ten numbers come back to the driver and enter the scoring as
+    them whose few numbers come back to the driver and enter the scoring as
     literals, so neither the lines nor the files are read again.
     """
     checkpoint_root(features.sparkSession)

@@ -127,26 +127,33 @@ def good_record() -> Column:
 
 
 def validate_batch_files(
-    objects: DataFrame, lines: DataFrame, extra_aggs: dict[str, Column] | None = None
+    objects: DataFrame, lines: DataFrame, extra_sums: dict[str, Column] | None = None, parts: dict[str, Column] | None = None
 ) -> DataFrame:
     """One verdict per CSV batch file: header form, record count, malformed lines and status.
 
     Every line of the batch files is read once: one aggregation per file
     yields the header line, the record and malformed-line counts and any
-    ``extra_aggs`` (named aggregates over the parsed lines, for callers that
+    ``extra_sums`` (named counts or sums over the parsed lines, for callers that
     profile files further; :func:`good_record` selects the lines that became
-    records).
+    records). With ``parts`` (named columns of the parsed lines) the column
+    ``parts`` also lists the extra sums of every combination of their values.
     """
     files = objects.where(is_csv_batch()).select("file_id", "path", "ds", F.col("file_name").alias("source_file"))
     parsed = parse_record_lines(lines.join(files.select("file_id", "ds", "source_file"), "file_id"))
     is_record = (F.col("line_no") > 1) & (F.col("line") != "")
-    extra_aggs = extra_aggs or {}
-    per_file = parsed.groupBy("file_id").agg(
+    extra_sums, parts = extra_sums or {}, parts or {}
+    per_file = parsed.withColumns(parts).groupBy("file_id", *parts).agg(
         F.count_if(is_record).alias("_records"),
         F.count_if(is_record & F.col("reason").isNotNull()).alias("_bad"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
-        *[agg.alias(name) for name, agg in extra_aggs.items()],
+        *[agg.alias(name) for name, agg in extra_sums.items()],
     )
+    if parts:
+        per_file = per_file.groupBy("file_id").agg(
+            F.max("_header").alias("_header"),
+            F.collect_list(F.struct(*parts, *extra_sums)).alias("parts"),
+            *[F.sum(name).alias(name) for name in ("_records", "_bad", *extra_sums)],
+        )
     records = F.coalesce(F.col("_records"), F.lit(0)).cast("long")
     bad = F.coalesce(F.col("_bad"), F.lit(0)).cast("long")
     has_lines = F.col("_records").isNotNull()
@@ -164,7 +171,8 @@ def validate_batch_files(
         records.alias("records"),
         bad.alias("bad_lines"),
         status.alias("status"),
-        *extra_aggs.keys(),
+        *extra_sums,
+        *(["parts"] if parts else []),
     )
 
 

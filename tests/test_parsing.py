@@ -185,6 +185,25 @@ def test_anomalous_batches_are_flagged(spark):
     assert "null_rate" in flagged[12] and "mismatch_rate" in flagged[13]
 
 
+def test_a_batch_of_one_fitting_profession_is_flagged(spark):
+    from patronage.operators import anomalies
+    from patronage.schema import BAND_PROFESSIONS
+
+    # Made-up batch files for the test: twelve with all afternoon professions, one with a single one of them.
+    usual = BAND_PROFESSIONS["other"]
+    objects, lines = [], []
+    for f in range(13):
+        objects.append((f, f"raw/2025-03-25/data_{f:02d}.csv", dt.date(2025, 3, 25), f"data_{f:02d}.csv", 4000, dt.datetime(2025, 3, 26)))
+        lines.append((f, 1, GEN_HEADER))
+        for i in range(30):
+            job = usual[0] if f == 12 else usual[(i + f) % len(usual)]
+            lines.append((f, i + 2, rec("Ann", "Lee", "30", "F", "1 Main St", f"u{f}_{i}@example.com", "0555", job, "Bo", "2025-03-25T15:00:00")))
+    o = spark.createDataFrame(objects, "file_id bigint, path string, ds date, file_name string, size_bytes bigint, landed_at timestamp")
+    ln = spark.createDataFrame(lines, "file_id bigint, line_no int, line string")
+    flagged = anomalies.flag_anomalous_batches(anomalies.batch_features(o, ln)).where("flagged").collect()
+    assert {r["file_id"]: r["reasons"] for r in flagged} == {12: ["mix_distance"]}
+
+
 def test_json_lines_with_reject_reasons(spark):
     objects = spark.createDataFrame(
         [(9, "raw/2025-03-25/data_1.json", dt.date(2025, 3, 25), "data_1.json", 10, dt.datetime(2025, 3, 26))],
