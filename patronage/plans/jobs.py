@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import dedupe, quality, reports
+from patronage.schema import TABLE_COLUMNS
 from patronage.sinks import tables
 from patronage.sources import batches, landing
 
@@ -55,12 +56,18 @@ def load_setting_aside(
     store_parsed(batches.parse_record_lines(batches.batch_record_lines(objects, lines)), table, quarantine_table, home, load)
 
 
-def store_parsed(parsed: DataFrame, table: str, quarantine_table: str, home: str, load: str) -> None:
-    """Write the good records and the malformed lines of one load to their tables, from one parse."""
+def store_parsed(
+    parsed: DataFrame, table: str, quarantine_table: str, home: str, load: str, keep_bad: bool = False
+) -> None:
+    """Write the good records and the malformed lines of one load to their tables, from one parse.
+
+    With ``keep_bad`` a malformed line is also a record, with NULL for what can't be read.
+    """
     create_parsed_tables(parsed, table, quarantine_table, home)
     parsed = parsed.persist()
     try:
-        tables.replace_load(batches.good_records(parsed), table, load)
+        records = parsed.select(*TABLE_COLUMNS) if keep_bad else batches.good_records(parsed)
+        tables.replace_load(records, table, load)
         tables.replace_load(batches.bad_lines(parsed), quarantine_table, load)
     finally:
         parsed.unpersist()

@@ -41,10 +41,18 @@ def load_name(checkpoint: str, batch_id: int) -> str:
 
 
 def store_stream(
-    parsed: DataFrame, table: str, quarantine_table: str, home: str, checkpoint: str, every: str | None = None
+    parsed: DataFrame,
+    table: str,
+    quarantine_table: str,
+    home: str,
+    checkpoint: str,
+    every: str | None = None,
+    keep_bad: bool = False,
 ):
     """Append a stream of parsed lines to catalog tables: records to one, malformed lines to the other.
 
+    With ``keep_bad`` a malformed line is also a record, with NULL for what can't be read.
+
     Each micro-batch is parsed once and written as a load of its own, named by
     the checkpoint folder and the batch number. A micro-batch that runs again
     after a crash, even one between the two writes, replaces its own rows, so
@@ -53,7 +61,7 @@ def store_stream(
     jobs.create_parsed_tables(parsed, table, quarantine_table, home)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        jobs.store_parsed(batch, table, quarantine_table, home, load_name(checkpoint, batch_id))
+        jobs.store_parsed(batch, table, quarantine_table, home, load_name(checkpoint, batch_id), keep_bad)
 
     query = run(parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), every)
     for name in (table, quarantine_table):
@@ -93,11 +101,12 @@ def ingest_json_files(
 ):
     """Like :func:`ingest_new_files` for JSON Lines batches.
 
-    Lines that are not records (not JSON, or an age or time that cannot be
-    typed) go to ``quarantine_table`` with the reason.
+    Every non-empty line is a record of ``table``, with NULL for what can't be
+    read. Malformed lines (not JSON, or an age or time that cannot be typed)
+    also go to ``quarantine_table`` with the reason.
     """
     parsed = json_record_stream(spark, landing_root, max_files_per_trigger)
-    return store_stream(parsed, table, quarantine_table, home, checkpoint, every)
+    return store_stream(parsed, table, quarantine_table, home, checkpoint, every, keep_bad=True)
 
 
 def maintain_latest_records(

@@ -210,6 +210,18 @@ def test_json_ingest_once_and_continuous_trigger(spark, scratch):
     assert got == [("J", "Chef", "01", "2025-03-25"), ("J", "Chef", "01", "2025-03-26")]
 
 
+def test_json_ingest_keeps_every_line(spark, scratch):
+    root = _local(scratch) + "/landing"
+    # Made-up lines for the test, two of them broken on purpose.
+    lines = ['{"first_name": "A", "age": 5}', '{"first_name": "B", "age": "x"}', "", "not json"]
+    _write_landing(root, {"2025-03-25/data_1.json": "\n".join(lines) + "\n"})
+    db = _database(spark, scratch)
+    ingest.ingest_json_files(spark, root, f"{db}.customers", f"{db}.quarantine", scratch, f"{scratch}/json_ck")
+    got = {(r["first_name"], r["age"], r["source_file"]) for r in spark.table(f"{db}.customers").collect()}
+    assert got == {("A", 5, "data_1.json"), ("B", None, "data_1.json"), (None, None, "data_1.json")}
+    assert {r["reason"] for r in spark.table(f"{db}.quarantine").collect()} == {"bad_age", "bad_json"}
+
+
 def test_land_by_date_files_under_run_date(spark, scratch):
     df = spark.createDataFrame(ODD, TABLE_SCHEMA)
     out = f"{scratch}/landed"
