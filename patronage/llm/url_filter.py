@@ -144,7 +144,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     )
     rule = F.get(F.filter("keys", lambda k: blocks.contains(k) | allows.contains(k)), F.lit(0))
     judged = keys.withColumn("rule", rule)
-    verdict = F.when(blocks.contains(F.col("rule")), "block").otherwise("allow")
+    # The filters are exact for keys of the universe only, and NULL is none.
+    verdict = F.when(F.col("rule").isNotNull() & blocks.contains(F.col("rule")), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
 
 

@@ -117,6 +117,19 @@ def test_url_rules_equal_plain_comparison(spark):
     assert found == expected
 
 
+def test_urls_without_a_rule_are_allowed_whatever_the_filters_say_of_null(spark, monkeypatch):
+    class AcceptsNull:
+        def __init__(self, listed, universe):
+            self.keys = [r["key"] for r in listed.collect()]
+
+        def contains(self, key):
+            return key.isNull() | key.isin(self.keys)
+
+    monkeypatch.setattr(url_filter, "build_cascade", AcceptsNull)
+    pages = spark.createDataFrame([(1, "https://a.invalid/x"), (2, None)], "page_id long, url string")
+    assert {r["verdict"] for r in url_filter.judge_urls(pages, url_filter.RULES).collect()} == {"allow"}
+
+
 def test_cascade_is_exact_for_all_known_keys(spark):
     universe = spark.range(20_000).select(F.concat(F.lit("k"), "id").alias("key"))
     listed = universe.where("hash(key) % 50 = 0")
