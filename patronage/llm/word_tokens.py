@@ -10,88 +10,92 @@ from __future__ import annotations
 
 import functools
 import itertools
+import string
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
-_CLOSING = ".,;:!?"
+
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with room for ``size`` of them, at least doubled when it must grow."""
+    if size <= len(values):
+        return values
+    grown = np.zeros(max(size, 2 * len(values)), dtype=values.dtype)
+    grown[: len(values)] = values
+    return grown
 
 
 class WordEncoder:
-    """Encodes texts to the ids that the tokenizers library gives for them, without special tokens."""
+    """Encodes texts to the ids that the tokenizers library gives for them, without special tokens.
+
+    Keeps the ids of up to about ``max_words`` words, some 200 bytes each.
+    """
 
-    def __init__(self, definition: str, max_words: int = 200_000):
+    def __init__(self, definition: str, max_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.units = self.tokenizer.model.tokenize
+        # The vocabulary's own spelling of letters beyond ASCII.
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {i: spelled(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
         self.max_words = max_words
         self.index = {"": 0}
-        self.starts = np.zeros(2, dtype=np.int64)  # word i has the ids from starts[i] to starts[i + 1]
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.uses = np.zeros(1, dtype=np.int64)  # batches that held word i
+        self.starts = np.zeros(1 << 16, dtype=np.int64)  # word i has the ids from starts[i] to starts[i + 1]
+        self.ids = np.zeros(1 << 18, dtype=np.uint32)
+        self.uses = np.zeros(1 << 16, dtype=np.int64)  # batches that held word i
 
     def _forget(self) -> None:
         """Drop the words that the fewest batches held, until half the room is free."""
-        least = 2
-        while (self.uses[1:] >= least).sum() > self.max_words // 2:
+        uses, least = self.uses[1 : len(self.index)], 2
+        while (uses >= least).sum() > self.max_words // 2:
             least += 1
-        kept = np.flatnonzero(np.append(True, self.uses[1:] >= least))
+        kept = np.flatnonzero(np.append(True, uses >= least))
         words = list(self.index)  # in the order of their numbers
+        ids, ends = self._ids_of(kept)
         self.index = {words[i]: n for n, i in enumerate(kept.tolist())}
-        self.ids, self.starts = self._ids_of(kept)
-        self.uses = self.uses[kept] // 2
-
-    def _library(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.ids[: len(ids)], self.starts[: len(ends)] = ids, ends
+        self.uses[: len(kept)] = self.uses[kept] // 2
+        self.uses[len(kept) :] = 0
 
     def _append(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         """Remember new words, whose ids end at ``ends`` in ``ids``."""
         first = len(self.index)
-        self.index.update(zip(words, range(first, first + len(words))))
-        self.starts = np.append(self.starts, self.starts[-1] + ends)
-        self.ids = np.append(self.ids, ids)
-        self.uses = np.append(self.uses, np.zeros(len(words), dtype=np.int64))
-
-    def _add(self, words: list[str], ids: list[list[int]]) -> None:
-        ends = np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
-        self._append(words, np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32), ends)
-
-    def _learn_plain(self, words: list[str]) -> None:
-        """Encode words of ASCII or Latin letters alone, in one text: each ends with an end-of-word token."""
-        if not words:
-            return
-        joined = [" ".join(words[i : i + 2000]) for i in range(0, len(words), 2000)]
-        # One at a time, since the library's results take far more memory than the ids.
-        ids = np.concatenate([np.asarray(self._library([x])[0], dtype=np.uint32) for x in joined])
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):  # some word is more than one unit
-            self._add(words, self._library(words))
-        else:
-            self._append(words, ids, ends)
+        last, used = first + len(words), int(self.starts[first])
+        self.index.update(zip(words, range(first, last)))
+        self.starts = _with_room(self.starts, last + 1)
+        self.uses = _with_room(self.uses, last)
+        self.ids = _with_room(self.ids, used + len(ids))
+        self.starts[first + 1 : last + 1] = used + ends
+        self.ids[used : used + len(ids)] = ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        """Ids of one word. A word of ASCII or Latin-1 letters is one unit, so the vocabulary can be asked directly."""
+        if word.isalpha() and max(word) < "\u0100":
+            lower = word.lower()
+            return [t.id for t in self.units(lower if word.isascii() else lower.translate(self.spelling))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words. Closing punctuation, always units of its own, is taken off first."""
-        closed, parts = [], {}
+        """Encode new words. Closing punctuation, always a unit of its own, is taken off first."""
+        closed, new = [], dict.fromkeys(w for w in words if w.isalpha())
         for word in words:
-            bare = word.rstrip(_CLOSING)
-            if bare != word and bare[-1:].isalnum() and bare[-1] != "İ":  # its lower case ends in a mark
-                mark = word[len(bare) :]
-                closed.append((word, bare, mark))
-                parts[bare] = parts[mark] = None
-            else:
-                parts[word] = None
-        new = [p for p in parts if p not in self.index]
-        self._learn_plain([p for p in new if p.isalpha()])
-        other = [p for p in new if not p.isalpha()]
-        if other:
-            self._add(other, self._library(other))
+            if word not in new:
+                bare = word.rstrip(string.punctuation)
+                if bare != word and bare[-1:].isalnum() and bare[-1] != "İ":  # its lower case ends in a mark
+                    closed.append((word, bare, word[len(bare) :]))
+                else:
+                    new[word] = None
+        parts = dict.fromkeys(part for _, *both in closed for part in both)
+        plain = [w for w in (new | parts) if w not in self.index]
+        ids = list(map(self._word_ids, plain))
+        ends = np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
+        self._append(plain, np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32), ends)
         if closed:
             ids, ends = self._ids_of(np.array([[self.index[bare], self.index[mark]] for _, bare, mark in closed]).ravel())
             self._append([word for word, _, _ in closed], ids, ends[2::2])
