@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.common import stored
 from patronage.session import scratch_path
-from patronage.sources.tables import read_table
+from patronage.sources.tables import path_exists, read_table
 
 
 def text_digest(text: Column) -> Column:
@@ -24,15 +24,27 @@ def text_digest(text: Column) -> Column:
 
 
 def open_digest_index(spark: SparkSession, table: str, path: str, buckets: int | None = None) -> None:
-    """Create the index ``table`` in ``path``, or register the one stored there with the same number of buckets."""
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Create the index ``table`` in ``path``, or register the one stored there.
+
+    A stored index keeps its number of buckets, whatever ``buckets`` or the session says: a
+    text is only found in the bucket that it was written to.
+    """
+    layout = f"{path}/layout"
+    if not path_exists(spark, f"{layout}/_SUCCESS"):
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(layout)
+    buckets = spark.read.schema("buckets int").parquet(layout).first()["buckets"]
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
-        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
+        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}/digests'"
     )
 
 
-def deduplicate_batch(docs: DataFrame, index: str, buckets: int | None = None) -> DataFrame:
+def _bucket_count(spark: SparkSession, table: str) -> int:
+    return int(spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()["data_type"])
+
+
+def deduplicate_batch(docs: DataFrame, index: str) -> DataFrame:
     """Decide which rows of ``docs`` (``doc_id, text``) stay, and add their new texts to the table ``index``.
 
     Returns per row ``doc_id, keep_id, group_size, kept, digest``. A text that
@@ -43,7 +55,6 @@ def deduplicate_batch(docs: DataFrame, index: str, buckets: int | None = None) -
     columns are ignored.
     """
     spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = stored(
         docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.monotonically_increasing_id().alias("row")),
         "digests",
@@ -53,7 +64,9 @@ def deduplicate_batch(docs: DataFrame, index: str, buckets: int | None = None) -
         rows.groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size")), "digest-groups"
     )
     new = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
-    new.select("digest", F.col("first.doc_id").alias("keep_id")).repartition(buckets, "digest").write.insertInto(index)
+    new.select("digest", F.col("first.doc_id").alias("keep_id")).repartition(
+        _bucket_count(spark, index), "digest"
+    ).write.insertInto(index)
     spark.catalog.refreshTable(index)
     # Stored, so that the next join shuffles both sides and can split a text that very many rows share.
     decided = stored(groups.join(spark.table(index).hint("merge"), "digest"), "digest-decisions")

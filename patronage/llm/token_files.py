@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,16 +35,17 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, stripe_mb:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = word_encoder(shared.value), 0
         for batch in batches:
-            for part in slices(batch["text"].str.len().tolist(), 2_000_000):
-                ids, lengths = encoder.encode(batch["text"].iloc[part].tolist())
+            texts = batch.column("text").to_pylist()
+            for part in slices(list(map(len, texts)), 2_000_000):
+                ids, lengths = encoder.encode(texts[part])
                 ends = np.cumsum(lengths)
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[part].to_numpy(),
+                yield pa.record_batch({
+                    "doc_id": batch.column("doc_id")[part].cast(pa.int64()),
                     "offset": offset + ends - lengths,
-                    "ids": np.split(ids.astype(np.int32), ends[:-1]),
+                    "ids": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids.astype(np.int32)),
                 })
                 offset += int(ends[-1])
 
@@ -52,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, stripe_mb:
         texts_of(docs)
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInPandas(encode, TOKEN_FILE_SCHEMA)
+        .mapInArrow(encode, TOKEN_FILE_SCHEMA)
         .write.option("orc.compress", "ZSTD")
         .option("orc.stripe.size", stripe_mb << 20)
         .option("orc.row.index.stride", 1000)
@@ -67,26 +68,30 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOKEN_FILE_SCHEMA).orc(path).select("*", F.col("_metadata.file_name").alias("file"))
 
 
-def _checksums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.pop("ids")
-        yield batch.assign(
-            n_tokens=ids.map(len).astype("int64"),
-            ids_crc32=ids.map(lambda x: zlib.crc32(np.asarray(x, dtype="<u4").tobytes())).astype("int64"),
-        )
+        lists = batch.column("ids")
+        ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        ids = lists.flatten().to_numpy().astype("<u4")
+        yield pa.record_batch({
+            **{name: batch.column(name) for name in ("doc_id", "offset", "file")},
+            "n_tokens": np.diff(ends).astype(np.int64),
+            "ids_crc32": np.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])], dtype=np.int64),
+        })
 
 
 def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     """Where each document lies in the sequence of all ids: ``doc_id, start, n_tokens, ids_crc32``.
 
-    ``start`` adds the ids of all earlier files, whose names sort in document
-    order, to the document's offset in its own file.
+    ``start`` adds the ids of all earlier files to the document's offset in
+    its own file. Files are in document order by the task number in their names.
     """
     rows = read_token_files(spark, path)
     totals = rows.groupBy("file").agg(F.max(F.col("offset") + F.size("ids")).alias("total"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    task = F.regexp_extract("file", "^part-([0-9]+)", 1).cast("long")  # 100000 comes after 99999, unlike the names
+    earlier = Window.orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    sums = rows.mapInPandas(_checksums, "doc_id long, offset long, file string, n_tokens long, ids_crc32 long")
+    sums = rows.mapInArrow(_checksums, "doc_id long, offset long, file string, n_tokens long, ids_crc32 long")
     return sums.join(bases, "file").select(
         "doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -40,6 +40,21 @@ def test_copies_and_the_index(spark):
     assert digest.lower() == hashlib.sha256(b"a b").hexdigest()
 
 
+def test_a_reopened_index_still_knows_its_texts(spark, scratch):
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    exact_dedup.open_digest_index(spark, "digests_first", scratch, 8)
+    assert exact_dedup.deduplicate_batch(docs, "digests_first").where("kept").count() == 1000
+    spark.sql("DROP TABLE digests_first")  # as in a new session; the files stay
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        exact_dedup.open_digest_index(spark, "digests_again", scratch)
+        later = docs.withColumn("doc_id", F.col("doc_id") + 5000)
+        assert exact_dedup.deduplicate_batch(later, "digests_again").where("kept").count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def _shingles(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
