@@ -235,3 +235,50 @@ def visit_gap_profile(df: DataFrame) -> DataFrame:
     nexts = next_time_per_key(times, "email", "created_at", "next_at").where(F.col("next_at").isNotNull())
     gap = F.floor((F.unix_micros("next_at") - F.unix_micros("created_at")) / F.lit(86_400_000_000)).cast("int")
     return nexts.groupBy(gap.alias("gap_days")).agg(F.count(F.lit(1)).alias("pairs"))
+
+
+def snapshot_reconciliation(customers: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Compare each published daily summary with the one rebuilt from the rows landed by that day.
+
+    ``pieces`` are the parts that add up to a day's published figures. A day is
+    ``right`` when row count, rows with an age and age sum all equal the
+    rebuilt ones, ``stale`` when they equal those of an earlier landing date, else ``wrong``. Running totals are kept
+    per calendar day, so both comparisons are joins on equality.
+    """
+    figures = ["total", "aged", "age_sum"]
+    timed = F.col("created_at").isNotNull()
+    landed = customers.groupBy(F.col("ds").alias("day")).agg(
+        F.count_if(timed).alias("total"),
+        F.count(F.when(timed, F.col("age"))).alias("aged"),
+        F.coalesce(F.sum(F.when(timed, F.col("age"))), F.lit(0)).alias("age_sum"),
+        F.lit(True).alias("landing"),
+    )
+    published = pieces.groupBy("snapshot_date").agg(
+        F.sum("total_customers").alias("total"), F.sum("aged_customers").alias("aged"), F.sum("age_sum").alias("age_sum")
+    )
+    days = published.select(F.col("snapshot_date").alias("day"), *[F.lit(0).alias(c) for c in figures], F.lit(False).alias("landing"))
+    until = Window.orderBy("day")  # one row per calendar day
+    rebuilt = (
+        landed.unionByName(days).groupBy("day").agg(*[F.sum(c).alias(c) for c in figures], F.max("landing").alias("landing"))
+        .select("day", "landing", *[F.sum(c).over(until).alias(f"rebuilt_{c}") for c in figures])
+    )
+    first_days = rebuilt.where("landing").groupBy(*[F.col(f"rebuilt_{c}").alias(c) for c in figures]).agg(F.min("day").alias("first_day"))
+    compared = (
+        published.join(rebuilt, published["snapshot_date"] == rebuilt["day"])
+        .join(first_days, figures, "left")
+    )
+    right = F.lit(True)
+    for c in figures:
+        right = right & (F.col(c) == F.col(f"rebuilt_{c}"))
+
+    def average(total: str, count: str) -> Column:
+        return F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count))
+
+    return compared.select(
+        "snapshot_date",
+        F.col("total").alias("published_total"),
+        F.col("rebuilt_total").alias("rebuilt_total"),
+        average("age_sum", "aged").alias("published_avg_age"),
+        average("rebuilt_age_sum", "rebuilt_aged").alias("rebuilt_avg_age"),
+        F.when(right, "right").when(F.col("first_day") < F.col("snapshot_date"), "stale").otherwise("wrong").alias("status"),
+    )

@@ -193,3 +193,50 @@ def landing_lag_profile(df: DataFrame) -> DataFrame:
         .groupBy("ds", F.date_diff(F.col("ds"), utc_date("created_at")).alias("lag_days"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def dashboard_cube(df: DataFrame) -> DataFrame:
+    """Rows, distinct emails and mean age for every combination of month, day part, job and gender, with all subtotals.
+
+    ``grouped_by`` names the dimensions that a row is broken down by; the others
+    are NULL there, while a NULL job or gender of a listed dimension is a value of its own. Rows are first reduced
+    to one per combination and email, so the 16 groupings multiply that and not the table.
+    """
+    dims = ["month", "day_part", "job", "gender"]
+    reduced = (
+        df.where(F.col("created_at").isNotNull())
+        .groupBy(
+            F.trunc(utc_date("created_at"), "month").alias("month"), day_part("created_at").alias("day_part"), "job", "gender", "email"
+        )
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("age").alias("age_sum"), F.count("age").alias("aged"))
+    )
+    groupings = [[d for i, d in enumerate(dims) if chosen >> i & 1] for chosen in range(1 << len(dims))]
+    per_email = reduced.groupingSets([[*kept, "email"] for kept in groupings], *dims, "email").agg(
+        F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims]).alias("grouped_by"),
+        *[F.sum(c).alias(c) for c in ("rows", "age_sum", "aged")],
+    )
+    return per_email.groupBy("grouped_by", *dims).agg(
+        F.sum("rows").alias("rows"),
+        F.count("email").alias("emails"),
+        F.when(F.sum("aged") > 0, F.sum("age_sum").cast("double") / F.sum("aged")).alias("avg_age"),
+    )
+
+
+def monthly_cohort_retention(df: DataFrame) -> DataFrame:
+    """Of the customers who first came in one month, how many came in each later month.
+
+    A customer is an email. The windows run over one row per email and month, and over one row per cohort and month.
+    """
+    month = F.trunc(utc_date("created_at"), "month")
+    visits = df.where(F.col("email").isNotNull() & F.col("created_at").isNotNull()).select("email", month.alias("month")).distinct()
+    cohorts = visits.withColumn("cohort_month", F.min("month").over(Window.partitionBy("email")))
+    active = cohorts.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size",
+        "active",
+        (F.col("active") / F.col("cohort_size")).alias("retention"),
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import dedupe, quality, reports
 from patronage.plans.common import customers
+from patronage.schema import RECORD_COLUMNS
 
 DEFAULT_AS_OF = "2025-03-31"
 
@@ -341,3 +342,56 @@ def flatten_address_lines(spark: SparkSession, root: str) -> DataFrame:
 FLATTEN_ADDRESS_LINES_SQL = """
 SELECT * REPLACE (replace(address, chr(10), ', ') AS address) FROM customer_rows
 """
+
+
+def complete_customer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per email, each column filled from the newest record that has it."""
+    columns = [c for c in RECORD_COLUMNS if c not in ("email", "created_at")]
+    return dedupe.complete_profiles(customers(spark, root), columns)
+
+
+_NEWEST_PRESENT = ", ".join(
+    f"first({c} ORDER BY created_at DESC NULLS LAST, {c}) FILTER (WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) <> '') AS {c}"
+    for c in RECORD_COLUMNS
+    if c not in ("email", "created_at")
+)
+
+COMPLETE_CUSTOMER_PROFILES_SQL = f"""
+SELECT email, {_NEWEST_PRESENT}, MAX(created_at) AS created_at
+FROM customer_rows WHERE email IS NOT NULL GROUP BY email
+"""
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Records, customers and mean age for all combinations of month, day part, profession and gender."""
+    return reports.dashboard_cube(customers(spark, root))
+
+
+DASHBOARD_CUBE_SQL = """
+SELECT concat_ws(',', CASE WHEN GROUPING(month) = 0 THEN 'month' END, CASE WHEN GROUPING(day_part) = 0 THEN 'day_part' END,
+                 CASE WHEN GROUPING(job) = 0 THEN 'job' END, CASE WHEN GROUPING(gender) = 0 THEN 'gender' END) AS grouped_by,
+       month, day_part, job, gender, COUNT(*) AS rows, COUNT(DISTINCT email) AS emails, AVG(age) AS avg_age
+FROM (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, job, gender, email, age,
+             CASE WHEN hour(created_at) BETWEEN 8 AND 12 THEN 'morning' WHEN hour(created_at) BETWEEN 18 AND 20 THEN 'evening'
+                  ELSE 'other' END AS day_part
+      FROM customer_rows WHERE created_at IS NOT NULL)
+GROUP BY CUBE (month, day_part, job, gender)
+"""
+
+
+def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first month came again in each later month."""
+    return reports.monthly_cohort_retention(customers(spark, root))
+
+
+MONTHLY_COHORT_RETENTION_SQL = """
+WITH visits AS (
+  SELECT DISTINCT email, CAST(date_trunc('month', created_at) AS DATE) AS month
+  FROM customer_rows WHERE email IS NOT NULL AND created_at IS NOT NULL),
+firsts AS (SELECT email, MIN(month) AS cohort_month FROM visits GROUP BY email),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       COUNT(*) AS active, COUNT(*) / cohort_size AS retention
+FROM visits JOIN firsts USING (email) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size
+"""

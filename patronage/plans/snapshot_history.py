@@ -148,3 +148,29 @@ SELECT CAST(floor((epoch_us(next_at) - epoch_us(created_at)) / 86400000000) AS I
        COUNT(*) AS pairs
 FROM n WHERE next_at IS NOT NULL GROUP BY 1
 """
+
+
+def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each published daily summary against the one rebuilt from the rows landed by that day."""
+    return history.snapshot_reconciliation(customers(spark, root), table(spark, root, "summary_pieces"))
+
+
+SNAPSHOT_RECONCILIATION_SQL = """
+WITH published AS (
+  SELECT snapshot_date, CAST(SUM(total_customers) AS BIGINT) AS total, CAST(SUM(aged_customers) AS BIGINT) AS aged,
+         CAST(SUM(age_sum) AS BIGINT) AS ages FROM summary_pieces GROUP BY snapshot_date),
+days AS (SELECT DISTINCT ds AS day FROM customer_rows UNION SELECT snapshot_date FROM published),
+rebuilt AS (
+  SELECT day, day IN (SELECT ds FROM customer_rows) AS landing, COUNT(created_at) AS total,
+         COUNT(age) FILTER (WHERE created_at IS NOT NULL) AS aged,
+         COALESCE(SUM(age) FILTER (WHERE created_at IS NOT NULL), 0) AS ages
+  FROM days LEFT JOIN customer_rows ON ds <= day GROUP BY day)
+SELECT snapshot_date, p.total AS published_total, r.total AS rebuilt_total,
+       CASE WHEN p.aged > 0 THEN p.ages / p.aged END AS published_avg_age,
+       CASE WHEN r.aged > 0 THEN r.ages / r.aged END AS rebuilt_avg_age,
+       CASE WHEN (p.total, p.aged, p.ages) = (r.total, r.aged, r.ages) THEN 'right'
+            WHEN EXISTS (SELECT 1 FROM rebuilt e WHERE e.landing AND e.day < snapshot_date
+                         AND e.total = p.total AND e.aged = p.aged AND e.ages = p.ages) THEN 'stale'
+            ELSE 'wrong' END AS status
+FROM published p JOIN rebuilt r ON r.day = snapshot_date
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["customer_rows", "batch_files", "batch_lines", "customer_aggregates", "top_professions"]
+TABLES = ["customer_rows", "batch_files", "batch_lines", "customer_aggregates", "top_professions", "summary_pieces", "pages"]
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:
