@@ -5,8 +5,10 @@
     python -m patronage run daily_record_counts /data/tables --out /data/reports/daily
     python -m patronage load /data/landing customers --dates 2025-03-27 2025-03-28 --home /data/customers
     python -m patronage deduplicate customers
+    python -m patronage replay /data/landing customers 2025-03-22 2025-03-31 --home /data/customers
     python -m patronage publish customers 2025-03-31 --home /data/snapshots
     python -m patronage expire 2026-03-31 landing_objects landing_lines --days 365
+    python -m patronage forget customers 2025-09-30 --days 365
 
 Jobs need a session whose catalog lasts, such as one with a metastore.
 """
@@ -14,12 +16,14 @@ Jobs need a session whose catalog lasts, such as one with a metastore.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from patronage.plans import (
     customer_models,
     customer_reports,
+    daily_cycle,
     jobs,
     landing_checks,
     landing_writes,
@@ -51,6 +55,14 @@ def run_job(args: argparse.Namespace) -> None:
     if args.command == "load":
         objects, lines = landing.scan_landing_zone(spark, args.landing, dates=args.dates)
         print(jobs.load_and_validate(spark, objects, lines, args.dates, args.table, args.home))
+    elif args.command == "replay":
+        days = (dt.date.fromisoformat(args.last) - dt.date.fromisoformat(args.first)).days + 1
+        dates = [str(dt.date.fromisoformat(args.first) + dt.timedelta(days=i)) for i in range(days)]
+        objects, lines = landing.scan_landing_zone(spark, args.landing, dates=dates)
+        runs = daily_cycle.replay_daily_runs(spark, objects, lines, args.first, args.last, args.table, args.home)
+        runs.orderBy("snapshot_date").show(days, truncate=False)
+    elif args.command == "forget":
+        print("erased" if jobs.forget_inactive_customers(spark, args.table, args.date, args.days) else "nothing to erase")
     elif args.command == "deduplicate":
         jobs.remove_duplicates(spark, args.table)
     elif args.command == "publish":
@@ -80,11 +92,21 @@ def main(argv: list[str] | None = None) -> int:
     publish.add_argument("date")
     publish.add_argument("--home", required=True, help="folder for the snapshot tables if they do not exist")
     publish.add_argument("--jdbc-url", help="also publish to this relational database")
+    replay = sub.add_parser("replay", help="load, deduplicate and publish each date of a range; go on after a stop")
+    replay.add_argument("landing", help="folder holding one folder of batch files per date")
+    replay.add_argument("table")
+    replay.add_argument("first")
+    replay.add_argument("last")
+    replay.add_argument("--home", required=True, help="folder for tables that do not exist")
+    forget = sub.add_parser("forget", help="erase personal data of customers not seen for long")
+    forget.add_argument("table")
+    forget.add_argument("date")
+    forget.add_argument("--days", type=int, default=365)
     expire = sub.add_parser("expire", help="drop old landing dates from tables partitioned by ds")
     expire.add_argument("date")
     expire.add_argument("tables", nargs="+")
     expire.add_argument("--days", type=int, default=365)
-    for command in (run, load, deduplicate, publish, expire):
+    for command in (run, load, deduplicate, replay, publish, forget, expire):
         command.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from the environment")
     args = parser.parse_args(argv)
     if args.command not in ("list", "run"):

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import dedupe, quality, reports
+from patronage.operators import dedupe, quality, reports, retention
 from patronage.schema import TABLE_COLUMNS
 from patronage.sinks import tables
 from patronage.sources import batches, landing
@@ -178,19 +178,40 @@ def merge_into_latest(
 ) -> None:
     """Upsert ``source`` into a newest-row-per-key table: new keys inserted, a row replaced only by a newer one.
 
-    Only keys present in ``source`` are re-ranked: target rows of other keys
-    pass through an anti join unchanged (they already hold one row per key),
-    and the window runs over the affected keys alone. NULL keys match NULL.
-    The new version replaces the table atomically.
+    In a table made by :func:`tables.create_email_table` only the parts that hold
+    an email of ``source`` are read and written. Any other table is rewritten, but only keys of ``source`` are
+    ranked again: rows of other keys pass through an anti join. NULL keys match NULL. Merging the same rows again changes no row.
     """
     keys = list(keys)
-    target = spark.table(table)
-    source = tables.in_columns_of(source, table)
-    source_keys = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys]).distinct()
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & target[k].eqNullSafe(source_keys[f"_src_{k}"])
-    untouched = target.join(source_keys, cond, "left_anti")
-    touched = target.join(source_keys, cond, "left_semi")
-    merged = untouched.unionByName(dedupe.dedupe_latest(touched.unionByName(source), keys))
-    tables.replace_table(merged, table)
+    source = tables.in_columns_of(source, table).persist()
+    try:
+        target = spark.table(table)
+        if tables.EMAIL_PART in target.columns and keys == ["email"]:
+            parts = [r[0] for r in source.select(tables.EMAIL_PART).distinct().collect()]  # at most the table's number of parts
+            if parts:
+                current = target.where(F.col(tables.EMAIL_PART).isin(parts))
+                tables.replace_partitions(dedupe.dedupe_latest(current.unionByName(source), keys), table, parts)
+            return
+        source_keys = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys]).distinct()
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & target[k].eqNullSafe(source_keys[f"_src_{k}"])
+        untouched = target.join(source_keys, cond, "left_anti")
+        touched = target.join(source_keys, cond, "left_semi")
+        tables.replace_table(untouched.unionByName(dedupe.dedupe_latest(touched.unionByName(source), keys)), table)
+    finally:
+        source.unpersist()
+
+
+def forget_inactive_customers(spark: SparkSession, table: str, as_of: dt.date | str, days: int = 365) -> bool:
+    """Erase the personal data of customers not seen for ``days`` from a managed customers table; tells whether any was left.
+
+    All rows stay, so published counts and means don't change. No earlier version of the table remains readable.
+    Running it again, also after a stop, gives the same table.
+    """
+    tables.finish_replacement(spark, table)
+    marked = retention.mark_inactive(spark.table(table), as_of, days)
+    if marked.where(F.col("inactive") & retention.has_personal_data()).isEmpty():
+        return False
+    tables.replace_for_good(retention.erase_inactive(marked), table)
+    return True

@@ -3,15 +3,22 @@
 A table is a catalog entry pointing at a folder. Replacing a table writes the
 new version to a fresh folder and only then repoints the entry, so readers see
 the old version or the new one, never a half-written mix, and a failed write
-leaves the table as it was. Earlier version folders are left in place for
-readers that still use them. Published snapshot tables are replaced the same
-way, one day's slice at a time.
+leaves the table as it was. A partitioned table is repointed one partition at a
+time, so that no row is ever missing in between. Earlier version folders are
+left in place for readers that still use them. Published snapshot tables are
+replaced the same way, one day's slice at a time.
+
+Two layouts hold customer records. Tables that loads append to keep the rows
+of each load in a partition, so that a repeated load replaces its own rows. Tables with
+one row per email are partitioned by a hash of the email, so that a merge reads and writes only
+the partitions of the emails it brings.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.schema import SUMMARY_SCHEMA, TOP_PROFESSIONS_SCHEMA
+from patronage.sources.tables import folder_names
 
 #: Partition column naming the load (a micro-batch, or one run of a batch job) that brought a row.
 LOAD_COLUMN = "load_id"
+#: Partition column of tables that are kept by email: a hash of it, below the table's number of parts.
+EMAIL_PART = "email_part"
+_PARTS_PROPERTY = "email_parts"
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -66,6 +77,8 @@ def create_table(
 
 def create_load_table(spark: SparkSession, table: str, schema: T.StructType, home: str) -> None:
     """Create a table whose rows remember the load that brought them, if it does not exist."""
+    if spark.catalog.tableExists(table) and LOAD_COLUMN not in spark.table(table).columns:
+        raise ValueError(f"{table} has no column {LOAD_COLUMN}; let append_table create it")
     fields = [*schema.fields, T.StructField(LOAD_COLUMN, T.StringType())]
     create_table(spark, table, T.StructType(fields), home, (LOAD_COLUMN,))
 
@@ -79,16 +92,34 @@ def replace_load(df: DataFrame, table: str, load: str) -> None:
     )
 
 
+def create_email_table(spark: SparkSession, table: str, schema: T.StructType, home: str, parts: int = 64) -> None:
+    """Create a table partitioned by a hash of the email into ``parts``, if it does not exist.
+
+    A part should hold some hundred megabytes, since a merge rewrites whole parts.
+    """
+    create_table(spark, table, T.StructType([*schema.fields, T.StructField(EMAIL_PART, T.IntegerType())]), home, (EMAIL_PART,))
+    if _email_parts(spark, table) is None:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PARTS_PROPERTY}' = '{parts}')")
+
+
+def _email_parts(spark: SparkSession, table: str) -> int | None:
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return int(found[_PARTS_PROPERTY]) if _PARTS_PROPERTY in found else None
+
+
 def in_columns_of(df: DataFrame, table: str) -> DataFrame:
-    """``df`` in the column order of ``table``; rows that no load brought have no load."""
-    cols = df.sparkSession.table(table).columns
+    """``df`` in the column order of ``table``, with the partition of each row; rows that no load brought have no load."""
+    spark = df.sparkSession
+    cols = spark.table(table).columns
     if LOAD_COLUMN in cols and LOAD_COLUMN not in df.columns:
         df = df.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+    if EMAIL_PART in cols:
+        df = df.withColumn(EMAIL_PART, F.pmod(F.xxhash64("email"), F.lit(_email_parts(spark, table))).cast("int"))
     return df.select(*cols)
 
 
 def append_table(df: DataFrame, table: str, home: str | None = None) -> None:
-    """Append rows by column name, creating the table under ``home`` when absent.
+    """Append rows by column name as a load of their own, creating the table under ``home`` when absent.
 
     The append commits only when every task has succeeded, so a failure inside
     the job (for example a malformed input line) leaves the table unchanged.
@@ -98,7 +129,9 @@ def append_table(df: DataFrame, table: str, home: str | None = None) -> None:
     if not spark.catalog.tableExists(table):
         if home is None:
             raise ValueError(f"table {table} does not exist and no home folder was given")
-        create_table(spark, table, df.schema, home)
+        create_load_table(spark, table, df.schema, home)
+    if LOAD_COLUMN in spark.table(table).columns and LOAD_COLUMN not in df.columns:
+        df = df.withColumn(LOAD_COLUMN, F.lit(f"append-{uuid.uuid4().hex[:12]}"))
     in_columns_of(df, table).write.insertInto(table)
 
 
@@ -109,25 +142,77 @@ def replace_table(df: DataFrame, table: str) -> str:
     repointed only after that write has committed.
     """
     spark = df.sparkSession
-    current = table_location(spark, table)
-    home = current.rstrip("/").rsplit("/", 1)[0]
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        return replace_partitions(df, table)
+    home = table_location(spark, table).rstrip("/").rsplit("/", 1)[0]
     new_location = f"{home}/v-{uuid.uuid4().hex[:12]}"
-    target_cols = spark.table(table).columns
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    df.select(*target_cols).write.mode("errorifexists").partitionBy(*parts).parquet(new_location)
-    if parts:
-        # Partition entries name folders of their own; new ones are found in the new version.
-        for row in spark.sql(f"SHOW PARTITIONS {table}").toLocalIterator():
-            values = [x.split("=", 1) for x in row["partition"].split("/")]
-            spec = ", ".join(f"`{name}` = {_quote(unquote(value))}" for name, value in values)
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(new_location)}")
-    if parts:
-        spark.sql(f"MSCK REPAIR TABLE {table}")
+    df.select(*spark.table(table).columns).write.mode("errorifexists").parquet(new_location)
+    _repoint(spark, table, "", new_location)
     spark.catalog.refreshTable(table)
     return new_location
 
 
+def _repoint(spark: SparkSession, table: str, partition: str, location: str) -> None:
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_quote(location)}")
+
+
+def replace_partitions(df: DataFrame, table: str, replaced: Collection | None = None) -> str:
+    """Replace whole partitions of a table with ``df``, which may read the same table; returns the new folder.
+
+    ``replaced`` lists the partition values that ``df`` stands for (default: all); the
+    files of others are not touched. Nothing changes before all new files are
+    written. Then each partition is repointed, and those without rows are dropped last: a reader in
+    between, or after a stop, finds every partition whole, old or new. Running the replacement again completes it.
+    """
+    spark = df.sparkSession
+    (column,) = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    new_location = f"{table_location(spark, table).rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    # Rebalancing gives each partition few files, and splits one that is very large.
+    df.select(*spark.table(table).columns).hint("rebalance", F.col(column)).write.partitionBy(column).parquet(new_location)
+    written = {unquote(name.split("=", 1)[1]): f"{new_location}/{name}" for name in folder_names(spark, new_location) if "=" in name}
+    current = {unquote(r["partition"].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for value, location in written.items():
+        partition = f"PARTITION (`{column}` = {_quote(value)})"
+        if value in current:
+            _repoint(spark, table, partition, location)
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {_quote(location)}")
+    emptied = current - written.keys() if replaced is None else (current & set(map(str, replaced))) - written.keys()
+    for value in emptied:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{column}` = {_quote(value)})")
+    spark.catalog.refreshTable(table)
+    return new_location
+
+
+def replace_for_good(df: DataFrame, table: str) -> None:
+    """Replace the rows of a managed table with ``df`` and leave no file of any earlier version.
+
+    ``df`` may read the table. A complete copy is stored as ``<table>__kept``; then the table is dropped,
+    which deletes its folder with all versions, and filled again. While that lasts, readers find part of the
+    table or none. After a stop, :func:`finish_replacement` goes on from the copy.
+    """
+    spark = df.sparkSession
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if details["Type"] != "MANAGED":
+        raise ValueError(f"{table} is not managed, so dropping it would leave its files")
+    definition = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+    df.select(*spark.table(table).columns).write.option("definition", definition).saveAsTable(f"{table}__kept")
+    finish_replacement(spark, table)
+
+
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Complete a stopped :func:`replace_for_good` of ``table``; without one, nothing happens."""
+    kept = f"{table}__kept"
+    if not spark.catalog.tableExists(kept):
+        return
+    properties = spark.sql(f"DESCRIBE TABLE EXTENDED {kept}").where("col_name = 'Storage Properties'").first()["data_type"]
+    definition = properties.split("definition=", 1)[1].rstrip("]")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(definition)
+    spark.table(kept).write.insertInto(table)
+    spark.sql(f"DROP TABLE {kept}")
+
+
 def ensure_snapshot_tables(
     spark: SparkSession,
     home: str,

@@ -46,6 +46,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders right below ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Parquet data at ``path`` with ``schema``; no rows when nothing was ever written there."""
     if path_exists(spark, path):
