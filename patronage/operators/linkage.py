@@ -182,8 +182,8 @@ def match_people(df: DataFrame) -> DataFrame:
 
     A profile is a distinct (email, first_name, last_name, phone_number,
     address). Profiles are linked when their full names differ by one letter at
-    most and they share a phone number, an address or an email. An email alone
-    links nothing, since a placeholder may serve many people. A profile with
+    most and they share a phone number or an address. An email links nobody,
+    since a placeholder may serve many people of one name. A profile with
     only a first or a last name is compared by that part, and must share two of
     phone number, address and email; without any name it stays alone. Output: one row
     per profile of every group whose profiles carry more than one email or a
@@ -198,7 +198,7 @@ def match_people(df: DataFrame) -> DataFrame:
     tagged = lambda tag, c: F.concat(F.lit(tag), c)
     phones = F.coalesce(F.transform(phone_keys(F.col("phone_number")), lambda p: tagged("p:", p)), F.array().cast("array<string>"))
     address, email = tagged("a:", _letters_and_digits(F.col("address"))), tagged("e:", F.col("email"))
-    contacts = F.concat(phones, F.array_compact(F.array(address, email)))
+    contacts = F.concat(phones, F.array_compact(F.array(address)))
     full_name = F.when(
         _letters_and_digits(F.col("first_name")).isNotNull() & _letters_and_digits(F.col("last_name")).isNotNull(),
         F.concat("first_name", F.lit(" "), "last_name"),

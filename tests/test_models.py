@@ -207,3 +207,13 @@ def test_components_of_a_long_chain_and_separate_pieces(spark):
     assert all(got[f"e{i:03d}"] == ("e000", 200) for i in range(200))
     assert got["x1"] == got["x2"] == ("x1", 2)
     assert got["y"] == ("y", 1)
+
+
+def test_walk_in_customers_of_one_name_stay_apart(spark):
+    # Made-up profiles: two people of one name behind the shop's placeholder email, one of them also with an own email.
+    rows = [
+        ("Anna", "Meier", "0555 1", "1 Oak St", "walkin@shop.example"), ("Anna", "Meier", "0555 2", "2 Elm St", "walkin@shop.example"),
+        ("Anna", "Meier", "0555 2", "3 Fir St", "anna@example.com"),
+    ]
+    df = spark.createDataFrame(rows, "first_name string, last_name string, phone_number string, address string, email string")
+    assert sorted(r["phone_number"] for r in linkage.match_people(df).collect()) == ["0555 2", "0555 2"]
