@@ -30,8 +30,7 @@ from patronage.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BANDS, BAND_BYTES = 30, 5
-VALUES = BANDS * BAND_BYTES
+VALUES = 150
 # Odd multipliers, one for each MinHash value; results must be the same on every machine.
 _MULTIPLIERS = np.random.RandomState(1).randint(1 << 31, size=VALUES).astype(np.uint32) * 2 + 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -96,6 +95,15 @@ def sketches(texts: list[str]) -> Iterator[tuple[bytes | None, bytes | None]]:
             yield None, None
 
 
+@cache
+def band_bytes(threshold: float, miss: float = 1e-5) -> int:
+    """Values per band: as many as possible while a pair at ``threshold`` shares no band with a probability up to ``miss``."""
+    fitting = [n for n in range(1, VALUES) if VALUES % n == 0 and (1 - threshold**n) ** (VALUES // n) <= miss]
+    if not fitting:
+        raise ValueError(f"{VALUES} MinHash values cannot find pairs at a similarity of {threshold}")
+    return max(fitting)
+
+
 @cache
 def least_matches(threshold: float, tolerance: float) -> np.ndarray:
     """For each number of compared values, the fewest matches at which a pair still has a chance.
@@ -118,7 +126,7 @@ def least_matches(threshold: float, tolerance: float) -> np.ndarray:
 def possible_pairs(a: np.ndarray, b: np.ndarray, inside: bool, least: np.ndarray, step: int = 15) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of sketches that survive the comparison; with ``inside``, ``a`` is ``b`` and each pair counts once."""
     found = [(np.zeros(0, dtype=np.int64),) * 2]
-    rows = 1 + 50_000 // len(b)  # of a at a time, to bound memory
+    rows = 1 + 50_000 // max(1, len(b))  # of a at a time, to bound memory; a part of a block may be empty
     for start in range(0, len(a), rows):
         i, j = (x.ravel() for x in np.indices((min(rows, len(a) - start), len(b))))
         i += start
@@ -192,8 +200,9 @@ def _sides(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
 
 def candidate_links(nodes: DataFrame, threshold: float, tolerance: float, block_rows: int) -> DataFrame:
     """Groups of ``nodes`` (``node, sketch``) that may be similar: ``node, key``, alike for linked nodes."""
-    band = lambda i: F.concat(F.lit(bytes([i])), F.substring("sketch", i * BAND_BYTES + 1, BAND_BYTES))
-    banded = nodes.select("node", F.explode(F.array(*map(band, range(BANDS)))).alias("band"))
+    width = band_bytes(threshold)
+    band = lambda i: F.concat(F.lit(bytes([i])), F.substring("sketch", i * width + 1, width))
+    banded = nodes.select("node", F.explode(F.array(*map(band, range(VALUES // width)))).alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     # Stored, so that the joins see both sides as they are and can split a band that very many nodes share.
     buckets = stored(banded.join(stored(shared, "bands"), "band"), "buckets").join(nodes, "node")

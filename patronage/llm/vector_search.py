@@ -14,16 +14,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.llm.common import stored
 from patronage.sources.tables import read_table
 
-_FOUND = "query_id long, vec_id long, score long"
+_FOUND = "query_row long, query_id long, vec_id long, score long"
 
 
-def search_block(queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int, step: int = 32):
+def search_block(queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray, own: np.ndarray, k: int, step: int = 32):
     """The ``k`` best candidates of each query: yields query number, candidate numbers and scores.
 
-    All vectors hold integers. ``ids`` must ascend, so that equal scores go to
-    smaller ids; a query leaves out the candidate whose id is in ``own``.
+    All vectors hold integers. Of equal scores the earlier candidate wins. A
+    query leaves out the candidate whose entry in ``rows`` is the query's in ``own``.
     """
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * queries.shape[1]
     kind = np.float64 if largest < 2**53 else np.int64  # products of doubles are exact up to there, and faster
@@ -44,7 +45,7 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, o
         # What a vector further inside all lists can score at most.
         bound = up[active] @ candidates[lists[count - depth], columns] + down[active] @ candidates[lists[depth - 1], columns]
         scores = queries[active] @ candidates[new].T
-        scores_of_own = ids[new] == own[active][:, None]
+        scores_of_own = rows[new] == own[active][:, None]
         going = []
         for row, query in enumerate(active.tolist()):
             old, old_scores = best[query]
@@ -58,7 +59,7 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, o
             found_scores = np.concatenate([old_scores, scores[row, fresh]])
             order = np.lexsort((found, -found_scores))[:k]
             best[query] = found[order], found_scores[order]
-            # An equal score might still come with a smaller id.
+            # An equal score might still come from an earlier candidate.
             if len(order) < k or found_scores[order[-1]] <= bound[row]:
                 going.append(query)
         active = np.array(going, dtype=np.int64)
@@ -74,15 +75,17 @@ def top_inner_products(
     ``vectors`` holds ``vec_id`` and ``vector`` (array of whole numbers);
     ``is_query``, over ``vec_id``, selects the queries. Returns ``query_id,
     rank, vec_id, score``; equal scores go to the smaller id. Rows with a NULL
-    in id or vector take no part. If an id has several vectors the smallest
-    counts. Vectors of different lengths are never compared. Other columns are ignored.
+    in id or vector take no part. Every other row counts, also where ids repeat: a
+    query leaves out only its own row, and each row of an id has ``k`` results.
+    Vectors of different lengths are never compared. Other columns are ignored.
     """
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
-    rows = vectors.where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    total = vectors.count()
+    # Stored, so that a row has the same number as query and as candidate.
+    rows = stored(vectors.where(usable).select("vec_id", "vector", F.monotonically_increasing_id().alias("row")), "vectors")
+    total = rows.count()
     candidate_blocks = 1 + total // candidate_rows
-    query_blocks = 1 + vectors.where(is_query).count() // query_rows
-    dealt = lambda blocks, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(blocks)).cast("int")
+    query_blocks = 1 + rows.where(is_query).count() // query_rows
+    dealt = lambda blocks, seed: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     size = F.size("vector").alias("size")
     queries = rows.where(is_query).select("*", size, dealt(query_blocks, 1).alias("q"), every(candidate_blocks).alias("c"))
@@ -90,18 +93,20 @@ def top_inner_products(
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty or queries["size"].iloc[0] == 0:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        candidates = candidates.sort_values("vec_id")
-        ids, own = candidates["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        found = list(search_block(np.stack(queries["vector"]), np.stack(candidates["vector"]), ids, own, k))
+            return pd.DataFrame({"query_row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        candidates = candidates.sort_values(["vec_id", "row"])
+        rows, own = candidates["row"].to_numpy(), queries["row"].to_numpy()
+        found = list(search_block(np.stack(queries["vector"]), np.stack(candidates["vector"]), rows, own, k))
+        results = [len(x) for _, x, _ in found]
         return pd.DataFrame({
-            "query_id": np.repeat(own, [len(x) for _, x, _ in found]),
-            "vec_id": ids[np.concatenate([x for _, x, _ in found])],
+            "query_row": np.repeat(own, results),
+            "query_id": np.repeat(queries["vec_id"].to_numpy(), results),
+            "vec_id": candidates["vec_id"].to_numpy()[np.concatenate([x for _, x, _ in found])],
             "score": np.concatenate([s for _, _, s in found]).astype(np.int64),
         })
 
     found = queries.groupBy("size", "q", "c").cogroup(candidates.groupBy("size", "q", "c")).applyInPandas(search, _FOUND)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -60,7 +60,8 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_near_duplicates_equal_comparing_all_pairs(spark, threshold):
     random.seed(7)
     word = lambda: "".join(random.choice("abcdefgh") for _ in range(5))
     texts = []
@@ -68,7 +69,7 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
         base = [word() for _ in range(random.randint(20, 200))]
         for _ in range(random.choice([1, 2, 12])):
             copy = list(base)
-            for _ in range(random.randint(0, 4)):
+            for _ in range(random.randint(0, 4 if threshold == 0.8 else 12)):
                 copy[random.randrange(len(copy))] = word()
             texts.append(" ".join(copy))
     texts += [texts[0], texts[0].upper(), "one two", "One, two!", None, "", "...", "漢字 テスト"]
@@ -79,18 +80,24 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     for i in range(len(texts)):
         for j in range(i):
             common = len(sets[i] & sets[j])
-            if common and common >= 0.8 * (len(sets[i]) + len(sets[j]) - common):
+            if common and common >= threshold * (len(sets[i]) + len(sets[j]) - common):
                 links[i] += 1
                 links[j] += 1
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
     expected = {(i, root[i], links[i]) for i in range(len(texts))}
     # Blocks of four rows, so that larger groups are cut into parts.
-    assert {tuple(r) for r in near_duplicates.join_near_duplicates(docs, block_rows=4).collect()} == expected
-    kept = near_duplicates.keep_one_of_each_class(docs)
+    assert {tuple(r) for r in near_duplicates.join_near_duplicates(docs, threshold, block_rows=4).collect()} == expected
+    kept = near_duplicates.keep_one_of_each_class(docs, threshold)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root)) and kept.columns == docs.columns
 
 
+def test_bands_follow_the_threshold():
+    assert [near_duplicates.band_bytes(t) for t in (0.9, 0.8, 0.5, 0.1)] == [6, 5, 2, 1]
+    with pytest.raises(ValueError, match="0.01"):
+        near_duplicates.band_bytes(0.01)
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     least = near_duplicates.least_matches(0.8, 1e-6)
     assert 0 < least[15] < 12 and 75 < least[150] < 120
@@ -106,15 +113,17 @@ def test_top_inner_products_equal_brute_force(spark):
     vectors = {i: [random.randint(-3, 3) for _ in range(4)] for i in range(300)}
     vectors.update({i: vectors[0] for i in range(50, 120)})  # many ties
     rows = [(i, [float(x) for x in v]) for i, v in vectors.items()]
-    odd = [(5, rows[5][1]), (1000, None), (1001, [1.0, None, 0.0, 0.0]), (1002, [float("inf")] * 4), (1003, [float("nan")] * 4), (None, [1.0] * 4), (1004, []), (1020, [2.0])]
+    rows += [(5, rows[5][1]), (40, [3.0, 3.0, 3.0, 3.0])]  # ids that repeat
+    odd = [(1000, None), (1001, [1.0, None, 0.0, 0.0]), (1002, [float("inf")] * 4), (1003, [float("nan")] * 4), (None, [1.0] * 4), (1004, []), (1020, [2.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     table = table.select("vec_id", vector_search.scaled_vector(F.col("embedding"), 1).alias("vector"), F.lit("x").alias("score"))
     found = vector_search.top_inner_products(table, F.col("vec_id") % 20 == 0, 7, query_rows=6, candidate_rows=64)
-    expected = set()
-    for q in range(0, 300, 20):
-        scores = sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:7]
-        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)}
-    assert {tuple(r) for r in found.collect()} == expected
+    expected = []
+    for own, (q, query) in enumerate(rows):
+        if q % 20 == 0:
+            scores = sorted((-int(np.dot(query, v)), i) for row, (i, v) in enumerate(rows) if row != own)[:7]
+            expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
 
 
 def test_url_rules_equal_plain_comparison(spark):
