@@ -20,17 +20,38 @@ from pyspark.sql import functions as F
 from patronage.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+def split_hot_keys(edges: DataFrame, hot_rows: int = 1000) -> DataFrame:
+    """The same links between nodes, with no ``key`` that holds a large share of the edges.
+
+    A key of more than ``hot_rows`` nodes, and more than a thousandth of all edges, is cut into parts by a hash of
+    the node; the first node of each part also gets an edge to a key that joins
+    the parts. At most a thousand keys can be that large, so their list is broadcast.
+    """
+    limit = max(hot_rows, edges.count() // 1000)
+    hot = edges.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / limit).alias("_parts")).where("_parts > 1")
+    if hot.isEmpty():
+        return edges
+    part = F.pmod(F.xxhash64("node"), F.col("_parts"))
+    dealt = edges.join(F.broadcast(hot), "key", "left").select("node", F.struct("key", part.alias("part")).alias("key"))
+    joining = F.struct("key.key", F.lit(-1).cast("long").alias("part"))
+    first = dealt.where("key.part IS NOT NULL").groupBy("key").agg(F.min("node").alias("node")).select("node", joining.alias("key"))
+    return dealt.unionByName(first)
+
+
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key", hot_rows: int = 1000) -> DataFrame:
     """Component of every node of a node-key edge list: ``node, component`` (its smallest node label).
 
     Each round propagates the smallest label across shared keys, then lets
     every node jump to its label's own label (labels are node ids of the
     same component). The jump shortens long chains of links exponentially,
     so the number of rounds grows with the logarithm of the longest chain
-    rather than with its length. Runs until a round changes no label.
+    rather than with its length. Runs until a round changes no label. Keys of
+    very many nodes are split first, so that no task gets a whole one.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
+    split = split_hot_keys(e, hot_rows)
+    e = e if split is e else split.checkpoint()
     labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         key_min = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))

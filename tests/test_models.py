@@ -217,3 +217,13 @@ def test_walk_in_customers_of_one_name_stay_apart(spark):
     ]
     df = spark.createDataFrame(rows, "first_name string, last_name string, phone_number string, address string, email string")
     assert sorted(r["phone_number"] for r in linkage.match_people(df).collect()) == ["0555 2", "0555 2"]
+
+
+def test_a_key_of_very_many_nodes_is_split_without_losing_a_link(spark):
+    edges = spark.range(5000).selectExpr("format_string('n%05d', id) AS node", "IF(id < 4000, 'hot', concat('k', id div 2)) AS key")
+    edges = edges.union(spark.sql("SELECT 'n04999', 'hot'"))
+    split = linkage.split_hot_keys(edges, 100)
+    assert split.groupBy("key").count().agg({"count": "max"}).first()[0] < 200
+    found = linkage.connected_components(edges, hot_rows=100).groupBy("component").count()
+    sizes = {r["component"]: r["count"] for r in found.collect()}
+    assert sizes.pop("n00000") == 4002 and set(sizes.values()) == {2} and len(sizes) == 499
