@@ -31,6 +31,8 @@ REGIONS = {"article", "main"}
 #: Elements of running text; within an article they are never a template, however many articles share them.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "table", "tbody",
          "thead", "tr", "figure", "figcaption"}
+#: Parts of lists and tables; they go or stay with the whole of it.
+LIST_PARTS = {"li", "dt", "dd", "tr", "tbody", "thead", "tfoot"}
 #: Other elements that start and end a block of text.
 BLOCKS = REGIONS | PROSE | {"html", "body", "div", "section", "nav", "aside", "header", "footer", "form", "fieldset", "dialog",
                             "menu", "address", "details", "summary", "center", "hr", "tfoot", "caption"}
@@ -108,7 +110,7 @@ class PageBlocks(HTMLParser):
         elif element.aside and not element.holds_region:
             self._asides.append((first, last))
         prose = element.tag in PROSE and any(self._open[r] for r in REGIONS)
-        if not (prose or element.region or element.holds_region or element.tag in ("html", "body")):
+        if not (prose or element.region or element.holds_region or element.tag in LIST_PARTS or element.tag in ("html", "body")):
             self.subtrees.append((subtree, first, last))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
