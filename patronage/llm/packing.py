@@ -132,16 +132,20 @@ def pack_histogram(
     return plan + pack_best_fit(left, capacity)
 
 
-def split_documents(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def split_documents(
+    docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, max_words: int = 400_000
+) -> DataFrame:
     """Encode ``text`` of ``docs`` and cut documents longer than ``capacity``; one row per piece.
 
     ``start`` counts the document's ids before the piece; ``ids_crc32`` is the
-    checksum of the piece's ids as little-endian 32-bit integers.
+    checksum of the piece's ids as little-endian 32-bit integers. Each worker
+    remembers the ids of ``max_words`` words, fewer than for files of tokens, since
+    packing often shares its workers with earlier stages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(shared.value)
+        encoder = word_encoder(shared.value, max_words)
         for batch in batches:
             for part in slices(batch["text"].str.len().tolist(), 2_000_000):
                 ids, totals = encoder.encode(batch["text"].iloc[part].tolist())

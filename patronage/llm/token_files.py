@@ -24,19 +24,20 @@ from patronage.sources.tables import read_table
 TOKEN_FILE_SCHEMA = "doc_id long, offset long, ids array<int>"
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, stripe_mb: int = 64) -> None:
+def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, stripe_mb: int = 64, max_words: int = 1_000_000) -> None:
     """Encode ``text`` of ``docs`` (``doc_id, text``) and write ORC files to the new folder ``path``.
 
     File and row order follow ``doc_id``; rows without one come first, rows
     with the same one are ordered by text. NULL text counts as empty, and
     every document ends with the end-of-document id. ``offset`` is the number
     of ids before the document in its file. Texts are sorted before they are
-    encoded, since they are smaller than their ids. Other columns are ignored.
+    encoded, since they are smaller than their ids. Each worker remembers the ids of
+    ``max_words`` words. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = word_encoder(shared.value), 0
+        encoder, offset = word_encoder(shared.value, max_words), 0
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in slices(list(map(len, texts)), 2_000_000):

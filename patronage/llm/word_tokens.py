@@ -37,7 +37,7 @@ class WordEncoder:
     Keeps the ids of up to about ``max_words`` words, some 200 bytes each.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_000_000):
+    def __init__(self, definition: str, max_words: int):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.units = self.tokenizer.model.tokenize
@@ -125,6 +125,6 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def word_encoder(definition: bytes) -> WordEncoder:
+def word_encoder(definition: bytes, max_words: int) -> WordEncoder:
     """The encoder of a vocabulary file, kept by each Python worker with the words it has seen."""
-    return WordEncoder(definition.decode())
+    return WordEncoder(definition.decode(), max_words)

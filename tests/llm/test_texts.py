@@ -37,7 +37,7 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def expected_ids():
     """Ids of each text by the library alone, with the end of the document."""
-    tokenizer = WordEncoder(tokenizer_file(WORD_VOCABULARY).decode()).tokenizer
+    tokenizer = WordEncoder(tokenizer_file(WORD_VOCABULARY).decode(), 20).tokenizer
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for _, text, _ in TEXTS]
 
 
