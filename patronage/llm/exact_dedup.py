@@ -32,8 +32,8 @@ def open_digest_index(spark: SparkSession, table: str, path: str, buckets: int |
     layout = f"{path}/layout"
     if not path_exists(spark, f"{layout}/_SUCCESS"):
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(layout)
-    buckets = spark.read.schema("buckets int").parquet(layout).first()["buckets"]
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("append").parquet(layout)
+    buckets = spark.read.schema("buckets int").parquet(layout).agg(F.min("buckets")).first()[0]  # a stopped try may have left one
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}/digests'"
