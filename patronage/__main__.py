@@ -62,7 +62,7 @@ def run_job(args: argparse.Namespace) -> None:
         runs = daily_cycle.replay_daily_runs(spark, objects, lines, args.first, args.last, args.table, args.home)
         runs.orderBy("snapshot_date").show(days, truncate=False)
     elif args.command == "forget":
-        print("erased" if jobs.forget_inactive_customers(spark, args.table, args.date, args.days) else "nothing to erase")
+        print("earlier versions to delete:", *jobs.forget_inactive_customers(spark, args.table, args.date, args.days), sep="\n")
     elif args.command == "deduplicate":
         jobs.remove_duplicates(spark, args.table)
     elif args.command == "publish":

@@ -155,12 +155,16 @@ def publish_snapshot(
 def expire_landing_partitions(
     spark: SparkSession, landing_tables: Sequence[str], as_of: dt.date | str, days: int = 365
 ) -> list[str]:
-    """Drop landing-date partitions whose date is ``days`` or more before ``as_of``.
+    """Take landing dates that lie ``days`` or more before ``as_of`` out of the landing tables.
 
-    ``landing_tables`` are managed tables partitioned by ``ds``, so dropping a
-    partition also removes its files. Only the partition list (one entry per
+    ``landing_tables`` are external tables partitioned by ``ds``: the files of a
+    dropped partition stay until whoever owns the storage deletes them. A managed table is
+    refused, since it would delete them at once. Only the partition list (one entry per
     landing day) comes to the driver. Returns the dropped dates.
     """
+    for name in landing_tables:
+        if not tables.is_external(spark, name):
+            raise ValueError(f"{name} is a managed table: dropping its partitions would delete their files")
     cutoff = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
     dropped: set[str] = set()
     for name in landing_tables:
@@ -203,15 +207,13 @@ def merge_into_latest(
         source.unpersist()
 
 
-def forget_inactive_customers(spark: SparkSession, table: str, as_of: dt.date | str, days: int = 365) -> bool:
-    """Erase the personal data of customers not seen for ``days`` from a managed customers table; tells whether any was left.
+def forget_inactive_customers(spark: SparkSession, table: str, as_of: dt.date | str, days: int = 365) -> list[str]:
+    """Erase the personal data of customers not seen for ``days`` from a customers table.
 
-    All rows stay, so published counts and means don't change. No earlier version of the table remains readable.
-    Running it again, also after a stop, gives the same table.
+    All rows stay, so published counts and means don't change. Running it again, also after a stop, gives the same table.
+    Returns the files and folders of earlier versions: the erasure is complete once whoever owns the storage has deleted them.
     """
-    tables.finish_replacement(spark, table)
     marked = retention.mark_inactive(spark.table(table), as_of, days)
-    if marked.where(F.col("inactive") & retention.has_personal_data()).isEmpty():
-        return False
-    tables.replace_for_good(retention.erase_inactive(marked), table)
-    return True
+    if not marked.where(F.col("inactive") & retention.has_personal_data()).isEmpty():
+        tables.replace_table(tables.in_columns_of(retention.erase_inactive(marked), table), table)
+    return tables.earlier_versions(spark, table)

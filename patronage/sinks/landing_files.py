@@ -2,8 +2,8 @@
 
 CSV batches have a header line and every field quoted, inner quotes doubled
 and backslashes literal, times in ISO form with six fraction digits. Rows are
-written under ``<root>/ds=<date>/``; rewriting a date replaces that folder
-only (dynamic partition overwrite).
+written under ``<root>/ds=<date>/``. Landed files are never replaced: writing a
+date that has a folder already fails and changes nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from patronage.functions import iso_timestamp
 from patronage.sources.csv_files import read_csv_batch_files
 from patronage.schema import RECORD_COLUMNS, TABLE_SCHEMA
+from patronage.sources.tables import folder_names, path_exists
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Rows per written file: keeps each file of a large landing day at a readable size.
@@ -30,16 +31,26 @@ CSV_WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+
+def _refuse_landed_dates(df: DataFrame, root: str, partition_col: str) -> None:
+    """Fail if ``root`` has a folder for a date of ``df``."""
+    spark = df.sparkSession
+    names = folder_names(spark, root) if path_exists(spark, root) else []
+    dates = [name.split("=", 1)[1] for name in names if name.startswith(f"{partition_col}=")]
+    if dates and not df.where(F.coalesce(F.col(partition_col).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")).isin(dates)).isEmpty():
+        raise FileExistsError(f"{root} already holds files of dates that are to be written")
+
+
 def write_quoted_csv(df: DataFrame, root: str, partition_col: str = "ds") -> None:
     """Write records as fully quoted CSV batches, one folder per landing date."""
+    _refuse_landed_dates(df, root, partition_col)
     out = df.select(
         *[iso_timestamp(c).alias(c) if c == "created_at" else F.col(c) for c in RECORD_COLUMNS],
         partition_col,
     )
     (
         # Each date to few tasks, or every task would write a file for every date; large dates are split.
-        out.hint("rebalance", partition_col).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        out.hint("rebalance", partition_col).write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .options(**CSV_WRITE_OPTIONS)
         .partitionBy(partition_col)
@@ -67,11 +78,11 @@ def write_json_batches(df: DataFrame, root: str, partition_col: str = "ds") -> N
     Keys are the table's column names; NULL is written as JSON null and the
     empty string stays an empty string.
     """
+    _refuse_landed_dates(df, root, partition_col)
     out = df.select(*RECORD_COLUMNS, partition_col)
     (
         # Each date to few tasks, or every task would write a file for every date; large dates are split.
-        out.hint("rebalance", partition_col).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        out.hint("rebalance", partition_col).write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("timestampFormat", ISO_FORMAT)
         .option("ignoreNullFields", "false")
@@ -93,10 +104,9 @@ def read_json_batches_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_compacted_day(records: DataFrame, root: str, ds: str) -> None:
-    """Rewrite the records of landing date ``ds`` as a few Parquet files; reruns replace that day only.
+    """Store the records of landing date ``ds`` as a few Parquet files; fails if ``root`` holds that day already.
 
-    A day without records ends without rows, whatever an earlier run wrote.
     The ``rebalance`` hint lets adaptive execution merge the many tiny batch
     files into partitions of the advisory size before writing.
     """
-    records.drop("ds").hint("rebalance").write.mode("overwrite").parquet(f"{root}/ds={ds}")
+    records.drop("ds").hint("rebalance").write.mode("errorifexists").parquet(f"{root}/ds={ds}")

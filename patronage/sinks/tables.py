@@ -51,6 +51,11 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
+def is_external(spark: SparkSession, table: str) -> bool:
+    """Whether a table's files stay when the table or a partition is dropped."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Type'").first()["data_type"] == "EXTERNAL"
+
+
 def create_table(
     spark: SparkSession,
     table: str,
@@ -84,12 +89,17 @@ def create_load_table(spark: SparkSession, table: str, schema: T.StructType, hom
 
 
 def replace_load(df: DataFrame, table: str, load: str) -> None:
-    """Store ``df`` as the rows of one load; rows of an earlier try of the same load go, all others stay."""
+    """Store ``df`` as the rows of one load; rows of an earlier try of the same load go, all others stay.
+
+    The files are complete before the table points at them, so readers find either try whole.
+    """
     spark = df.sparkSession
-    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != LOAD_COLUMN)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD_COLUMN} = {_quote(load)}) SELECT {cols} FROM {{rows}}", rows=df
-    )
+    location = f"{table_location(spark, table).rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    df.select(*[c for c in spark.table(table).columns if c != LOAD_COLUMN]).write.parquet(location)
+    partition = f"PARTITION ({LOAD_COLUMN} = {_quote(load)})"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {_quote(location)}")
+    _repoint(spark, table, partition, location)
+    spark.catalog.refreshTable(table)
 
 
 def create_email_table(spark: SparkSession, table: str, schema: T.StructType, home: str, parts: int = 64) -> None:
@@ -144,8 +154,7 @@ def replace_table(df: DataFrame, table: str) -> str:
     spark = df.sparkSession
     if any(c.isPartition for c in spark.catalog.listColumns(table)):
         return replace_partitions(df, table)
-    home = table_location(spark, table).rstrip("/").rsplit("/", 1)[0]
-    new_location = f"{home}/v-{uuid.uuid4().hex[:12]}"
+    new_location = f"{_versions_home(spark, table)}/v-{uuid.uuid4().hex[:12]}"
     df.select(*spark.table(table).columns).write.mode("errorifexists").parquet(new_location)
     _repoint(spark, table, "", new_location)
     spark.catalog.refreshTable(table)
@@ -179,38 +188,36 @@ def replace_partitions(df: DataFrame, table: str, replaced: Collection | None =
             spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {_quote(location)}")
     emptied = current - written.keys() if replaced is None else (current & set(map(str, replaced))) - written.keys()
     for value in emptied:
+        # Dropping a managed partition deletes the folder it points at, so let it point at none.
+        _repoint(spark, table, f"PARTITION (`{column}` = {_quote(value)})", f"{new_location}/none")
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{column}` = {_quote(value)})")
     spark.catalog.refreshTable(table)
     return new_location
 
 
-def replace_for_good(df: DataFrame, table: str) -> None:
-    """Replace the rows of a managed table with ``df`` and leave no file of any earlier version.
+def _versions_home(spark: SparkSession, table: str) -> str:
+    """The folder that holds all versions of a table's files."""
+    location = table_location(spark, table).rstrip("/")
+    parent, name = location.rsplit("/", 1)
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(table))
+    return parent if name.startswith("v-") and not partitioned else location
 
-    ``df`` may read the table. A complete copy is stored as ``<table>__kept``; then the table is dropped,
-    which deletes its folder with all versions, and filled again. While that lasts, readers find part of the
-    table or none. After a stop, :func:`finish_replacement` goes on from the copy.
+
+def earlier_versions(spark: SparkSession, table: str) -> list[str]:
+    """Files and folders of earlier versions of a table, from which the table itself no longer reads anything.
+
+    Replacements leave them for readers that still use them. Whoever owns the
+    storage may delete them; this library does not.
     """
-    spark = df.sparkSession
-    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    if details["Type"] != "MANAGED":
-        raise ValueError(f"{table} is not managed, so dropping it would leave its files")
-    definition = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
-    df.select(*spark.table(table).columns).write.option("definition", definition).saveAsTable(f"{table}__kept")
-    finish_replacement(spark, table)
-
-
-def finish_replacement(spark: SparkSession, table: str) -> None:
-    """Complete a stopped :func:`replace_for_good` of ``table``; without one, nothing happens."""
-    kept = f"{table}__kept"
-    if not spark.catalog.tableExists(kept):
-        return
-    properties = spark.sql(f"DESCRIBE TABLE EXTENDED {kept}").where("col_name = 'Storage Properties'").first()["data_type"]
-    definition = properties.split("definition=", 1)[1].rstrip("]")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(definition)
-    spark.table(kept).write.insertInto(table)
-    spark.sql(f"DROP TABLE {kept}")
+    home = _versions_home(spark, table)
+
+    def steps(path: str) -> list[str]:
+        return path.split(":", 1)[-1].strip("/").split("/")
+
+    depth = len(steps(home))
+    used = {unquote(steps(file)[depth]) for file in spark.table(table).inputFiles()}  # the planned scan lists these files too
+    used.add(table_location(spark, table).rstrip("/").rsplit("/", 1)[1])
+    return sorted(f"{home}/{name}" for name in folder_names(spark, home) if name not in used)
 
 
 def ensure_snapshot_tables(

@@ -30,11 +30,13 @@ def _rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
 
-def test_csv_round_trip_and_rerun_replaces(spark, scratch):
+def test_csv_round_trip_and_landed_dates_stay(spark, scratch):
     df = spark.createDataFrame(ODD, TABLE_SCHEMA)
     out = f"{scratch}/csv"
-    landing_files.write_quoted_csv(df, out)
-    landing_files.write_quoted_csv(df, out)
+    landing_files.write_quoted_csv(df.where("ds = '2025-03-25'"), out)
+    landing_files.write_quoted_csv(df.where("ds = '2025-03-26'"), out)
+    with pytest.raises(FileExistsError):
+        landing_files.write_quoted_csv(df, out)
     back = landing_files.read_quoted_csv(spark, out)
     expected = df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if dict(df.dtypes)[c] == "string" else F.col(c) for c in RECORD_COLUMNS], "ds")
     assert _rows(back, RECORD_COLUMNS + ["ds"]) == _rows(expected, RECORD_COLUMNS + ["ds"])
@@ -46,7 +48,8 @@ def test_json_round_trip_keeps_empty_strings(spark, scratch):
     df = spark.createDataFrame(ODD, TABLE_SCHEMA)
     out = f"{scratch}/json"
     landing_files.write_json_batches(df, out)
-    landing_files.write_json_batches(df, out)
+    with pytest.raises(FileExistsError):
+        landing_files.write_json_batches(df, out)
     back = landing_files.read_json_batches_files(spark, out)
     assert _rows(back, RECORD_COLUMNS + ["ds"]) == _rows(df, RECORD_COLUMNS + ["ds"])
 
@@ -136,9 +139,10 @@ def test_ingest_stopped_between_its_writes_stores_each_record_once(spark, scratc
 
 def test_compacted_day_without_records_ends_empty(spark, scratch):
     df = spark.createDataFrame(ODD, TABLE_SCHEMA)
-    landing_files.write_compacted_day(df, f"{scratch}/days", "2025-03-25")
-    landing_files.write_compacted_day(df, f"{scratch}/days", "2025-03-26")
     landing_files.write_compacted_day(df.limit(0), f"{scratch}/days", "2025-03-25")
+    landing_files.write_compacted_day(df, f"{scratch}/days", "2025-03-26")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        landing_files.write_compacted_day(df.limit(0), f"{scratch}/days", "2025-03-26")
     days = spark.read.schema(TABLE_SCHEMA).parquet(f"{scratch}/days")
     assert {(r["ds"].isoformat(), r["count"]) for r in days.groupBy("ds").count().collect()} == {("2025-03-26", 3)}
 

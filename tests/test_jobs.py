@@ -117,7 +117,7 @@ def test_publish_snapshot_replaces_only_its_day(spark, db):
 
 
 def test_expiry_boundary(spark, db):
-    dbname, _ = db
+    dbname, home = db
     as_of = dt.date(2026, 3, 27)
     days = [as_of - dt.timedelta(days=d) for d in (364, 365, 366)]
     objects = spark.createDataFrame(
@@ -125,11 +125,15 @@ def test_expiry_boundary(spark, db):
         "file_id bigint, path string, file_name string, size_bytes bigint, landed_at timestamp, ds date",
     )
     name = f"{dbname}.landing_objects"
-    objects.write.partitionBy("ds").format("parquet").saveAsTable(name)
+    objects.write.partitionBy("ds").format("parquet").saveAsTable(f"{name}_managed")
+    with pytest.raises(ValueError, match="managed"):
+        jobs.expire_landing_partitions(spark, [f"{name}_managed"], as_of, 365)
+    objects.write.partitionBy("ds").format("parquet").option("path", f"{home}/objects").saveAsTable(name)
     dropped = jobs.expire_landing_partitions(spark, [name], as_of, 365)
     assert dropped == [str(days[2]), str(days[1])][::-1] or sorted(dropped) == sorted([str(days[1]), str(days[2])])
     assert [r["ds"] for r in spark.table(name).collect()] == [days[0]]
     assert jobs.expire_landing_partitions(spark, [name], as_of, 365) == []
+    assert spark.read.parquet(f"{home}/objects").count() == 3  # the files are the storage owner's to delete
 
 
 def test_merge_equals_one_step_dedupe_and_is_idempotent(spark, db):

@@ -90,14 +90,10 @@ def test_batch_loads_and_streams_share_a_table(spark, scratch, db):
         ingest.ingest_new_files(spark, root, plain, f"{db[0]}.quarantine", scratch, f"{scratch}/other")
 
 
-def _stored_text(folder):
-    return b"".join(open(f, "rb").read() for f in glob.glob(f"{folder}/**/*", recursive=True) if f.endswith(".parquet"))
-
-
-@pytest.mark.parametrize("by_email", [False, True])
-def test_forgotten_customers_are_in_no_file(spark, db, monkeypatch, by_email):
+@pytest.mark.parametrize("layout", ["managed", "by load", "by email"])
+def test_forgotten_customers_are_only_in_the_listed_versions(spark, db, layout):
     spark.conf.set("spark.sql.parquet.compression.codec", "uncompressed")  # so that the test can search the files
-    name = f"{db[0]}.customers_{by_email}".lower()
+    name = f"{db[0]}.customers"
     rows = [
         customer_row("Gone", "gone@example.com", ds="2024-09-30"), customer_row("Kept", "kept@example.com", ds="2024-10-01"),
         customer_row("Back", " BACK@example.com", ds="2020-01-01"), customer_row("Back", "back@example.com", ds="2025-01-01"),
@@ -105,29 +101,29 @@ def test_forgotten_customers_are_in_no_file(spark, db, monkeypatch, by_email):
     ]
     df = spark.createDataFrame(rows, TABLE_SCHEMA)
     try:
-        if by_email:  # two versions of the table lie in its folder
-            schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TABLE_SCHEMA)
-            spark.sql(f"CREATE TABLE {name} ({schema}, email_part INT) USING parquet PARTITIONED BY (email_part) TBLPROPERTIES ('email_parts' = '4')")
-            tables.in_columns_of(df, name).write.insertInto(name)
-            tables.replace_table(spark.table(name), name)
-        else:
+        if layout == "managed":
             df.write.saveAsTable(name)
-        folder = tables.table_location(spark, name).removeprefix("file:")
-        assert b"gone@example.com" in _stored_text(folder)
-        finish = tables.finish_replacement
-        monkeypatch.setattr(tables, "finish_replacement", lambda spark, table: None)  # stopped once the copy is complete
-        assert jobs.forget_inactive_customers(spark, name, "2025-09-30")
-        monkeypatch.setattr(tables, "finish_replacement", finish)
-        assert not jobs.forget_inactive_customers(spark, name, "2025-09-30")
+        elif layout == "by load":
+            tables.append_table(df, name, f"{db[1]}/home")
+        else:
+            tables.create_email_table(spark, name, TABLE_SCHEMA, f"{db[1]}/home", parts=4)
+            tables.in_columns_of(df, name).write.insertInto(name)
+        tables.replace_table(spark.table(name), name)  # a second version
+        listed = jobs.forget_inactive_customers(spark, name, "2025-09-30")
     finally:
         spark.conf.unset("spark.sql.parquet.compression.codec")
     found = spark.table(name).collect()
     assert sorted(str(r["first_name"]) for r in found) == ["Back", "Back", "Kept", "None", "None", "Somebody"]
     assert all(r["age"] == 30 and r["job"] == "Chef" for r in found)
-    text = _stored_text(folder.rsplit("/", 1)[0])
-    assert b"kept@example.com" in text and b"gone@example.com" not in text and b"Nobody" not in text
+    listed = [path.removeprefix("file:") for path in listed]
+    stored = {f: open(f, "rb").read() for f in glob.glob(db[1].removeprefix("file:") + "/**/*.parquet", recursive=True)}
+    earlier = [text for file, text in stored.items() if file.startswith(tuple(listed))]
+    current = b"".join(text for file, text in stored.items() if not file.startswith(tuple(listed)))
+    assert len(earlier) >= 2 and any(b"gone@example.com" in text for text in earlier)
+    assert b"kept@example.com" in current and b"gone@example.com" not in current and b"Nobody" not in current
     files = _files(spark, name)
-    assert not jobs.forget_inactive_customers(spark, name, "2025-09-30") and _files(spark, name) == files
+    assert {f.removeprefix("file:") for f in jobs.forget_inactive_customers(spark, name, "2025-09-30")} == set(listed)
+    assert _files(spark, name) == files
 
 
 def test_daily_cycle_goes_on_after_a_stop(spark, db, monkeypatch):
