@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.session import scratch_path
@@ -22,15 +22,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Columns ``doc_id`` and ``text`` of ``docs``, with NULL text as empty, ready for work in Python.
+#: Documents can be long, so Python gets them in batches of at most so many rows and bytes.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
-    Documents can be long, so Python gets them in batches of 1,000 rows unless
-    the session already names a size.
-    """
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if docs.sparkSession.conf.get(setting, None) is None:
-        docs.sparkSession.conf.set(setting, "1000")
+
+def bound_batches(spark: SparkSession) -> None:
+    """Apply ``BATCH_LIMITS`` where the session names no size of its own."""
+    for setting, limit in BATCH_LIMITS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, limit)
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Columns ``doc_id`` and ``text`` of ``docs``, with NULL text as empty, ready for work in Python."""
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.common import slices, texts_of
+from patronage.llm.common import bound_batches, slices, texts_of
 from patronage.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -227,6 +227,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, penalty: float = 30.0
     if not model.languages and not docs.isEmpty():
         raise ValueError("the model was trained without a single labelled text")
 
+    bound_batches(docs.sparkSession)
+
     @F.pandas_udf("string")
     def language(texts: pd.Series) -> pd.Series:
         parts = slices(texts.str.len().fillna(0).tolist(), 500_000)

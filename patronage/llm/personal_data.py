@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.common import texts_of
+from patronage.llm.common import bound_batches, texts_of
 from patronage.sources.tables import read_table
 
 #: Kinds in the order that breaks ties between spans with one start.
@@ -176,6 +176,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the personal data of ``text`` masked and all other columns as they were; NULL stays NULL."""
+    bound_batches(docs.sparkSession)
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
