@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -227,3 +228,17 @@ def test_a_key_of_very_many_nodes_is_split_without_losing_a_link(spark):
     found = linkage.connected_components(edges, hot_rows=100).groupBy("component").count()
     sizes = {r["component"]: r["count"] for r in found.collect()}
     assert sizes.pop("n00000") == 4002 and set(sizes.values()) == {2} and len(sizes) == 499
+
+
+def test_profiles_of_one_name_are_matched_without_storing_every_spelling_of_each(spark):
+    # Made-up profiles: one long name at one address and phone, each time with another email.
+    df = spark.range(4000).selectExpr(
+        "'Annabella-Charlotte' AS first_name", "'Hollingsworth-Featherstone' AS last_name", "'0555 1234' AS phone_number",
+        "'1 Oak St' AS address", "concat(id, '@mail.example') AS email",
+    )
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    stored = lambda: sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+    before = stored()
+    people = linkage.match_people(df).groupBy("person_id").count().collect()
+    assert [r["count"] for r in people] == [4000]
+    assert stored() - before < 4000 * 2000
