@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import day_part, utc_date, utc_hour
+from patronage.session import checkpoint_root
 
 
 def snapshot_date(as_of: dt.date | str | None = None) -> Column:
@@ -199,26 +202,56 @@ def dashboard_cube(df: DataFrame) -> DataFrame:
     """Rows, distinct emails and mean age for every combination of month, day part, job and gender, with all subtotals.
 
     ``grouped_by`` names the dimensions that a row is broken down by; the others
-    are NULL there, while a NULL job or gender of a listed dimension is a value of its own. Rows are first reduced
-    to one per combination and email, so the 16 groupings multiply that and not the table.
+    are NULL there, while a NULL job or gender of a listed dimension is a value of its own. Subtotals of rows and
+    ages are added up from the full combinations. For the distinct emails every output row has a number: an email
+    gathers the numbers of the rows it belongs to, each once, so the table is shuffled once and not once per grouping.
     """
+    checkpoint_root(df.sparkSession)
     dims = ["month", "day_part", "job", "gender"]
-    reduced = (
-        df.where(F.col("created_at").isNotNull())
-        .groupBy(
-            F.trunc(utc_date("created_at"), "month").alias("month"), day_part("created_at").alias("day_part"), "job", "gender", "email"
-        )
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("age").alias("age_sum"), F.count("age").alias("aged"))
+    timed = df.where(F.col("created_at").isNotNull()).select(
+        F.trunc(utc_date("created_at"), "month").alias("month"), day_part("created_at").alias("day_part"), "job", "gender", "email", "age"
     )
+    full = timed.groupBy(*dims).agg(F.count(F.lit(1)).alias("rows"), F.sum("age").alias("age_sum"), F.count("age").alias("aged"))
     groupings = [[d for i, d in enumerate(dims) if chosen >> i & 1] for chosen in range(1 << len(dims))]
-    per_email = reduced.groupingSets([[*kept, "email"] for kept in groupings], *dims, "email").agg(
-        F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims]).alias("grouped_by"),
-        *[F.sum(c).alias(c) for c in ("rows", "age_sum", "aged")],
-    )
-    return per_email.groupBy("grouped_by", *dims).agg(
-        F.sum("rows").alias("rows"),
-        F.count("email").alias("emails"),
-        F.when(F.sum("aged") > 0, F.sum("age_sum").cast("double") / F.sum("aged")).alias("avg_age"),
+    cells = (
+        full.groupingSets([[F.col(d) for d in kept] for kept in groupings], *dims)
+        .agg(
+            F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims]).alias("grouped_by"),
+            *[F.sum(c).alias(c) for c in ("rows", "age_sum", "aged")],
+        )
+        .withColumn("cell", F.monotonically_increasing_id())
+        .checkpoint()  # the numbers must not change between their uses
+    )
+
+    def same(left: DataFrame, right: DataFrame, prefix: str) -> Column:
+        return reduce(and_, [left[d].eqNullSafe(right[prefix + d]) for d in dims])
+
+    def subtotal(kept: list[str]) -> Column:
+        values = [(F.col(f"_{d}") if d in kept else F.lit(None).cast(full.schema[d].dataType)).alias(f"_in_{d}") for d in dims]
+        return F.struct(F.lit(",".join(kept)).alias("_in"), *values)
+
+    combinations = cells.where(F.col("grouped_by") == ",".join(dims)).select(*[F.col(d).alias(f"_{d}") for d in dims])
+    inside = combinations.select("*", F.inline(F.array(*map(subtotal, groupings))))
+    numbers = (
+        inside.join(cells, same(cells, inside, "_in_") & (cells["grouped_by"] == inside["_in"]))
+        .groupBy(*[f"_{d}" for d in dims])
+        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+    )
+    known = timed.where(F.col("email").isNotNull())
+    emails = (
+        known.join(numbers, same(known, numbers, "_"))
+        .groupBy("email")
+        .agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells"))
+        .select(F.explode("cells").alias("cell"))
+        .groupBy("cell")
+        .agg(F.count(F.lit(1)).alias("emails"))
+    )
+    return cells.join(emails, "cell", "left").select(
+        "grouped_by",
+        *dims,
+        "rows",
+        F.coalesce("emails", F.lit(0)).cast("long").alias("emails"),
+        F.when(F.col("aged") > 0, F.col("age_sum").cast("double") / F.col("aged")).alias("avg_age"),
     )
 
 

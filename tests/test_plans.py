@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from patronage.operators import reports
 from patronage.plans import customer_models, customer_reports, landing_checks, snapshot_history
 
 
@@ -75,3 +76,14 @@ def test_publish_profile_reads_only_three_columns(spark, data_dir):
     plan = plan_text(reports.job_profile(df))
     assert "ReadSchema: struct<age:bigint,job:string,created_at:timestamp>" in plan
     assert "partial_count" in plan
+
+
+def test_cube_counts_emails_without_a_copy_of_the_table_for_each_grouping(spark):
+    rows = [("2025-03-01 09:00:00", "Chef", None, "a", 20), ("2025-03-02 09:00:00", None, "F", "a", 30), ("2025-04-02 21:00:00", "Chef", "F", None, None)]
+    df = spark.createDataFrame(rows, "at string, job string, gender string, email string, age long").selectExpr("*", "timestamp(at) AS created_at")
+    cube = reports.dashboard_cube(df)
+    assert "Expand" not in plan_text(cube)
+    found = {(r["grouped_by"], r["job"], r["gender"]): (r["rows"], r["emails"], r["avg_age"]) for r in cube.collect()}
+    assert found["", None, None] == (3, 1, 25.0)
+    assert found["job", "Chef", None] == (2, 1, 20.0) and found["job", None, None] == (1, 1, 30.0)
+    assert found["job,gender", "Chef", None] == (1, 1, 20.0) and found["job,gender", "Chef", "F"] == (1, 0, None)
