@@ -195,3 +195,18 @@ def test_scan_table_reads_the_current_version(spark, db):
     table = make_table(spark, db, [customer_row("A", "a@example.com"), customer_row("B", "a@example.com", minutes=1)])
     jobs.remove_duplicates(spark, table)
     assert [r["first_name"] for r in scan_table(spark, table).collect()] == ["B"]
+
+
+def test_removing_duplicates_ranks_only_rows_whose_key_repeats(spark, db, monkeypatch):
+    rows = [customer_row(f"N{i}", f"n{i}@example.com") for i in range(200)]
+    rows += [customer_row("New", "n7@example.com", minutes=5), customer_row("X", None), customer_row("Y", None, minutes=5)]
+    table, ranked, rank = make_table(spark, db, rows), [], dedupe.dedupe_latest
+    monkeypatch.setattr(dedupe, "dedupe_latest", lambda df, keys: ranked.append(df.count()) or rank(df, keys))
+    jobs.remove_duplicates(spark, table)
+    assert ranked == [4]
+    names = {r["first_name"] for r in spark.table(table).collect()}
+    assert names == {f"N{i}" for i in range(200) if i != 7} | {"New", "Y"} and spark.table(table).count() == 201
+    monkeypatch.setattr(jobs, "MAX_LISTED_KEYS", 0)
+    tables.append_table(spark.createDataFrame([customer_row("Newest", "n7@example.com", minutes=9)], TABLE_SCHEMA), table)
+    jobs.remove_duplicates(spark, table)
+    assert {r["first_name"] for r in spark.table(table).collect()} == names - {"New"} | {"Newest"}
