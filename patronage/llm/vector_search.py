@@ -89,19 +89,21 @@ def top_inner_products(
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     size = F.size("vector").alias("size")
     queries = rows.where(is_query).select("*", size, dealt(query_blocks, 1).alias("q"), every(candidate_blocks).alias("c"))
-    candidates = rows.select("*", size, every(query_blocks).alias("q"), dealt(candidate_blocks, 2).alias("c"))
+    # Columns of their own names, or Spark takes those of both sides for the same and may drop them from one.
+    renamed = [F.col(name).alias(f"other_{name}") for name in rows.columns]
+    candidates = rows.select(*renamed, size, every(query_blocks).alias("q"), dealt(candidate_blocks, 2).alias("c"))
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty or queries["size"].iloc[0] == 0:
             return pd.DataFrame({"query_row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        candidates = candidates.sort_values(["vec_id", "row"])
-        rows, own = candidates["row"].to_numpy(), queries["row"].to_numpy()
-        found = list(search_block(np.stack(queries["vector"]), np.stack(candidates["vector"]), rows, own, k))
+        candidates = candidates.sort_values(["other_vec_id", "other_row"])
+        rows, own = candidates["other_row"].to_numpy(), queries["row"].to_numpy()
+        found = list(search_block(np.stack(queries["vector"]), np.stack(candidates["other_vector"]), rows, own, k))
         results = [len(x) for _, x, _ in found]
         return pd.DataFrame({
             "query_row": np.repeat(own, results),
             "query_id": np.repeat(queries["vec_id"].to_numpy(), results),
-            "vec_id": candidates["vec_id"].to_numpy()[np.concatenate([x for _, x, _ in found])],
+            "vec_id": candidates["other_vec_id"].to_numpy()[np.concatenate([x for _, x, _ in found])],
             "score": np.concatenate([s for _, _, s in found]).astype(np.int64),
         })
 
