@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.common import slices, stored, texts_of, tokenizer_file
+from patronage.llm.common import return_free_memory, slices, stored, texts_of, tokenizer_file
 from patronage.llm.word_tokens import WORD_VOCABULARY, word_encoder
 from patronage.sources.tables import read_table
 
@@ -133,34 +133,38 @@ def pack_histogram(
 
 
 def split_documents(
-    docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, max_words: int = 400_000
+    docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, max_words: int = 200_000
 ) -> DataFrame:
     """Encode ``text`` of ``docs`` and cut documents longer than ``capacity``; one row per piece.
 
     ``start`` counts the document's ids before the piece; ``ids_crc32`` is the
-    checksum of the piece's ids as little-endian 32-bit integers. Each worker
-    remembers the ids of ``max_words`` words, fewer than for files of tokens, since
-    packing often shares its workers with earlier stages.
+    checksum of the piece's ids as little-endian 32-bit integers. Each task
+    remembers the ids of ``max_words`` words, fewer than for files of tokens, and
+    drops them at its end, since packing often shares its workers with other stages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(shared.value, max_words)
-        for batch in batches:
-            for part in slices(batch["text"].str.len().tolist(), 2_000_000):
-                ids, totals = encoder.encode(batch["text"].iloc[part].tolist())
-                count = -(-totals // capacity)
-                row = np.repeat(np.arange(len(totals)), count)
-                piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                length = np.minimum(capacity, totals[row] - piece * capacity)
-                data, ends = ids.astype("<u4"), np.cumsum(length)
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[part].to_numpy()[row],
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": length,
-                    "ids_crc32": [zlib.crc32(data[e - n : e]) for e, n in zip(ends, length)],
-                })
+        try:
+            for batch in batches:
+                for part in slices(batch["text"].str.len().tolist(), 500_000):
+                    ids, totals = encoder.encode(batch["text"].iloc[part].tolist())
+                    count = -(-totals // capacity)
+                    row = np.repeat(np.arange(len(totals)), count)
+                    piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                    length = np.minimum(capacity, totals[row] - piece * capacity)
+                    data, ends = ids.astype("<u4"), np.cumsum(length)
+                    yield pd.DataFrame({
+                        "doc_id": batch["doc_id"].iloc[part].to_numpy()[row],
+                        "piece": piece.astype(np.int32),
+                        "start": piece * capacity,
+                        "length": length,
+                        "ids_crc32": [zlib.crc32(data[e - n : e]) for e, n in zip(ends, length)],
+                    })
+        finally:
+            encoder.forget_all()
+            return_free_memory()
 
     return texts_of(docs).mapInPandas(pieces, PIECE_SCHEMA)
 

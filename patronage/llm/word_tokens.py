@@ -45,6 +45,10 @@ class WordEncoder:
         spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {i: spelled(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
         self.max_words = max_words
+        self.forget_all()
+
+    def forget_all(self) -> None:
+        """Drop every word, for the time until the next texts come."""
         self.index = {"": 0}
         self.starts = np.zeros(1 << 16, dtype=np.int64)  # word i has the ids from starts[i] to starts[i + 1]
         self.ids = np.zeros(1 << 18, dtype=np.uint32)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from patronage.llm import byte_tokens, language_id, packing, personal_data, quality, token_files
@@ -82,6 +84,19 @@ def test_packing_places_every_piece_once(docs, expected_ids):
     assert len(ends) == -(-sum(map(len, expected_ids)) // 4096)
 
 
+def test_packing_leaves_no_words_in_its_workers(spark, docs):
+    own = 12_345  # tells these encoders from those of other tests
+
+    def words_held(batches):
+        list(batches)
+        held = [len(x.index) - 1 for x in gc.get_objects() if isinstance(x, WordEncoder) and x.max_words == own]
+        yield pd.DataFrame({"words": held}, dtype="int64")
+
+    packing.split_documents(docs, tokenizer_file(WORD_VOCABULARY), max_words=own).collect()
+    held = [r.words for r in spark.range(0, 16, 1, 16).mapInPandas(words_held, "words long").collect()]
+    assert held and not any(held)
+
+
 def test_configurations_hold_the_whole_histogram():
     demand = np.zeros(101, dtype=np.int64)
     random.seed(3)
