@@ -1,16 +1,19 @@
 """Token ids by a word-level BPE vocabulary, at the speed of a dictionary lookup.
 
 The vocabulary drops white space and never merges across it, so the ids of a
-text are the ids of its space-separated words in a row. Each worker encodes a
-word with the tokenizers library once and keeps its ids; a corpus repeats most
-of its words, so few reach the library.
+text are the ids of its space-separated words in a row. Closing punctuation is
+a unit of its own and capitals count as small letters, so "Word," takes the ids
+of "word" and ",". Each worker encodes such a part with the tokenizers library
+once and keeps its ids; a corpus repeats most of them, so few reach the library.
 """
 
 from __future__ import annotations
 
+import codecs
 import functools
 import itertools
 import string
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+LATIN_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+#: Letters and digits that the vocabulary's normal form does not end in a mark, which would join punctuation after it.
+CLOSED_BY_PUNCTUATION = "".join(
+    c for c in map(chr, range(1 << 16)) if c.isalnum() and unicodedata.normalize("NFC", c).lower()[-1].isalnum()
+)
+
 
 def _with_room(values: np.ndarray, size: int) -> np.ndarray:
     """``values`` with room for ``size`` of them, at least doubled when it must grow."""
@@ -31,6 +40,34 @@ def _with_room(values: np.ndarray, size: int) -> np.ndarray:
     return grown
 
 
+def _gather(values: np.ndarray, starts: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs ``found`` of ``values`` in a row, and where each ends among them, after a leading 0.
+
+    Run i reaches from ``starts[i]`` to ``starts[i + 1]``.
+    """
+    first = starts[found]
+    lengths = starts[found + 1] - first
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return values[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
+
+def _parts(words: pa.LargeStringArray) -> pa.LargeStringArray:
+    """Two strings for each word: the word, and the punctuation that closes it or nothing.
+
+    Words of Latin letters alone are in small letters.
+    """
+    bare = pc.utf8_rtrim(words, string.punctuation)
+    size = pc.binary_length(bare).to_numpy()
+    closed = pc.binary_length(pc.utf8_rtrim(bare, CLOSED_BY_PUNCTUATION)).to_numpy() < size
+    _, offsets, data = words.buffers()
+    starts = np.frombuffer(offsets, dtype=np.int64)[words.offset :][: len(words) + 1]
+    cuts = np.where(closed, starts[:-1] + size, starts[1:])
+    bounds = np.append(np.column_stack([starts[:-1], cuts]), starts[-1])
+    parts = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), data)
+    latin = pc.equal(pc.binary_length(pc.utf8_ltrim(parts, LATIN_LETTERS)), 0)
+    return pc.if_else(latin, pc.utf8_lower(parts), parts)
+
+
 class WordEncoder:
     """Encodes texts to the ids that the tokenizers library gives for them, without special tokens.
 
@@ -41,9 +78,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.units = self.tokenizer.model.tokenize
-        # The vocabulary's own spelling of letters beyond ASCII.
+        # The vocabulary's own spelling of the bytes of Latin letters.
         spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.spelling = {i: spelled(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
+        spelling = {byte: unit for c in LATIN_LETTERS for byte, unit in zip(c.encode(), spelled(c)[0][0])}
+        self.spelling = "".join(spelling.get(byte, "\ufffe") for byte in range(256))  # U+FFFE: none
         self.max_words = max_words
         self.forget_all()
 
@@ -61,69 +99,49 @@ class WordEncoder:
             least += 1
         kept = np.flatnonzero(np.append(True, uses >= least))
         words = list(self.index)  # in the order of their numbers
-        ids, ends = self._ids_of(kept)
+        ids, ends = _gather(self.ids, self.starts, kept)
         self.index = {words[i]: n for n, i in enumerate(kept.tolist())}
         self.ids[: len(ids)], self.starts[: len(ends)] = ids, ends
         self.uses[: len(kept)] = self.uses[kept] // 2
         self.uses[len(kept) :] = 0
 
-    def _append(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        """Remember new words, whose ids end at ``ends`` in ``ids``."""
-        first = len(self.index)
-        last, used = first + len(words), int(self.starts[first])
+    def _word_ids(self, word: str) -> list[int]:
+        """Ids of one word. A word of small Latin letters is one unit, so the vocabulary can be asked directly."""
+        if not word.isalpha() or not word.isascii() and max(word) > "\u00ff":
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        spelled = word if word.isascii() else codecs.charmap_decode(word.encode(), "strict", self.spelling)[0]
+        return [t.id for t in self.units(spelled)]
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Encode and remember new words; returns their numbers."""
+        ids, ends = [], []
+        for word in words:
+            ids += self._word_ids(word)
+            ends.append(len(ids))
+        first, last = len(self.index), len(self.index) + len(words)
+        used = int(self.starts[first])
         self.index.update(zip(words, range(first, last)))
         self.starts = _with_room(self.starts, last + 1)
         self.uses = _with_room(self.uses, last)
         self.ids = _with_room(self.ids, used + len(ids))
-        self.starts[first + 1 : last + 1] = used + ends
+        self.starts[first + 1 : last + 1] = used + np.array(ends)
         self.ids[used : used + len(ids)] = ids
-
-    def _word_ids(self, word: str) -> list[int]:
-        """Ids of one word. A word of ASCII or Latin-1 letters is one unit, so the vocabulary can be asked directly."""
-        if word.isalpha() and max(word) < "\u0100":
-            lower = word.lower()
-            return [t.id for t in self.units(lower if word.isascii() else lower.translate(self.spelling))]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Closing punctuation, always a unit of its own, is taken off first."""
-        closed, new = [], dict.fromkeys(w for w in words if w.isalpha())
-        for word in words:
-            if word not in new:
-                bare = word.rstrip(string.punctuation)
-                if bare != word and bare[-1:].isalnum() and bare[-1] != "İ":  # its lower case ends in a mark
-                    closed.append((word, bare, word[len(bare) :]))
-                else:
-                    new[word] = None
-        parts = dict.fromkeys(part for _, *both in closed for part in both)
-        plain = [w for w in (new | parts) if w not in self.index]
-        ids = list(map(self._word_ids, plain))
-        ends = np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
-        self._append(plain, np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32), ends)
-        if closed:
-            ids, ends = self._ids_of(np.array([[self.index[bare], self.index[mark]] for _, bare, mark in closed]).ravel())
-            self._append([word for word, _, _ in closed], ids, ends[2::2])
-
-    def _ids_of(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known words in a row, and where each word ends among them, after a leading 0."""
-        first = self.starts[found]
-        lengths = self.starts[found + 1] - first
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return self.ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])], ends
+        return np.arange(first, last)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text closed by the end-of-document id, and the texts' lengths."""
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        parts = _parts(coded.dictionary).dictionary_encode()
+        words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.index) > self.max_words:
             self._forget()
         known = np.fromiter(map(self.index.get, words, itertools.repeat(-1)), dtype=np.int64, count=len(words))
         if (new := np.flatnonzero(known < 0)).size:
-            self._learn([words[i] for i in new])
-            known[new] = [self.index[words[i]] for i in new]
+            known[new] = self._learn([words[i] for i in new])
         self.uses[known] += 1
-        ids, ends = self._ids_of(known[coded.indices.to_numpy()])
+        ids, ends = _gather(self.ids, self.starts, known[parts.indices.to_numpy()])
+        ids, ends = _gather(ids, ends[::2], coded.indices.to_numpy())
         text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy())]
         return np.insert(ids, text_ends, END_OF_DOCUMENT), np.diff(text_ends, prepend=0) + 1
 

@@ -56,6 +56,25 @@ def test_words_encode_as_in_the_whole_text(expected_ids):
         assert ids.tolist() == [i for x in expected_ids for i in x]
 
 
+def test_spellings_of_a_word_are_encoded_once():
+    encoder = WordEncoder(tokenizer_file(WORD_VOCABULARY).decode(), max_words=20)
+    text = "Été, été. ÉTÉ! Word word, WORD!"
+    ids, _ = encoder.encode([text])
+    assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert set(encoder.index) == {"", "été", "word", ",", ".", "!"}
+
+
+def test_punctuation_after_any_letter_encodes_as_in_the_whole_text():
+    encoder = WordEncoder(tokenizer_file(WORD_VOCABULARY).decode(), max_words=100_000)
+    # Some letters, such as U+0958, end in a mark once the vocabulary has normalised them.
+    letters = [c for c in map(chr, range(1 << 16)) if c.isalpha()]
+    texts = [" ".join(f"{c}, A{c}." for c in letters[i : i + 500]) for i in range(0, len(letters), 500)]
+    expected = [[*x.ids, 1] for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    ids, lengths = encoder.encode(texts)
+    assert lengths.tolist() == list(map(len, expected))
+    assert ids.tolist() == [i for x in expected for i in x]
+
+
 def test_token_files_round_trip(spark, docs, scratch, expected_ids):
     token_files.write_token_files(docs, scratch, tokenizer_file(WORD_VOCABULARY))
     found = [tuple(r) for r in token_files.token_file_index(spark, scratch).orderBy("start").collect()]
