@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronage.operators import quality
+from patronage.operators import reports
 from patronage.plans import jobs
 from patronage.sinks import tables
 from patronage.sources import landing
@@ -44,10 +44,7 @@ def load_day(
     load = f"day-{day}"
     jobs.load_setting_aside(landed, lines, table, quarantine_table, home, load)
     loaded = spark.table(table).where(F.col(tables.LOAD_COLUMN) == load).count()
-    if not quality.duplicate_gate(spark.table(table)).first()["duplicate_count"]:
-        return "loaded", loaded
-    jobs.remove_duplicates(spark, table)
-    return "deduplicated", loaded
+    return "deduplicated" if jobs.deduplicate_if_repeated(spark, table) else "loaded", loaded
 
 
 def replay_daily_runs(
@@ -60,23 +57,34 @@ def replay_daily_runs(
     ``objects`` and ``lines`` describe the landing zone. Tables that don't exist are created under ``home``. Returns the outcomes of
     the dates: ``snapshot_date, status`` (skipped, loaded or deduplicated), ``loaded_rows, table_rows, total_customers, avg_age``.
     """
-    day, last = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
-    between = F.col("snapshot_date").between(F.lit(day), F.lit(last))
+    first, last = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
+    between = F.col("snapshot_date").between(F.lit(first), F.lit(last))
     tables.create_table(spark, runs_table, RUN_SCHEMA, f"{home}/{runs_table}")
     outcomes = {r["snapshot_date"]: r for r in spark.table(runs_table).where(between).collect()}  # one row a day
 
     def note(*outcome) -> None:
         tables.replace_snapshot(spark.createDataFrame([outcome], RUN_SCHEMA), runs_table, outcome[0])
 
-    while day <= last:
-        outcome = outcomes.get(day)
-        if outcome is None:
-            status, loaded = load_day(spark, objects, lines, day, table, home, quarantine_table)
-            outcome = (day, status, loaded, spark.table(table).count(), None, None)
-            note(*outcome)  # without published figures: a stopped cycle goes on from here
-        if outcome[4] is None:
+    def run(day: dt.date, outcome: tuple | None) -> None:
+        loaded = None if outcome else load_day(spark, objects, lines, day, table, home, quarantine_table)
+        profile = reports.job_profile(spark.table(table)).persist()  # read once: for the row count, and by publish_snapshot
+        try:
+            if loaded:
+                outcome = (day, *loaded, profile.agg(F.sum("rows")).first()[0] or 0, None, None)
+                note(*outcome)  # without published figures: a stopped cycle goes on from here
             jobs.publish_snapshot(spark, table, day, home, summary_table, professions_table)
-            published = spark.table(summary_table).where(F.col("snapshot_date") == F.lit(day)).first()
-            note(*outcome[:4], published["total_customers"], published["avg_age"])
-        day += dt.timedelta(days=1)
+        finally:
+            profile.unpersist()
+        published = spark.table(summary_table).where(F.col("snapshot_date") == F.lit(day)).first()
+        note(*outcome[:4], published["total_customers"], published["avg_age"])
+
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    files = landing.landed_on(objects, [d for d in days if d not in outcomes]).where(landing.is_csv_batch())
+    lines = lines.join(files, "file_id", "left_semi").persist()  # so that not every date reads the landing zone anew
+    try:
+        for day in days:
+            if day not in outcomes or outcomes[day]["total_customers"] is None:
+                run(day, outcomes.get(day))
+    finally:
+        lines.unpersist()
     return spark.table(runs_table).where(between)

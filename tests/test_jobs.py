@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators import dedupe
+from patronage.operators import dedupe, quality
 from patronage.plans import jobs
 from patronage.schema import TABLE_SCHEMA
 from patronage.sinks import tables
@@ -87,6 +87,31 @@ def test_load_and_validate_branches(spark, db):
     assert spark.table(table).count() == 3
 
 
+def test_repeated_emails_are_looked_up_once_for_check_and_rewrite(spark, db, monkeypatch):
+    rows = [
+        customer_row("A-old", "a@example.com"), customer_row("A", "a@example.com", minutes=5), customer_row("B", "b@example.com"),
+        customer_row("Nobody-old", None), customer_row("Nobody", None, minutes=5), customer_row("Empty", ""),
+    ]
+    table, plans = make_table(spark, db, rows), []
+    gate, search = quality.duplicate_gate, jobs.remove_duplicates
+
+    def planned_gate(df):
+        found = gate(df)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    def without_search(spark, table, **known):
+        assert known["repeated_keys"].count() == 2
+        search(spark, table, **known)
+
+    monkeypatch.setattr(quality, "duplicate_gate", planned_gate)
+    monkeypatch.setattr(jobs, "remove_duplicates", without_search)
+    assert jobs.deduplicate_if_repeated(spark, table) == 2
+    assert sorted(r["first_name"] for r in spark.table(table).collect()) == ["A", "B", "Empty", "Nobody"]
+    assert jobs.deduplicate_if_repeated(spark, table) == 0
+    assert all("InMemoryTableScan" in plan for plan in plans) and len(plans) == 2
+
+
 def test_replace_table_reads_itself_and_keeps_old_version_on_failure(spark, db):
     rows = [customer_row("A", "a@example.com", minutes=0), customer_row("B", "a@example.com", minutes=5)]
     table = make_table(spark, db, rows)

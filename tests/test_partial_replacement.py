@@ -155,3 +155,24 @@ def test_daily_cycle_goes_on_after_a_stop(spark, db, monkeypatch):
     for _ in range(2):
         assert sorted((str(r[0]), *r[1:]) for r in replay().collect()) == expected
     assert spark.table(names[1]).count() == 1 and spark.table(names[2]).count() == 4
+
+
+def test_daily_cycle_reads_the_landing_zone_once(spark, db):
+    table = make_table(spark, db, [customer_row("A", "a@example.com", age=50)])
+    objects, lines = landing(spark, NEW)
+    again = objects.withColumns({"file_id": F.lit(5).cast("bigint"), "ds": F.lit(dt.date(2025, 3, 26))})
+    both = lines.union(lines.withColumn("file_id", F.lit(5).cast("bigint")))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    names = [f"{db[0]}.{n}" for n in ("runs", "quarantine", "summary", "top")]
+    runs = daily_cycle.replay_daily_runs(
+        spark, objects.union(again), both.withColumn("line", counted("line")), "2025-03-25", "2025-03-27", table, f"{db[1]}/replay", *names
+    )
+    assert [r["loaded_rows"] for r in runs.orderBy("snapshot_date").collect()] == [2, 2, 0]
+    assert [r["table_rows"] for r in runs.orderBy("snapshot_date").collect()] == [2, 2, 2]
+    assert read.value == both.count()
