forget_inactive_customers: find the inactive customers once

Symptom: The check whether anything is left to erase and the rewrite each searched the whole table for inactive customers and joined them with it.
Evidence: A table of 205,953 rows was scanned four times by the job; with staging and the final read that made 1,235,718 rows read, 61 MB shuffled and 1259 CPU seconds a GB.
Fix: The inactive emails are kept after the first search. An email is personal data itself, so if there are any, the rewrite is due, and the table isn't joined to find that out. Only when there are none are the rows without an email checked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 944 -> 739 s, shuffle 6.52 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.73 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 840 -> 805 MB; at 6 GB of input CPU 4528 -> 3418 s, shuffle 39.57 -> 34.70 GB, spill 2.98 -> 2.57 GB, read 30.46 -> 22.36 GB, longest task 61 -> 56 s, peak JVM execution memory of a task 2416 -> 2819 MB; with hot keys, at 1 GB of input CPU 934 -> 715 s, shuffle 6.41 -> 5.75 GB, spill 0.72 -> 0.72 GB, read 4.93 -> 3.68 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 974 -> 940 MB.

@@ -13,23 +13,29 @@ from patronage.functions import normalize_email
 PERSONAL_COLUMNS = ["first_name", "last_name", "address", "email", "phone_number", "manager"]
 
 
-def mark_inactive(df: DataFrame, as_of: dt.date | str, days: int = 365) -> DataFrame:
+def _old(ds: Column, as_of: dt.date | str, days: int) -> Column:
+    return F.date_diff(F.lit(str(as_of)).cast("date"), ds) >= days
+
+
+def inactive_emails(df: DataFrame, as_of: dt.date | str, days: int = 365) -> DataFrame:
+    """Emails, in lower case and without outer white space, whose latest landing date lies ``days`` or more before ``as_of``."""
+    return (
+        df.where(F.col("email").isNotNull()).groupBy(normalize_email("email").alias("_gone"))
+        .agg(F.max("ds").alias("_latest")).where(_old(F.col("_latest"), as_of, days)).select("_gone")
+    )
+
+
+def mark_inactive(df: DataFrame, as_of: dt.date | str, days: int = 365, gone: DataFrame | None = None) -> DataFrame:
     """Add ``inactive``: whether the customer's latest landing date lies ``days`` or more before ``as_of``.
 
     Emails that differ only in letter case or outer white space are one
     customer; each row without an email is a customer of its own. Emails are
-    reduced to their latest date before they meet the rows again.
+    reduced to their latest date before they meet the rows again. A caller that
+    has kept the :func:`inactive_emails` of ``df`` gives them as ``gone``.
     """
-
-    def old(ds: Column) -> Column:
-        return F.date_diff(F.lit(str(as_of)).cast("date"), ds) >= days
-
+    gone = inactive_emails(df, as_of, days) if gone is None else gone
     keyed = df.withColumn("_customer", normalize_email("email"))
-    gone = (
-        keyed.where(F.col("_customer").isNotNull()).groupBy(F.col("_customer").alias("_gone"))
-        .agg(F.max("ds").alias("_latest")).where(old(F.col("_latest"))).select("_gone")
-    )
-    inactive = F.when(F.col("_customer").isNull(), old(F.col("ds"))).otherwise(F.col("_gone").isNotNull())
+    inactive = F.when(F.col("_customer").isNull(), _old(F.col("ds"), as_of, days)).otherwise(F.col("_gone").isNotNull())
     return (
         keyed.join(gone, F.col("_customer") == F.col("_gone"), "left")
         .withColumn("inactive", F.coalesce(inactive, F.lit(False)))

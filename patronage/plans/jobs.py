@@ -249,7 +249,14 @@ def forget_inactive_customers(spark: SparkSession, table: str, as_of: dt.date |
     All rows stay, so published counts and means don't change. Running it again, also after a stop, gives the same table.
     Returns the files and folders of earlier versions: the erasure is complete once whoever owns the storage has deleted them.
     """
-    marked = retention.mark_inactive(spark.table(table), as_of, days)
-    if not marked.where(F.col("inactive") & retention.has_personal_data()).isEmpty():
-        tables.replace_table(tables.in_columns_of(retention.erase_inactive(marked), table), table)
+    rows = spark.table(table)
+    gone = retention.inactive_emails(rows, as_of, days).persist()
+    try:
+        marked = retention.mark_inactive(rows, as_of, days, gone)
+        # An email is personal data, so only where none is left to erase must the other rows be searched for some.
+        without_email = marked.where(F.col("email").isNull() & F.col("inactive") & retention.has_personal_data())
+        if gone.count() or not without_email.isEmpty():
+            tables.replace_table(tables.in_columns_of(retention.erase_inactive(marked), table), table)
+    finally:
+        gone.unpersist()
     return tables.earlier_versions(spark, table)

@@ -9,6 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.operators import retention
 from patronage.plans import daily_cycle, jobs
 from patronage.schema import TABLE_SCHEMA
 from patronage.sinks import tables
@@ -126,6 +127,29 @@ def test_forgotten_customers_are_only_in_the_listed_versions(spark, db, layout):
     assert _files(spark, name) == files
 
 
+@pytest.mark.parametrize("email", ["gone@example.com", "", None])
+def test_emails_are_searched_for_inactive_customers_once(spark, db, monkeypatch, email):
+    rows = [customer_row("Gone", email, ds="2024-09-30"), customer_row("Kept", "kept@example.com"), customer_row("Kept", None)]
+    table, searches, find = make_table(spark, db, rows), [], retention.inactive_emails
+
+    def counted_find(*args):
+        searches.append(find(*args))
+        return searches[-1]
+
+    monkeypatch.setattr(retention, "inactive_emails", counted_find)
+    replace, written = tables.replace_table, []
+
+    def planned_replace(df, name):
+        written.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace(df, name)
+
+    monkeypatch.setattr(tables, "replace_table", planned_replace)
+    for _ in range(2):
+        jobs.forget_inactive_customers(spark, table, "2025-09-30")
+    assert sorted(str(r["first_name"]) for r in spark.table(table).collect()) == ["Kept", "Kept", "None"]
+    assert len(searches) == 2 and len(written) == 1 and "InMemoryTableScan" in written[0]
+
+
 def test_daily_cycle_goes_on_after_a_stop(spark, db, monkeypatch):
     table = make_table(spark, db, [customer_row("A", "a@example.com", age=50)])
     objects, lines = landing(spark, NEW, bad=True)
