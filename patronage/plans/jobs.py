forget_inactive_customers: leave the rows where they are during the rewrite

Symptom: Erasing the data of a few customers shuffled every row of the table twice, to meet the list of inactive emails and to gather the rows of each load.
Evidence: On 2,065,268 rows 516 MB were shuffled before the check stopped the job for taking more than 0.70 GB of disk. On 205,953 rows it shuffled 31 MB and took 640 CPU seconds a GB.
Fix: Up to 500,000 inactive emails go to every executor, so each task writes the rows it reads. With more of them the rows are joined and gathered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 944 -> 739 s, shuffle 6.52 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.73 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 840 -> 805 MB; at 6 GB of input CPU 4528 -> 3418 s, shuffle 39.57 -> 34.70 GB, spill 2.98 -> 2.57 GB, read 30.46 -> 22.36 GB, longest task 61 -> 56 s, peak JVM execution memory of a task 2416 -> 2819 MB; with hot keys, at 1 GB of input CPU 934 -> 715 s, shuffle 6.41 -> 5.75 GB, spill 0.72 -> 0.72 GB, read 4.93 -> 3.68 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 974 -> 940 MB.

@@ -21,6 +21,8 @@ from patronage.sources import batches, landing
 
 #: Up to so many repeated keys are sent to every executor as a list of hashes (some 100 MB), to leave all other rows in place.
 MAX_LISTED_KEYS = 2_000_000
+#: Up to so many emails of inactive customers are sent to every executor as they are (some 50 MB), for the same reason.
+MAX_LISTED_EMAILS = 500_000
 
 
 @dataclass
@@ -247,16 +249,19 @@ def forget_inactive_customers(spark: SparkSession, table: str, as_of: dt.date |
     """Erase the personal data of customers not seen for ``days`` from a customers table.
 
     All rows stay, so published counts and means don't change. Running it again, also after a stop, gives the same table.
+    Unless very many customers are inactive, no row of the table is shuffled for the rewrite.
     Returns the files and folders of earlier versions: the erasure is complete once whoever owns the storage has deleted them.
     """
     rows = spark.table(table)
     gone = retention.inactive_emails(rows, as_of, days).persist()
     try:
-        marked = retention.mark_inactive(rows, as_of, days, gone)
+        count = gone.count()
+        listed = count <= MAX_LISTED_EMAILS
+        marked = retention.mark_inactive(rows, as_of, days, F.broadcast(gone) if listed else gone)
         # An email is personal data, so only where none is left to erase must the other rows be searched for some.
         without_email = marked.where(F.col("email").isNull() & F.col("inactive") & retention.has_personal_data())
-        if gone.count() or not without_email.isEmpty():
-            tables.replace_table(tables.in_columns_of(retention.erase_inactive(marked), table), table)
+        if count or not without_email.isEmpty():
+            tables.replace_table(tables.in_columns_of(retention.erase_inactive(marked), table), table, rebalance=not listed)
     finally:
         gone.unpersist()
     return tables.earlier_versions(spark, table)

@@ -145,16 +145,17 @@ def append_table(df: DataFrame, table: str, home: str | None = None) -> None:
     in_columns_of(df, table).write.insertInto(table)
 
 
-def replace_table(df: DataFrame, table: str, unchanged: DataFrame | None = None) -> str:
+def replace_table(df: DataFrame, table: str, unchanged: DataFrame | None = None, rebalance: bool = True) -> str:
     """Replace a table's rows with ``df``, which may read the same table; returns the new folder.
 
     The new version is written next to the current one; the catalog entry is
     repointed only after that write has committed. Rows of the table that stay as they are can be given as
-    ``unchanged``: each task writes those it reads, so they aren't shuffled.
+    ``unchanged``: each task writes those it reads, so they aren't shuffled. With ``rebalance=False`` the same holds for ``df``, for
+    a change that leaves every row in the task that read it.
     """
     spark = df.sparkSession
     if any(c.isPartition for c in spark.catalog.listColumns(table)):
-        return replace_partitions(df, table, unchanged=unchanged)
+        return replace_partitions(df, table, unchanged=unchanged, rebalance=rebalance)
     new_location = f"{_versions_home(spark, table)}/v-{uuid.uuid4().hex[:12]}"
     rows = df if unchanged is None else unchanged.unionByName(df)
     rows.select(*spark.table(table).columns).write.mode("errorifexists").parquet(new_location)
@@ -168,7 +169,7 @@ def _repoint(spark: SparkSession, table: str, partition: str, location: str) ->
 
 
 def replace_partitions(
-    df: DataFrame, table: str, replaced: Collection | None = None, unchanged: DataFrame | None = None
+    df: DataFrame, table: str, replaced: Collection | None = None, unchanged: DataFrame | None = None, rebalance: bool = True
 ) -> str:
     """Replace whole partitions of a table with ``df``, which may read the same table; returns the new folder.
 
@@ -176,13 +177,14 @@ def replace_partitions(
     files of others are not touched. Nothing changes before all new files are
     written. Then each partition is repointed, and those without rows are dropped last: a reader in
     between, or after a stop, finds every partition whole, old or new. Running the replacement again completes it.
-    ``unchanged`` rows are written too, as in :func:`replace_table`.
+    ``unchanged`` rows are written too, and ``rebalance`` works, as in :func:`replace_table`.
     """
     spark = df.sparkSession
     (column,) = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     new_location = f"{table_location(spark, table).rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    # Rebalancing gives each partition few files, and splits one that is very large.
-    rows = df.select(*spark.table(table).columns).hint("rebalance", F.col(column))
+    rows = df.select(*spark.table(table).columns)
+    if rebalance:  # gives each partition few files, and splits one that is very large
+        rows = rows.hint("rebalance", F.col(column))
     if unchanged is not None:
         rows = unchanged.select(*rows.columns).unionByName(rows)
     rows.write.partitionBy(column).parquet(new_location)

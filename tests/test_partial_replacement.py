@@ -127,8 +127,9 @@ def test_forgotten_customers_are_only_in_the_listed_versions(spark, db, layout):
     assert _files(spark, name) == files
 
 
-@pytest.mark.parametrize("email", ["gone@example.com", "", None])
-def test_emails_are_searched_for_inactive_customers_once(spark, db, monkeypatch, email):
+@pytest.mark.parametrize("email, most", [("gone@example.com", 1), ("gone@example.com", 0), ("", 1), (None, 1)])
+def test_emails_are_searched_for_inactive_customers_once(spark, db, monkeypatch, email, most):
+    monkeypatch.setattr(jobs, "MAX_LISTED_EMAILS", most)
     rows = [customer_row("Gone", email, ds="2024-09-30"), customer_row("Kept", "kept@example.com"), customer_row("Kept", None)]
     table, searches, find = make_table(spark, db, rows), [], retention.inactive_emails
 
@@ -139,15 +140,17 @@ def test_emails_are_searched_for_inactive_customers_once(spark, db, monkeypatch,
     monkeypatch.setattr(retention, "inactive_emails", counted_find)
     replace, written = tables.replace_table, []
 
-    def planned_replace(df, name):
+    def planned_replace(df, name, rebalance):
         written.append(df._jdf.queryExecution().executedPlan().toString())
-        return replace(df, name)
+        assert rebalance == (most == 0)
+        return replace(df, name, rebalance=rebalance)
 
     monkeypatch.setattr(tables, "replace_table", planned_replace)
     for _ in range(2):
         jobs.forget_inactive_customers(spark, table, "2025-09-30")
     assert sorted(str(r["first_name"]) for r in spark.table(table).collect()) == ["Kept", "Kept", "None"]
     assert len(searches) == 2 and len(written) == 1 and "InMemoryTableScan" in written[0]
+    assert most == 0 or "BroadcastHashJoin" in written[0]
 
 
 def test_daily_cycle_goes_on_after_a_stop(spark, db, monkeypatch):
